@@ -1,0 +1,26 @@
+-- Trends over the dense query x observed-date grid (as_of 2025-01-03 06:00 UTC).
+WITH f AS (
+  SELECT * FROM search_facts WHERE date >= DATE '2025-01-03' - INTERVAL 93 DAY
+), series AS (
+  SELECT date, lower(query) AS query, CAST(sum(impressions) AS BIGINT) AS impressions
+  FROM f GROUP BY 1, 2 HAVING sum(impressions) IS NOT NULL
+), dates AS (
+  SELECT date, row_number() OVER (ORDER BY date) - 1 AS n FROM (SELECT DISTINCT date FROM series)
+), grid AS (
+  SELECT q.query, d.date, d.n, coalesce(s.impressions, 0) AS impressions
+  FROM (SELECT DISTINCT query FROM series) q CROSS JOIN dates d
+  LEFT JOIN series s ON s.query = q.query AND s.date = d.date
+), base AS (
+  SELECT *, CASE WHEN count(*) OVER w >= 3 THEN avg(impressions) OVER w END AS baseline
+  FROM grid
+  WINDOW w AS (PARTITION BY query ORDER BY n ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+), spikes AS (
+  SELECT query, date, impressions, impressions / baseline AS ratio
+  FROM base WHERE baseline > 0 AND impressions >= 50 AND impressions / baseline >= 3.0
+), runs AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY query ORDER BY date) AS INTEGER) AS run_key
+  FROM spikes
+)
+SELECT query, min(date) AS trend_onset_date, max(impressions) AS peak_impressions,
+       CAST(printf('%.2f', max(ratio)) AS DOUBLE) AS spike_ratio
+FROM runs GROUP BY query, run_key HAVING count(*) >= 2
