@@ -76,8 +76,18 @@ class Settings:
 
     @property
     def as_of_utc(self) -> dt.datetime:
-        """The clock as a naive UTC datetime, the form Spark literals take under a UTC session."""
-        return self.as_of.astimezone(UTC).replace(tzinfo=None)
+        """The clock as an aware UTC datetime.
+
+        Spark literals are built from aware datetimes only: PySpark reads a naive datetime in
+        the Python process's local zone, whatever the session zone is.
+        """
+        if self.as_of.tzinfo is None:
+            raise ValueError("as_of must carry a time zone")
+        return self.as_of.astimezone(UTC)
+
+    def midnight(self, day: dt.date) -> dt.datetime:
+        """00:00 UTC of ``day`` as an aware datetime."""
+        return dt.datetime.combine(day, dt.time(), tzinfo=UTC)
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

@@ -8,9 +8,20 @@ in DuckDB and compare.
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib
 
+_SQL_MODULES = ("detection", "coverage", "history_reports", "model", "loads", "exports",
+                "quality", "sketches")
 
-def reference_sql(name: str) -> str:
-    """Text of ``plans/<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+def reference_sql(name: str) -> str | None:
+    """The plain-SQL statement ``<NAME>_SQL`` of a query, or None when it has none."""
+    for module in _SQL_MODULES:
+        try:
+            mod = importlib.import_module(f"{__name__}.{module}")
+        except ModuleNotFoundError:
+            continue
+        text = getattr(mod, f"{name.upper()}_SQL", None)
+        if text is not None:
+            return text
+    return None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from surgewatch.config import Settings
 from surgewatch.operators import series
 from surgewatch.plans.common import open_tables, settings_or_default
+from surgewatch.plans.sql_fragments import SERIES, with_ctes
 
 
 def _series(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
@@ -77,3 +78,25 @@ def detect_trends(spark: SparkSession, tables_dir: str,
     """Queries whose impressions spike to 3x their baseline on 2+ consecutive days."""
     s = settings_or_default(settings)
     return series.detect_trends(open_tables(spark, tables_dir).search_facts(), s)
+
+
+# Plain-SQL statements of the same results over the dense grid.
+
+DAILY_QUERY_ROLLUP_SQL = """SELECT date, lower(query) AS query, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(impressions) AS BIGINT) AS impressions
+FROM search_facts GROUP BY 1, 2"""
+DENSIFY_SERIES_SQL = with_ctes(SERIES) + "SELECT query, date, impressions FROM grid"
+TRAILING_BASELINE_SQL = with_ctes(SERIES) + \
+    "SELECT query, date, impressions, prior_dates, baseline FROM base"
+SPIKE_RATIO_SQL = with_ctes(SERIES) + \
+    "SELECT query, date, impressions, baseline, spike_ratio FROM metrics"
+SPIKE_DAY_METRICS_SQL = with_ctes(SERIES) + """SELECT query, date, impressions, baseline, spike_ratio,
+       coalesce(spike_ratio >= 3.0 AND impressions >= 50, false) AS is_spike
+FROM metrics WHERE impressions > 0"""
+SPIKE_DAYS_SQL = with_ctes(SERIES) + "SELECT * FROM spikes"
+CONSECUTIVE_RUNS_SQL = with_ctes(SERIES) + """SELECT query, date, min(date) OVER r AS run_start,
+       CAST(date - min(date) OVER r + 1 AS INTEGER) AS day_in_run,
+       CAST(count(*) OVER r AS INTEGER) AS run_days
+FROM runs WINDOW r AS (PARTITION BY query, run_key)"""
+TREND_EPISODES_SQL = with_ctes(SERIES) + "SELECT * FROM episodes"
+DETECT_TRENDS_SQL = with_ctes(SERIES) + "SELECT * FROM trends"
