@@ -150,6 +150,8 @@ def late_covered_trends(history: DataFrame) -> DataFrame:
         F.min(F.when(_covered(), F.col("run_date"))).alias("first_covered_run"))
     return (firsts
             .where(F.col("first_covered_run") > F.col("first_uncovered_run"))
+            .withColumn("_run_days", run_days)
             .withColumn("runs_waited", F.size(F.filter(
-                run_days, lambda d: (d >= F.col("first_uncovered_run"))
-                & (d < F.col("first_covered_run")))).cast("int")))
+                "_run_days", lambda d: (d >= F.col("first_uncovered_run"))
+                & (d < F.col("first_covered_run")))).cast("int"))
+            .drop("_run_days"))
