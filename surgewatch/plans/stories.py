@@ -14,6 +14,7 @@ from surgewatch.operators import classifier, graph, matching
 from surgewatch.operators.confirm import latest_replies
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import candidates_of, eligible_of, trends_of
+from surgewatch.session import shared_root
 
 
 def trend_query_article_overlap(spark: SparkSession, tables_dir: str,
@@ -42,7 +43,6 @@ def trend_topic_groups(spark: SparkSession, tables_dir: str,
     coverage = matching.match_coverage(trends, eligible_of(t, s), s)
     matches = coverage.where(F.col("gap_status") != NO_COVERAGE)
     nodes = matching.matchable_trends(trends, s)
-    from surgewatch.session import shared_root
     shared_root(spark)
     return graph.trend_topic_groups(nodes, matches)
 
@@ -56,6 +56,7 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
     """
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
+    shared_root(spark)
     answers = t.model_answers()
     labelled = (latest_replies(answers.where(~F.col("failed")))
                 .select("query", "trend_onset_date", "article_id",
@@ -67,7 +68,7 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
         return df.select("query").distinct().withColumn(
             "tokens", keyword_tokens(F.col("query"), s.stop_words))
 
-    examples = classifier.pair_features(labelled, tokens_of(labelled), all_articles)
+    examples = classifier.pair_features(labelled, tokens_of(labelled), all_articles).checkpoint()
     bucket = F.abs(F.xxhash64("query", "trend_onset_date", "article_id")) % 100
     train = examples.where(bucket >= int(holdout_fraction * 100))
     test = examples.where(bucket < int(holdout_fraction * 100))
