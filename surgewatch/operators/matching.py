@@ -126,26 +126,47 @@ def jaccard_only_matches(candidates: DataFrame, settings: Settings = DEFAULT_SET
     return candidates.where(F.col("score") >= settings.fallback_threshold)
 
 
+def _article_fields(articles: DataFrame) -> DataFrame:
+    return articles.select("article_id", "headline", "primary_section", "author_bylines",
+                           "canonical_url", F.col("display_date").alias("publish_date"))
+
+
+def _gap_columns(covered: Column) -> list[Column]:
+    gap_raw = gap_hours(F.col("publish_date"), F.col("trend_onset_date"))
+    return [
+        "query", "trend_onset_date", "spike_ratio", "peak_impressions",
+        F.col("article_id").cast("string").alias("article_id"),
+        "headline", "primary_section", "author_bylines", "canonical_url", "publish_date",
+        round_half_even_exact(gap_raw, 1).alias("gap_hours"),
+        F.when(covered, round_half_even_exact(F.col("score"), 3)).otherwise(F.lit(0.0))
+        .alias("match_score"),
+        F.when(covered, gap_status(gap_raw)).otherwise(F.lit(NO_COVERAGE)).alias("gap_status"),
+    ]
+
+
 def matched_gap_rows(confirmed: DataFrame, trends: DataFrame, articles: DataFrame) -> DataFrame:
     """Shape confirmed pairs (trend key, article_id, score) into the 13 gap columns.
 
     gap_hours is rounded to 1 place and match_score to 3, both as Python rounds; the status
-    comes from the unrounded gap.
+    comes from the unrounded gap.  The confirmed pairs are few, so they meet the wide article
+    columns in an inner join whose small side the adaptive planner broadcasts.
     """
     trend_cols = trends.select(*TREND_KEY, "spike_ratio", "peak_impressions")
-    article_cols = articles.select("article_id", "headline", "primary_section", "author_bylines",
-                                   "canonical_url", F.col("display_date").alias("publish_date"))
     rows = (confirmed.select(*PAIR_KEY, "score")
-            .join(trend_cols, TREND_KEY)
-            .join(article_cols, "article_id")
-            .withColumn("gap_raw", gap_hours(F.col("publish_date"), F.col("trend_onset_date"))))
-    return rows.select(
-        "query", "trend_onset_date", "spike_ratio", "peak_impressions",
-        F.col("article_id").cast("string").alias("article_id"),
-        "headline", "primary_section", "author_bylines", "canonical_url", "publish_date",
-        round_half_even_exact(F.col("gap_raw"), 1).alias("gap_hours"),
-        round_half_even_exact(F.col("score"), 3).alias("match_score"),
-        gap_status(F.col("gap_raw")).alias("gap_status"))
+            .join(_article_fields(articles), "article_id")
+            .join(trend_cols, TREND_KEY))
+    return rows.select(*_gap_columns(F.lit(True)))
+
+
+def gap_rows(matchable: DataFrame, confirmed: DataFrame, articles: DataFrame) -> DataFrame:
+    """Matched and no-coverage rows in one pass: a left join from the matchable trends to their
+    confirmed pairs (already joined to the article fields).  A trend without a pair keeps one
+    row with NULL article fields, score 0.0 and status no_coverage."""
+    matched = (confirmed.select(*PAIR_KEY, "score")
+               .join(_article_fields(articles), "article_id"))
+    rows = (matchable.select(*TREND_KEY, "spike_ratio", "peak_impressions")
+            .join(matched, TREND_KEY, "left"))
+    return rows.select(*_gap_columns(F.col("article_id").isNotNull()))
 
 
 def uncovered_trends(matchable: DataFrame, confirmed: DataFrame) -> DataFrame:
@@ -168,7 +189,7 @@ def gap_table_union(matched: DataFrame, uncovered: DataFrame) -> DataFrame:
 
 def match_coverage(trends: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                    confirm=None) -> DataFrame:
-    """Trends x eligible articles -> the gap rows of one run.
+    """Trends x eligible articles -> the gap rows of one run (``gap_rows``).
 
     ``confirm`` maps the candidate pairs to the confirmed ones; by default the stricter
     Jaccard threshold decides (no model).
@@ -177,5 +198,4 @@ def match_coverage(trends: DataFrame, articles: DataFrame, settings: Settings =
     candidates = similarity_candidates(matchable, articles, settings)
     confirmed = (jaccard_only_matches(candidates, settings) if confirm is None
                  else confirm(candidates))
-    matched = matched_gap_rows(confirmed, matchable, articles)
-    return gap_table_union(matched, uncovered_trends(matchable, confirmed))
+    return gap_rows(matchable, confirmed, articles)

@@ -53,6 +53,16 @@ def observed_dates(series: DataFrame) -> Column:
     return series.select(F.array_sort(F.collect_set("date"))).scalar()
 
 
+def fact_date_axis(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Column:
+    """The same axis read from the facts: a (date, query) pair has a non-NULL sum exactly
+    when one of its rows has non-NULL impressions, so the axis is the dates of the window with
+    such a row.  A two-column scan with a tiny partial aggregate, instead of a second roll-up.
+    """
+    window = search_window(facts, settings.today, settings.search_lookback_days)
+    return (window.where(F.col("impressions").isNotNull())
+            .select(F.array_sort(F.collect_set("date"))).scalar())
+
+
 def with_date_index(series: DataFrame) -> DataFrame:
     """Add ``n``, the 0-based position of each row's date on the observed-date axis."""
     return series.withColumn("n", F.array_position(observed_dates(series), F.col("date")) - 1)
@@ -83,28 +93,28 @@ def _baseline_columns(indexed: DataFrame, settings: Settings) -> DataFrame:
 
 
 def trailing_baseline(series: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                      dense: bool = False) -> DataFrame:
+                      dense: bool = False, axis: Column | None = None) -> DataFrame:
     """Baseline of each row: mean of the query's values on the up to 14 preceding observed
     dates (0 where absent), the current date excluded; NULL with fewer than 3 such dates.
 
     With ``dense`` every query gets a row on every observed date; otherwise only the rows
     present in ``series`` are returned, which is all that spike detection needs.
     """
+    axis = observed_dates(series) if axis is None else axis
     rows = densify_series(series) if dense else series
-    indexed = rows.withColumn(
-        "n", F.array_position(observed_dates(series), F.col("date")) - 1)
+    indexed = rows.withColumn("n", F.array_position(axis, F.col("date")) - 1)
     return (_baseline_columns(indexed, settings)
             .select("query", "date", "impressions", "prior_dates", "baseline"))
 
 
 def spike_metrics(series: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                  dense: bool = False) -> DataFrame:
+                  dense: bool = False, axis: Column | None = None) -> DataFrame:
     """Impressions, baseline, ratio and the spike flag per query-day.
 
     ratio = impressions / baseline, NULL when the baseline is NULL or 0, so a brand-new query
     cannot spike on its first day.  A spike day has ratio >= 3.0 and impressions >= 50.
     """
-    base = trailing_baseline(series, settings, dense=dense)
+    base = trailing_baseline(series, settings, dense=dense, axis=axis)
     ratio = safe_ratio(F.col("impressions"), F.col("baseline"))
     return (base
             .withColumn("spike_ratio", ratio)
@@ -113,9 +123,10 @@ def spike_metrics(series: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                 & (F.col("impressions") >= settings.min_impressions), F.lit(False))))
 
 
-def spike_days(series: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def spike_days(series: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+               axis: Column | None = None) -> DataFrame:
     """Query-days with baseline > 0, impressions >= floor and ratio >= threshold."""
-    return (spike_metrics(series, settings)
+    return (spike_metrics(series, settings, axis=axis)
             .where("is_spike")
             .select("query", "date", "impressions", "baseline", "spike_ratio"))
 
@@ -159,5 +170,7 @@ def trend_episodes(spikes: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 def detect_trends(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Search facts -> trends (query, trend_onset_date, peak_impressions, spike_ratio)."""
-    episodes = trend_episodes(spike_days(daily_series(facts, settings), settings), settings)
+    spikes = spike_days(daily_series(facts, settings), settings,
+                        axis=fact_date_axis(facts, settings))
+    episodes = trend_episodes(spikes, settings)
     return episodes.select("query", "trend_onset_date", "peak_impressions", "spike_ratio")

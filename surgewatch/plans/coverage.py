@@ -12,13 +12,16 @@ from surgewatch.functions.text import keyword_tokens as keyword_tokens_expr
 from surgewatch.operators import articles as art
 from surgewatch.operators import matching, series
 from surgewatch.plans.common import open_tables, settings_or_default
+from surgewatch.session import materialize
 from surgewatch.plans.sql_fragments import (ARTICLES, MATCHING, SERIES, instant_sql, round_sql,
                                             status_sql, tokens_sql, with_ctes)
 from surgewatch.sources.tables import TableSet
 
 
 def trends_of(tables: TableSet, settings: Settings) -> DataFrame:
-    return series.detect_trends(tables.search_facts(), settings)
+    """Detected trends, materialised once: they are small and every matching branch reuses
+    them (and a filter on their query must not be pushed down into the fact scan)."""
+    return materialize(series.detect_trends(tables.search_facts(), settings))
 
 
 def eligible_of(tables: TableSet, settings: Settings) -> DataFrame:
@@ -97,8 +100,9 @@ def gap_status(spark: SparkSession, tables_dir: str, settings: Settings | None =
                     gap_status_expr(F.col("gap_hours_raw")).alias("gap_status")))
 
 
-def candidates_of(t: TableSet, s: Settings) -> DataFrame:
-    return matching.similarity_candidates(matching.matchable_trends(trends_of(t, s), s),
+def candidates_of(t: TableSet, s: Settings, trends: DataFrame | None = None) -> DataFrame:
+    trends = trends_of(t, s) if trends is None else trends
+    return matching.similarity_candidates(matching.matchable_trends(trends, s),
                                           eligible_of(t, s), s)
 
 
@@ -134,7 +138,7 @@ def matched_gap_rows(spark: SparkSession, tables_dir: str,
     """Gap rows of the threshold matches, without no-coverage rows."""
     s, t = _inputs(spark, tables_dir, settings)
     trends = trends_of(t, s)
-    confirmed = matching.jaccard_only_matches(candidates_of(t, s), s)
+    confirmed = matching.jaccard_only_matches(candidates_of(t, s, trends), s)
     return matching.matched_gap_rows(confirmed, trends, eligible_of(t, s))
 
 
@@ -142,16 +146,18 @@ def uncovered_trends(spark: SparkSession, tables_dir: str,
                      settings: Settings | None = None) -> DataFrame:
     """One no-coverage row per matchable trend without a threshold match."""
     s, t = _inputs(spark, tables_dir, settings)
-    confirmed = matching.jaccard_only_matches(candidates_of(t, s), s)
-    return matching.uncovered_trends(matching.matchable_trends(trends_of(t, s), s), confirmed)
+    trends = trends_of(t, s)
+    confirmed = matching.jaccard_only_matches(candidates_of(t, s, trends), s)
+    return matching.uncovered_trends(matching.matchable_trends(trends, s), confirmed)
 
 
 def gap_table_union(spark: SparkSession, tables_dir: str,
                     settings: Settings | None = None) -> DataFrame:
     """Matched rows plus no-coverage rows of one run."""
     s, t = _inputs(spark, tables_dir, settings)
-    matchable = matching.matchable_trends(trends_of(t, s), s)
-    confirmed = matching.jaccard_only_matches(candidates_of(t, s), s)
+    trends = trends_of(t, s)
+    matchable = matching.matchable_trends(trends, s)
+    confirmed = matching.jaccard_only_matches(candidates_of(t, s, trends), s)
     articles = eligible_of(t, s)
     return matching.gap_table_union(matching.matched_gap_rows(confirmed, matchable, articles),
                                     matching.uncovered_trends(matchable, confirmed))

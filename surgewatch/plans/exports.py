@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surgewatch.config import UTC, Settings
 from surgewatch.operators import exports, series
 from surgewatch.plans.common import open_tables, settings_or_default
+from surgewatch.session import materialize
 from surgewatch.sources import exports as export_files
 from surgewatch.sources.tables import TableSet
 
@@ -85,7 +86,7 @@ def uplift_detection_backtest(spark: SparkSession, tables_dir: str,
     s = settings_or_default(settings).with_(uplift=True)
     t = open_tables(spark, tables_dir)
     facts = seed_rows_of(t, s)
-    trends = series.detect_trends(facts, s.with_(as_of=BACKTEST_AS_OF))
+    trends = materialize(series.detect_trends(facts, s.with_(as_of=BACKTEST_AS_OF)))
     latest = trends.groupBy("query").agg(
         F.max_by(F.struct("trend_onset_date", "peak_impressions", "spike_ratio"),
                  "trend_onset_date").alias("t"))

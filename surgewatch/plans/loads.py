@@ -18,7 +18,7 @@ from surgewatch.operators import confirm, matching, reports, series
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import eligible_of
 from surgewatch.plans.exports import seed_rows_of
-from surgewatch.session import fresh_database
+from surgewatch.session import fresh_database, materialize
 from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import FACT_COLUMNS, TableSet
 from surgewatch.sources.warehouse import Warehouse
@@ -68,12 +68,13 @@ def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list
 
 
 def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = None,
-             with_model: bool = False) -> DataFrame:
-    """The gap rows of one coverage run: trends over the 93-day history, matched to eligible
-    articles, confirmed by the recorded model replies or by the Jaccard threshold."""
+             with_model: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(trends, gap rows) of one coverage run: trends over the 93-day history, matched to
+    eligible articles, confirmed by the recorded model replies or by the Jaccard threshold.
+    The trends are materialised once; the gap rows and the run metrics both use them."""
     history = series.search_window(facts if facts is not None else tables.search_facts(),
                                    settings.today, settings.search_lookback_days)
-    trends = series.detect_trends(history, settings)
+    trends = materialize(series.detect_trends(history, settings))
     articles = eligible_of(tables, settings)
     decide = None
     if with_model:
@@ -82,17 +83,16 @@ def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = Non
         def decide(candidates):
             return confirm.confirm_with_fallback(
                 confirm.recorded_verdicts(candidates, answers), settings)
-    return matching.match_coverage(trends, articles, settings, confirm=decide)
+    return trends, matching.match_coverage(trends, articles, settings, confirm=decide)
 
 
 def daily_coverage_run(warehouse: Warehouse, tables: TableSet, settings: Settings,
                        with_model: bool = False) -> tuple[DataFrame, DataFrame]:
     """The daily job: compute the run's gap rows, replace today's snapshot, and return
     (status summary, run metrics) read back from the stored snapshot."""
-    rows = run_rows(tables, settings, with_model=with_model)
+    trends, rows = run_rows(tables, settings, with_model=with_model)
     warehouse.write_run_snapshot(rows, settings.today, settings.as_of_utc)
     stored = warehouse.gap_table().where(F.col("run_date") == F.lit(settings.today))
-    trends = series.detect_trends(tables.search_facts(), settings)
     return reports.gap_status_summary(stored), reports.run_metrics(trends, stored, settings)
 
 
@@ -213,7 +213,7 @@ def write_run_snapshot(spark: SparkSession, tables_dir: str,
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
     wh = _gap_warehouse(spark, t, "snapshot")
-    wh.write_run_snapshot(run_rows(t, s), s.today, s.as_of_utc)
+    wh.write_run_snapshot(run_rows(t, s)[1], s.today, s.as_of_utc)
     return wh.gap_table()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surgewatch.config import Settings
 from surgewatch.operators import series
 from surgewatch.plans.common import open_tables, settings_or_default
-from surgewatch.session import fresh_folder
+from surgewatch.session import fresh_folder, materialize
 from surgewatch.sources.tables import FACT_COLUMNS, GAP_COLUMNS, GAP_SCHEMA, SEARCH_FACT_SCHEMA
 from surgewatch.streaming import jobs
 from surgewatch.streaming.state import PartitionedStore
@@ -40,7 +40,7 @@ def stream_article_coverage(spark: SparkSession, tables_dir: str,
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
     root = fresh_folder(spark, "stream-coverage")
-    trends = series.detect_trends(t.search_facts(), s)
+    trends = materialize(series.detect_trends(t.search_facts(), s))
     jobs.article_coverage(spark, t.root, root, trends, s, file_glob="articles.parquet").awaitTermination()
     return PartitionedStore(spark, f"{root}/gaps", "trend_onset_date", GAP_SCHEMA).read() \
         .select(*GAP_COLUMNS)

@@ -40,3 +40,17 @@ def fresh_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
     name = f"{purpose}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{folder}'")
     return name, folder
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    Used for small results that several branches of a plan reuse (detected trends), so they
+    are computed once and the plan above them starts from files, not from the fact scan.
+    Unlike ``checkpoint()``, which runs its input once for the action and again to write the
+    files, the write computes the rows once.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

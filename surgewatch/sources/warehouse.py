@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.session import materialize
 from surgewatch.sources.tables import FACT_COLUMNS, GAP_COLUMNS, STORED_GAP_COLUMNS
 
 FACTS_DDL = """(
@@ -50,6 +51,15 @@ FROM {gap}
 WHERE gap_status = 'no_coverage' AND trend_onset_date >= date_sub(current_date(), 14)"""
 
 
+def _by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """Cluster rows by the table's partition column before a partitioned write.
+
+    A rebalance lets adaptive execution size the write tasks: rows of one partition value go to
+    few tasks (few files per partition), and a hot value is split rather than sent to one task.
+    """
+    return rows.hint("rebalance", column)
+
+
 class Warehouse:
     """The publication's stored tables in one catalog database."""
 
@@ -97,12 +107,12 @@ class Warehouse:
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the fact days present in ``rows``; other days, and days absent from ``rows``
         (an empty pull), keep their rows."""
-        (rows.select(*FACT_STORAGE).write
+        (_by_partition(rows.select(*FACT_STORAGE), "date").write
          .option("partitionOverwriteMode", "dynamic")
          .insertInto(self.facts, overwrite=True))
 
     def append_facts(self, rows: DataFrame) -> None:
-        rows.select(*FACT_STORAGE).write.insertInto(self.facts)
+        _by_partition(rows.select(*FACT_STORAGE), "date").write.insertInto(self.facts)
 
     def reload_facts(self, rows: DataFrame | None) -> None:
         """Empty the fact table, then load ``rows`` (if any) in one overwrite."""
@@ -111,18 +121,18 @@ class Warehouse:
             self.append_facts(rows)
 
     def append_gap_rows(self, rows: DataFrame) -> None:
-        rows.select(*GAP_STORAGE).write.insertInto(self.gaps)
+        _by_partition(rows.select(*GAP_STORAGE), "run_date").write.insertInto(self.gaps)
 
     def write_run_snapshot(self, rows: DataFrame, run_date: dt.date, calculated_at: dt.datetime) -> None:
         """Replace the ``run_date`` partition with ``rows`` (13 gap columns) stamped with
         ``calculated_at``; an empty result leaves the day empty.
 
-        The rows are checkpointed to the shared folder first, so the partition is cleared only
-        once the new result is complete.
+        The rows are written to the shared folder first, so the partition is cleared only once
+        the new result is complete.
         """
-        stamped = (rows.select(*GAP_COLUMNS)
-                   .withColumn("calculated_at", F.lit(calculated_at).cast("timestamp"))
-                   .checkpoint())
+        stamped = materialize(rows.select(*GAP_COLUMNS)
+                              .withColumn("calculated_at", F.lit(calculated_at).cast("timestamp")),
+                              "run-rows")
         view = f"run_rows_{self.database}"
         stamped.createOrReplaceTempView(view)
         cols = ", ".join(GAP_COLUMNS + ["calculated_at"])
