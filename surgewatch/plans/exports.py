@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surgewatch.config import UTC, Settings
 from surgewatch.operators import exports, series
 from surgewatch.plans.common import open_tables, settings_or_default
+from surgewatch.plans.sql_fragments import AS_OF, series_ctes, strip_sql
 from surgewatch.session import materialize
 from surgewatch.sources import exports as export_files
 from surgewatch.sources.tables import TableSet
@@ -97,11 +98,21 @@ def uplift_detection_backtest(spark: SparkSession, tables_dir: str,
 
 
 # Plain-SQL statements of the export queries.
-_TOTALS = r"""totals AS (
-  SELECT lower(regexp_replace(query, '^[\s\x{A0}\x{85}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+|[\s\x{A0}\x{85}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+$', '', 'g')) AS query,
-         CASE WHEN regexp_full_match(trim(clicks), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trunc(CAST(trim(clicks) AS DECIMAL(38,6))) AS BIGINT) ELSE 0 END AS clicks,
-         CASE WHEN regexp_full_match(trim(impressions), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trunc(CAST(trim(impressions) AS DECIMAL(38,6))) AS BIGINT) ELSE 0 END AS impressions,
-         CASE WHEN regexp_full_match(trim(position), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(trim(position) AS DOUBLE) END AS position
+_PLAIN = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+
+def _count_sql(c: str) -> str:
+    t = strip_sql(c)
+    return (f"CASE WHEN regexp_full_match({t}, {_PLAIN}) "
+            f"THEN CAST(trunc(CAST({t} AS DECIMAL(38,6))) AS BIGINT) ELSE 0 END")
+
+
+_TOTALS = f"""totals AS (
+  SELECT lower({strip_sql('query')}) AS query,
+         {_count_sql('clicks')} AS clicks,
+         {_count_sql('impressions')} AS impressions,
+         CASE WHEN regexp_full_match({strip_sql('position')}, {_PLAIN})
+              THEN CAST({strip_sql('position')} AS DOUBLE) END AS position
   FROM query_totals
 ), scanned AS (
   SELECT * FROM totals WHERE query IS NOT NULL AND query <> ''
@@ -109,7 +120,7 @@ _TOTALS = r"""totals AS (
   SELECT * FROM scanned WHERE query NOT IN (SELECT term FROM brand_terms WHERE term IS NOT NULL)
 ), cal AS (
   SELECT CAST(trim(date) AS DATE) AS date FROM chart_days
-  WHERE regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  WHERE regexp_full_match(trim(date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
 ), n AS (SELECT count(*) AS n FROM cal)"""
 
 EXPORT_QUERIES_SCAN_SQL = "WITH " + _TOTALS + "\nSELECT * FROM scanned"
@@ -126,3 +137,39 @@ SELECT c.date, k.query,
        greatest(0, CAST(round_even(k.clicks / (SELECT n FROM n), 0) AS BIGINT)) AS clicks,
        greatest(1, CAST(round_even(k.impressions / (SELECT n FROM n), 0) AS BIGINT)) AS impressions
 FROM kept k, cal c"""
+_SPREAD = """, spread AS (
+  SELECT c.date, k.query,
+         greatest(0, CAST(round_even(k.clicks / (SELECT n FROM n), 0) AS BIGINT)) AS clicks,
+         greatest(1, CAST(round_even(k.impressions / (SELECT n FROM n), 0) AS BIGINT)) AS impressions,
+         k.position
+  FROM kept k, cal c
+), top AS (
+  SELECT DISTINCT query FROM (SELECT query FROM kept ORDER BY impressions DESC, query ASC LIMIT 30)
+), start AS (
+  SELECT CASE WHEN count(*) >= 3 THEN list_sort(list(date))[-3] END AS d FROM cal
+), up AS (
+  SELECT s.*, coalesce(s.query IN (SELECT query FROM top) AND s.date >= (SELECT d FROM start), false)
+           AS uplifted
+  FROM spread s
+), seeded AS (
+  SELECT date, query, CASE WHEN uplifted THEN clicks * 5 ELSE clicks END AS clicks,
+         CASE WHEN uplifted THEN impressions * 5 ELSE impressions END AS impressions,
+         position, uplifted
+  FROM up
+), seed AS (
+  SELECT date, query, 'https://www.hvcourier.example/' AS page, clicks, impressions,
+         CAST(printf('%.4f', clicks / impressions) AS DOUBLE) + 0.0 AS ctr,
+         coalesce(position, 0.0) AS position, """ + AS_OF + """ AS ingested_at
+  FROM seeded
+)"""
+INJECT_UPLIFT_SQL = "WITH " + _TOTALS + _SPREAD + \
+    "\nSELECT date, query, clicks, impressions, uplifted FROM seeded"
+UPLIFT_DETECTION_BACKTEST_SQL = "WITH " + _TOTALS + _SPREAD + ",\n" + \
+    series_ctes("seed", "DATE '2024-12-29'") + """
+SELECT t.query, l.query IS NOT NULL AS detected, l.trend_onset_date, l.peak_impressions, l.spike_ratio
+FROM top t LEFT JOIN (
+  SELECT query, max(trend_onset_date) AS trend_onset_date,
+         arg_max(peak_impressions, trend_onset_date) AS peak_impressions,
+         arg_max(spike_ratio, trend_onset_date) AS spike_ratio
+  FROM trends GROUP BY query) l USING (query)"""
+SEED_FROM_EXPORT_SQL = "WITH " + _TOTALS + _SPREAD + "\nSELECT * FROM seed"

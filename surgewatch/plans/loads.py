@@ -18,6 +18,8 @@ from surgewatch.operators import confirm, matching, reports, series
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import eligible_of
 from surgewatch.plans.exports import seed_rows_of
+from surgewatch.plans.sql_fragments import (AS_OF, ARTICLES, MATCHING, MODEL_MATCHES, SERIES, TODAY,
+                                            matching_ctes, with_ctes)
 from surgewatch.session import fresh_database, materialize
 from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import FACT_COLUMNS, TableSet
@@ -245,3 +247,58 @@ def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(f"CREATE TABLE {name}.search_facts USING parquet LOCATION '{t.path('search_facts')}'")
     spark.sql(f"CREATE TABLE {name}.gap_history USING parquet LOCATION '{t.path('gap_history')}'")
     return Warehouse(spark, name).ensure_tables()
+
+
+# Plain-SQL statements: the paged pull as a recursive chain over the latest fetch of each page.
+_PAGES = """latest AS (
+  SELECT site_url, pull_date, start_row, row_limit, fetch_id, fetched_at,
+         CAST(coalesce(len(rows), 0) AS INTEGER) AS n_rows
+  FROM (SELECT *, row_number() OVER (PARTITION BY site_url, pull_date, start_row
+                                     ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM search_pages) WHERE rn = 1
+), chain AS (
+  SELECT site_url, pull_date, start_row, row_limit, fetch_id, fetched_at, n_rows, 0 AS pages_before
+  FROM latest WHERE start_row = 0
+  UNION ALL
+  SELECT l.site_url, l.pull_date, l.start_row, l.row_limit, l.fetch_id, l.fetched_at, l.n_rows,
+         c.pages_before + 1
+  FROM chain c JOIN latest l ON l.site_url = c.site_url AND l.pull_date = c.pull_date
+   AND l.start_row = c.start_row + c.row_limit
+  WHERE c.n_rows >= c.row_limit AND c.row_limit > 0
+), elems AS (
+  SELECT p.site_url, p.pull_date AS date, unnest(p.rows) AS e
+  FROM search_pages p JOIN chain c ON c.fetch_id = p.fetch_id
+), flat AS (
+  SELECT site_url, date, e.keys[1] AS query, e.keys[2] AS page,
+         CAST(trunc(coalesce(e.clicks, 0)) AS BIGINT) AS clicks,
+         CAST(trunc(coalesce(e.impressions, 0)) AS BIGINT) AS impressions,
+         coalesce(e.ctr, 0.0) AS ctr, coalesce(e."position", 0.0) AS position
+  FROM elems
+  WHERE e IS NOT NULL AND e.keys IS NOT NULL AND len(e.keys) >= 2
+    AND NOT list_bool_or(list_transform(e.keys, lambda k: k IS NULL))
+)"""
+_RECURSIVE = "WITH RECURSIVE " + _PAGES + "\n"
+_STAMPED = f"date, query, page, clicks, impressions, ctr, position, {AS_OF} AS ingested_at"
+
+PAGED_SEARCH_SCAN_SQL = _RECURSIVE + """SELECT site_url, pull_date, start_row, fetch_id, n_rows,
+       CAST(pages_before AS INTEGER) AS pages_before FROM chain"""
+SEARCH_RESPONSE_FLATTEN_SQL = _RECURSIVE + "SELECT * FROM flat"
+AUDIT_STAMP_SQL = _RECURSIVE + f"SELECT {_STAMPED} FROM flat"
+INGEST_SEARCH_DAYS_SQL = _RECURSIVE + f"SELECT {_STAMPED} FROM flat WHERE date = DATE '2024-12-31'"
+BACKFILL_SEARCH_DAYS_SQL = _RECURSIVE + f"""SELECT {_STAMPED} FROM flat
+WHERE date BETWEEN DATE '2024-10-03' AND DATE '2024-12-31'"""
+REPLACE_DAYS_SQL = _RECURSIVE.rstrip() + f""", fresh AS (
+  SELECT {_STAMPED} FROM flat WHERE date BETWEEN DATE '2024-12-25' AND DATE '2024-12-31')
+SELECT * FROM search_facts WHERE date NOT IN (SELECT DISTINCT date FROM fresh)
+UNION ALL SELECT * FROM fresh"""
+SEARCH_HISTORY_SCAN_SQL = f"SELECT * FROM search_facts WHERE date >= {TODAY} - INTERVAL 93 DAY"
+_GAP = ("query, trend_onset_date, spike_ratio, peak_impressions, article_id, headline, "
+        "primary_section, author_bylines, canonical_url, publish_date, gap_hours, match_score, "
+        "gap_status")
+COVERAGE_RUN_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + \
+    f"SELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
+COVERAGE_RUN_WITH_MODEL_SQL = with_ctes(SERIES, ARTICLES, matching_ctes(MODEL_MATCHES)) + \
+    f"SELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
+WRITE_RUN_SNAPSHOT_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + f"""SELECT run_date, {_GAP}, calculated_at
+FROM gap_history WHERE run_date <> {TODAY}
+UNION ALL SELECT {TODAY}, {_GAP}, {AS_OF} FROM coverage"""

@@ -10,7 +10,7 @@ from surgewatch.functions.model import parse_verdict as parse_verdict_expr
 from surgewatch.operators import confirm
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import candidates_of, eligible_of
-from surgewatch.plans.sql_fragments import ARTICLES, MATCHING, SERIES, with_ctes
+from surgewatch.plans.sql_fragments import ARTICLES, MATCHING, MODEL_VERDICTS, SERIES, with_ctes
 
 
 def parse_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,24 +54,7 @@ def confirm_with_fallback(spark: SparkSession, tables_dir: str,
 
 
 # Plain-SQL statements, with model_answers standing in for the model.
-_VERDICTS = """latest AS (
-  SELECT query, trend_onset_date, article_id, answer FROM (
-    SELECT *, row_number() OVER (PARTITION BY query, trend_onset_date, article_id
-                                 ORDER BY answered_at DESC NULLS LAST, answer_id DESC) AS rn
-    FROM model_answers) WHERE rn = 1
-), failed AS (
-  SELECT DISTINCT query, trend_onset_date FROM model_answers WHERE failed
-), verdicts AS (
-  SELECT c.query, c.trend_onset_date, c.article_id, c.score,
-         f.query IS NOT NULL AS trend_failed,
-         CASE WHEN f.query IS NULL
-              THEN coalesce(starts_with(lower(trim(l.answer, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))), 'yes'), false)
-         END AS verdict
-  FROM candidates c
-  LEFT JOIN latest l USING (query, trend_onset_date, article_id)
-  LEFT JOIN failed f USING (query, trend_onset_date)
-)"""
-_BASE = with_ctes(SERIES, ARTICLES, MATCHING, _VERDICTS)
+_BASE = with_ctes(SERIES, ARTICLES, MATCHING, MODEL_VERDICTS)
 
 PARSE_VERDICT_SQL = """SELECT answer_id,
   coalesce(starts_with(lower(trim(answer, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))), 'yes'), false) AS verdict

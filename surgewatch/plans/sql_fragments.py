@@ -7,9 +7,14 @@ the dense query x date grid and a scan of every pair in the publish window.
 TODAY = "DATE '2025-01-03'"
 AS_OF = "TIMESTAMPTZ '2025-01-03 06:00:00+00:00'"
 
-SERIES = f"""series AS (
+def series_ctes(source: str = "search_facts", today: str = TODAY) -> str:
+    """Daily series, dense grid, baseline, spikes, runs, episodes and trends over ``source``."""
+    return SERIES_TEMPLATE.replace("{source}", source).replace("{today}", today)
+
+
+SERIES_TEMPLATE = """series AS (
   SELECT date, lower(query) AS query, CAST(sum(impressions) AS BIGINT) AS impressions
-  FROM search_facts WHERE date >= {TODAY} - INTERVAL 93 DAY
+  FROM {source} WHERE date >= {today} - INTERVAL 93 DAY
   GROUP BY 1, 2 HAVING sum(impressions) IS NOT NULL
 ), dates AS (
   SELECT date, row_number() OVER (ORDER BY date) - 1 AS n FROM (SELECT DISTINCT date FROM series)
@@ -38,6 +43,8 @@ SERIES = f"""series AS (
   SELECT query, trend_onset_date, peak_impressions, spike_ratio FROM episodes
 )"""
 
+SERIES = series_ctes()
+
 STOP_WORDS_SQL = ("['a','an','the','and','or','but','in','on','at','to','for','of','with','by',"
                   "'from','is','was','are','were','be','been','have','has','had','do','does',"
                   "'did','will','would','could','should','may','might','can','this','that','it',"
@@ -85,7 +92,7 @@ ARTICLES = f"""scanned AS (
     AND primary_section NOT IN ('Obituaries', 'Games', 'Puzzles', 'Weather', 'Wires')
 )"""
 
-MATCHING = f"""matchable AS (
+MATCHING_TEMPLATE = f"""matchable AS (
   SELECT *, len(tokens) AS n_tokens FROM (SELECT *, {tokens_sql('query')} AS tokens FROM trends)
   WHERE len(tokens) > 0
 ), art_tok AS (
@@ -107,9 +114,7 @@ MATCHING = f"""matchable AS (
   FROM window_pairs
 ), candidates AS (
   SELECT * FROM scored WHERE score >= 0.05
-), matches AS (
-  SELECT * FROM candidates WHERE score >= 0.15
-), matched_rows AS (
+), {{matches}}, matched_rows AS (
   SELECT query, trend_onset_date, spike_ratio, peak_impressions, article_id, headline,
          primary_section, author_bylines, canonical_url, display_date AS publish_date,
          {round_sql('gap_hours_raw', 1)} AS gap_hours, {round_sql('score', 3)} AS match_score,
@@ -129,5 +134,47 @@ MATCHING = f"""matchable AS (
 )"""
 
 
+JACCARD_MATCHES = "matches AS (\n  SELECT * FROM candidates WHERE score >= 0.15\n)"
+
+# Replies of the recorded model: the latest reply per pair, and the trends whose call failed.
+MODEL_VERDICTS = """latest AS (
+  SELECT query, trend_onset_date, article_id, answer FROM (
+    SELECT *, row_number() OVER (PARTITION BY query, trend_onset_date, article_id
+                                 ORDER BY answered_at DESC NULLS LAST, answer_id DESC) AS rn
+    FROM model_answers) WHERE rn = 1
+), failed AS (
+  SELECT DISTINCT query, trend_onset_date FROM model_answers WHERE failed
+), verdicts AS (
+  SELECT c.query, c.trend_onset_date, c.article_id, c.score,
+         f.query IS NOT NULL AS trend_failed,
+         CASE WHEN f.query IS NULL
+              THEN coalesce(starts_with(lower(trim(l.answer, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))), 'yes'), false)
+         END AS verdict
+  FROM candidates c
+  LEFT JOIN latest l USING (query, trend_onset_date, article_id)
+  LEFT JOIN failed f USING (query, trend_onset_date)
+)"""
+
+MODEL_MATCHES = MODEL_VERDICTS + """, matches AS (
+  SELECT c.* FROM candidates c JOIN verdicts v USING (query, trend_onset_date, article_id)
+  WHERE (NOT v.trend_failed AND v.verdict) OR (v.trend_failed AND c.score >= 0.15)
+)"""
+
+
+def matching_ctes(matches: str = JACCARD_MATCHES) -> str:
+    return MATCHING_TEMPLATE.replace("{matches}", matches)
+
+
+MATCHING = matching_ctes()
+
+# Python's str.strip() white space, for DuckDB regular expressions.
+WS_CLASS = (r"[\s\x{0B}\x{A0}\x{85}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+            r"\x{205F}\x{3000}\x{1C}-\x{1F}]")
+
+
+def strip_sql(text: str) -> str:
+    return f"regexp_replace({text}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"

@@ -14,6 +14,7 @@ from surgewatch.operators import classifier, graph, matching
 from surgewatch.operators.confirm import latest_replies
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import candidates_of, eligible_of, trends_of
+from surgewatch.plans.sql_fragments import ARTICLES, MATCHING, SERIES, with_ctes
 from surgewatch.session import shared_root
 
 
@@ -77,3 +78,11 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
     cands = candidates_of(t, s).select("query", "trend_onset_date", "article_id")
     features = classifier.pair_features(cands, tokens_of(cands), all_articles)
     return classifier.score_pairs(model, features).withColumn("held_out_auc", F.lit(auc))
+
+
+TREND_QUERY_ARTICLE_OVERLAP_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + """SELECT query, trend_onset_date, article_id,
+       list_sort(list_filter(q_tokens, lambda x: list_contains(a_tokens, x))) AS shared,
+       list_sort(list_filter(q_tokens, lambda x: NOT list_contains(a_tokens, x))) AS query_only,
+       CAST(len(list_filter(a_tokens, lambda x: NOT list_contains(q_tokens, x))) AS INTEGER)
+         AS article_only_count
+FROM candidates"""

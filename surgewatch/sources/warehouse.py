@@ -107,9 +107,14 @@ class Warehouse:
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the fact days present in ``rows``; other days, and days absent from ``rows``
         (an empty pull), keep their rows."""
-        (_by_partition(rows.select(*FACT_STORAGE), "date").write
-         .option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.facts, overwrite=True))
+        conf = self.spark.conf
+        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
+        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            _by_partition(rows.select(*FACT_STORAGE), "date").write.insertInto(self.facts,
+                                                                                overwrite=True)
+        finally:
+            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def append_facts(self, rows: DataFrame) -> None:
         _by_partition(rows.select(*FACT_STORAGE), "date").write.insertInto(self.facts)

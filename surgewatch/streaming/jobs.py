@@ -80,10 +80,10 @@ def ingest_pages(spark: SparkSession, landing: str, root: str, available_now: bo
         day_pages = pages_store.read().join(days, "pull_date", "left_semi")
         chosen = api_pages.paged_search_scan(day_pages)
         loaded_at = (day_pages.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-                     .groupBy(F.col("pull_date").alias("date"))
+                     .groupBy("site_url", F.col("pull_date").alias("date"))
                      .agg(F.max("fetched_at").alias("ingested_at")))
-        rows = (api_pages.search_response_flatten(day_pages, chosen).drop("site_url")
-                .join(loaded_at, "date").select(*FACT_COLUMNS))
+        rows = (api_pages.search_response_flatten(day_pages, chosen)
+                .join(loaded_at, ["site_url", "date"]).select(*FACT_COLUMNS))
         facts_store.replace_partitions(rows)
 
     return _start(stream, handle, f"{root}/_checkpoints/pages", available_now)
