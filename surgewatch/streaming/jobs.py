@@ -44,7 +44,7 @@ ALERT_SCHEMA = T.StructType([
 
 
 def _reader(spark: SparkSession, schema, file_glob: str | None, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
