@@ -5,7 +5,8 @@ the token) instead of a theta join that scores every trend against every article
 a positive score must share a token.  The token key is extended by a 7-day bucket of the
 article's publish day; a trend's window of 7 days before to 14 days after onset touches at most
 four buckets, so a trend row is copied at most four times while a frequent token is split by
-week.  The exact window bounds are a residual filter.  Shared tokens are counted per pair
+week.  The exact window bounds are a residual filter, together with a size filter: a score of
+at least t needs t * |b| <= |a| and t * |a| <= |b|.  Shared tokens are counted per pair
 (a partial hash aggregate), the score is k / (a + b - k), and only pairs above the threshold are
 joined back to the wide article columns.
 """
@@ -111,8 +112,11 @@ def similarity_candidates(matchable: DataFrame, articles: DataFrame,
                      .select("article_id", "display_date", F.col("n_tokens").alias("b"),
                              F.explode("tokens").alias("token"),
                              _bucket(F.to_date("display_date")).alias("bucket")))
+    # Jaccard never exceeds min(a, b) / max(a, b): pairs whose set sizes differ too much are
+    # dropped inside the join, before the shared-token aggregation shuffle (exact).
+    sizes_fit = ((F.col("a") >= F.col("b") * threshold) & (F.col("b") >= F.col("a") * threshold))
     shared = (trend_terms.join(article_terms, ["token", "bucket"])
-              .where(_in_window(settings))
+              .where(_in_window(settings) & sizes_fit)
               .groupBy(*PAIR_KEY, "display_date", "a", "b")
               .agg(F.count(F.lit(1)).cast("int").alias("shared_tokens")))
     return (shared
