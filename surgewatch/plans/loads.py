@@ -49,6 +49,18 @@ def ingest_day(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> dt
     return day
 
 
+def pull_and_ingest(warehouse: Warehouse, spark: SparkSession, source: str, sites: list[str],
+                    settings: Settings, row_limit: int = 25_000) -> dt.date:
+    """Daily load straight from the API: pull today - lag for every site through the
+    registered page source (``sources.search_api``), land the pages once in the shared folder,
+    and replace that day of the fact table.  An empty pull keeps the day's rows."""
+    from surgewatch.sources.search_api import pull_pages
+    day = settings.today - dt.timedelta(days=settings.reporting_lag_days)
+    pages = materialize(pull_pages(spark, source, sites, day, day, row_limit), "pulled-pages")
+    ingest_days(warehouse, pages, day, day, settings)
+    return day
+
+
 def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list[tuple[dt.date, dt.date]]:
     """First-setup load of the ``backfill_days`` days ending at today - lag.
 
@@ -70,16 +82,25 @@ def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list
 
 
 def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = None,
-             with_model: bool = False) -> tuple[DataFrame, DataFrame]:
+             with_model: bool = False, complete=None) -> tuple[DataFrame, DataFrame]:
     """(trends, gap rows) of one coverage run: trends over the 93-day history, matched to
-    eligible articles, confirmed by the recorded model replies or by the Jaccard threshold.
-    The trends are materialised once; the gap rows and the run metrics both use them."""
+    eligible articles, confirmed by a model or by the Jaccard threshold.
+
+    ``with_model`` uses the recorded replies table as the model; ``complete`` (a picklable
+    ``prompts -> answers`` callable) calls a live model once per trend instead.  The trends are
+    materialised once; the gap rows and the run metrics both use them.
+    """
     history = series.search_window(facts if facts is not None else tables.search_facts(),
                                    settings.today, settings.search_lookback_days)
     trends = materialize(series.detect_trends(history, settings))
     articles = eligible_of(tables, settings)
     decide = None
-    if with_model:
+    if complete is not None:
+        def decide(candidates):
+            prompts = confirm.candidate_prompts(candidates, articles, settings)
+            return confirm.confirm_with_fallback(
+                confirm.callable_verdicts(prompts, complete), settings)
+    elif with_model:
         answers = tables.model_answers()
 
         def decide(candidates):
@@ -89,10 +110,10 @@ def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = Non
 
 
 def daily_coverage_run(warehouse: Warehouse, tables: TableSet, settings: Settings,
-                       with_model: bool = False) -> tuple[DataFrame, DataFrame]:
+                       with_model: bool = False, complete=None) -> tuple[DataFrame, DataFrame]:
     """The daily job: compute the run's gap rows, replace today's snapshot, and return
     (status summary, run metrics) read back from the stored snapshot."""
-    trends, rows = run_rows(tables, settings, with_model=with_model)
+    trends, rows = run_rows(tables, settings, with_model=with_model, complete=complete)
     warehouse.write_run_snapshot(rows, settings.today, settings.as_of_utc)
     stored = warehouse.gap_table().where(F.col("run_date") == F.lit(settings.today))
     return reports.gap_status_summary(stored), reports.run_metrics(trends, stored, settings)

@@ -142,3 +142,33 @@ def test_recorded_replies_latest_wins_and_failure_flag(spark):
     fb = {r.article_id: r.via_fallback for r in
           confirm.confirm_with_fallback(confirm.recorded_verdicts(cands, answers)).collect()}
     assert fb == {"a": False, "c": True}
+
+
+def test_daily_run_with_a_live_model(spark, scratch):
+    import os
+
+    from surgewatch.plans.loads import daily_coverage_run
+    from surgewatch.session import fresh_database
+    from surgewatch.sources.tables import TableSet
+    from surgewatch.sources.warehouse import Warehouse
+    from tests.helpers import facts_from_series, settings_after
+
+    facts = facts_from_series(spark, {"timberwolves": [100] * 14 + [500] * 3})
+    s = settings_after(17)
+    onset = facts.where("impressions = 500").agg({"date": "min"}).first()[0]
+    arts = spark.createDataFrame(
+        [("1", "Timberwolves win playoffs", None, "", f"{onset}T12:00:00Z", "Sports", "Staff",
+          "/1", "PUBLISHED")],
+        "article_id string, headline string, dek string, url_slug string, display_date string, "
+        "primary_section string, author_bylines string, canonical_url string, "
+        "published_status string")
+    folder = os.path.join(scratch, "tables")
+    facts.write.parquet(os.path.join(folder, "search_facts.parquet"))
+    arts.write.parquet(os.path.join(folder, "articles.parquet"))
+    name, _ = fresh_database(spark, "test")
+    wh = Warehouse(spark, name)
+    wh.ensure_tables()
+    summary, metrics = daily_coverage_run(wh, TableSet(spark, folder), s,
+                                          complete=lambda ps: ["no"] * len(ps))
+    assert {r.gap_status: r.n_rows for r in summary.collect()} == {"no_coverage": 1}
+    assert metrics.first().n_trends == 1

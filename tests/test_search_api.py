@@ -37,3 +37,24 @@ def test_live_pull_round_trips_through_the_page_chain(spark, data_root):
     got = sorted((r.date, r.query, r.page, r.clicks, r.impressions) for r in again)
     want = sorted((r.date, r.query, r.page, r.clicks, r.impressions) for r in rows)
     assert got == want
+
+
+def test_pull_and_ingest_replaces_the_lagged_day(spark):
+    import datetime as dt
+
+    from surgewatch.config import Settings
+    from surgewatch.plans.loads import pull_and_ingest
+    from surgewatch.session import fresh_database
+    from surgewatch.sources.warehouse import Warehouse
+
+    s = Settings(as_of=dt.datetime(2024, 12, 10, 6, tzinfo=dt.timezone.utc))
+    day = "2024-12-07"
+    elements = {("site", day): [{"keys": ["q", "/p"], "clicks": 1.0, "impressions": 4.0,
+                                 "ctr": 0.25, "position": 3.0}] * 3}
+    source = register_search_api(spark, DictFetcher(elements), "search_analytics_ingest")
+    name, _ = fresh_database(spark, "test")
+    wh = Warehouse(spark, name)
+    wh.ensure_tables()
+    assert str(pull_and_ingest(wh, spark, source, ["site"], s, row_limit=2)) == day
+    rows = wh.fact_table().collect()
+    assert len(rows) == 3 and {str(r.date) for r in rows} == {day}
