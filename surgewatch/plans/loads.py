@@ -323,3 +323,6 @@ COVERAGE_RUN_WITH_MODEL_SQL = with_ctes(SERIES, ARTICLES, matching_ctes(MODEL_MA
 WRITE_RUN_SNAPSHOT_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + f"""SELECT run_date, {_GAP}, calculated_at
 FROM gap_history WHERE run_date <> {TODAY}
 UNION ALL SELECT {TODAY}, {_GAP}, {AS_OF} FROM coverage"""
+ENSURE_TABLES_SQL = """SELECT * FROM (VALUES ('search_facts', 'table', false),
+  ('gap_history', 'table', false), ('best_match', 'view', true), ('not_covered', 'view', true))
+  AS t(object_name, kind, created)"""

@@ -86,3 +86,16 @@ TREND_QUERY_ARTICLE_OVERLAP_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + """SEL
        CAST(len(list_filter(a_tokens, lambda x: NOT list_contains(q_tokens, x))) AS INTEGER)
          AS article_only_count
 FROM candidates"""
+TREND_TOPIC_GROUPS_SQL = "WITH RECURSIVE " + with_ctes(SERIES, ARTICLES, MATCHING)[len("WITH "):] + \
+    """, links AS (
+  SELECT DISTINCT a.query AS q1, a.trend_onset_date AS d1, b.query AS q2, b.trend_onset_date AS d2
+  FROM matched_rows a JOIN matched_rows b USING (article_id)
+), reach(q1, d1, q2, d2) AS (
+  SELECT query, trend_onset_date, query, trend_onset_date FROM matchable
+  UNION
+  SELECT r.q1, r.d1, l.q2, l.d2 FROM reach r JOIN links l ON l.q1 = r.q2 AND l.d1 = r.d2
+)
+SELECT q1 AS query, d1 AS trend_onset_date,
+       min(struct_pack(d := d2, q := q2)).q AS group_query,
+       min(d2) AS group_onset, CAST(count(*) AS INTEGER) AS group_size
+FROM reach GROUP BY q1, d1"""
