@@ -13,7 +13,8 @@ Two model forms share one verdict schema
   Candidates are hash-partitioned and sorted by trend, so each Arrow batch holds whole trends
   or the tail of one; a trend cut by a batch boundary is carried into the next batch, so it is
   asked in one call unless it exceeds ``max_prompts_per_call``.  Any exception fails the trend.
-  The verdicts are checkpointed once, so later branches never call the model again.
+  The verdicts are written once to the shared folder (a single evaluation), so later branches
+  read them and never call the model again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 from surgewatch.config import DEFAULT_SETTINGS, Settings
 from surgewatch.functions.model import parse_verdict, relevance_prompt
+from surgewatch.session import materialize
 
 TREND_KEY = ["query", "trend_onset_date"]
 PAIR_KEY = ["query", "trend_onset_date", "article_id"]
@@ -123,7 +125,7 @@ VERDICT_SCHEMA = T.StructType([
 
 def callable_verdicts(prompts: DataFrame, complete: Callable[[Sequence[str]], Sequence],
                       max_prompts_per_call: int | None = None,
-                      checkpoint: bool = True) -> DataFrame:
+                      materialise: bool = True) -> DataFrame:
     """Verdicts from calling ``complete`` with each trend's prompts.
 
     ``prompts`` carries the pair key, score and prompt (see ``candidate_prompts``).
@@ -132,7 +134,7 @@ def callable_verdicts(prompts: DataFrame, complete: Callable[[Sequence[str]], Se
                  .sortWithinPartitions(*TREND_KEY, "article_id"))
     verdicts = clustered.mapInPandas(_ask_in_groups(complete, max_prompts_per_call),
                                      VERDICT_SCHEMA)
-    return verdicts.checkpoint() if checkpoint else verdicts
+    return materialize(verdicts, "model-verdicts") if materialise else verdicts
 
 
 def confirm_with_fallback(verdicts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

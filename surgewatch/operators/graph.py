@@ -5,7 +5,7 @@ found by min-label propagation: every trend starts with its own label, the small
 (trend_onset_date, query); each round an article takes the smallest label of its trends and a
 trend the smallest label of its articles.  Rounds are joins and partial aggregates; the loop
 stops when no label changes (one count per round), and the labels are checkpointed to the
-shared folder every round so the lineage stays short.  The number of rounds grows with the
+shared folder every round (one write, no recomputation) so the lineage stays short.  The number of rounds grows with the
 diameter of a story, not with the data size.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgewatch.session import materialize
+
 TREND_KEY = ["query", "trend_onset_date"]
 
 
@@ -26,18 +28,19 @@ def trend_topic_groups(trends: DataFrame, matches: DataFrame, max_rounds: int =
 
     ``trends`` holds the trend keys (the nodes); ``matches`` the (trend key, article_id) pairs.
     """
-    edges = matches.select(*TREND_KEY, "article_id").distinct().checkpoint()
-    labels = trends.select(*TREND_KEY).distinct().withColumn("label", _label()).checkpoint()
+    edges = materialize(matches.select(*TREND_KEY, "article_id").distinct(), "story-edges")
+    labels = materialize(trends.select(*TREND_KEY).distinct().withColumn("label", _label()),
+                         "story-labels")
     for _ in range(max_rounds):
         article_label = (edges.join(labels, TREND_KEY)
                          .groupBy("article_id").agg(F.min("label").alias("a_label")))
         offered = (edges.join(article_label, "article_id")
                    .groupBy(*TREND_KEY).agg(F.min("a_label").alias("offer")))
-        updated = (labels.join(offered, TREND_KEY, "left")
-                   .select(*TREND_KEY, "label",
-                           F.least(F.col("label"), F.coalesce("offer", F.col("label")))
-                           .alias("new_label"))
-                   .checkpoint())
+        updated = materialize(
+            labels.join(offered, TREND_KEY, "left")
+            .select(*TREND_KEY, "label",
+                    F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("new_label")),
+            "story-labels")
         changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
         labels = updated.select(*TREND_KEY, F.col("new_label").alias("label"))
         if changed == 0:

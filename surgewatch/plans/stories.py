@@ -15,7 +15,7 @@ from surgewatch.operators.confirm import latest_replies
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import candidates_of, eligible_of, trends_of
 from surgewatch.plans.sql_fragments import ARTICLES, MATCHING, SERIES, with_ctes
-from surgewatch.session import shared_root
+from surgewatch.session import materialize, shared_root
 
 
 def trend_query_article_overlap(spark: SparkSession, tables_dir: str,
@@ -69,7 +69,8 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
         return df.select("query").distinct().withColumn(
             "tokens", keyword_tokens(F.col("query"), s.stop_words))
 
-    examples = classifier.pair_features(labelled, tokens_of(labelled), all_articles).checkpoint()
+    examples = materialize(classifier.pair_features(labelled, tokens_of(labelled), all_articles),
+                           "relevance-examples")
     bucket = F.abs(F.xxhash64("query", "trend_onset_date", "article_id")) % 100
     train = examples.where(bucket >= int(holdout_fraction * 100))
     test = examples.where(bucket < int(holdout_fraction * 100))

@@ -26,6 +26,7 @@ from surgewatch.operators import matching, series
 from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import (ARTICLE_SCHEMA, FACT_COLUMNS, GAP_SCHEMA,
                                        SEARCH_FACT_SCHEMA, SEARCH_PAGE_SCHEMA)
+from surgewatch.session import materialize
 from surgewatch.streaming.state import PartitionedStore
 
 ROLLUP_SCHEMA = T.StructType([
@@ -134,7 +135,7 @@ def article_coverage(spark: SparkSession, landing: str, root: str, trends: DataF
     """Keep the gap table at ``root``/gaps current as article files land in ``landing``."""
     gap_schema = T.StructType(GAP_SCHEMA.fields)
     gaps = PartitionedStore(spark, f"{root}/gaps", "trend_onset_date", gap_schema)
-    matchable = matching.matchable_trends(trends, settings).checkpoint()
+    matchable = materialize(matching.matchable_trends(trends, settings), "stream-trends")
     if gaps.read().limit(1).count() == 0:
         gaps.replace_partitions(matching.uncovered_trends(matchable, matchable.limit(0)))
     reader = _reader(spark, ARTICLE_SCHEMA, file_glob, max_files_per_trigger)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surgewatch.session import materialize
+
 
 class PartitionedStore:
     """A Parquet table partitioned by one column, updated by replacing whole partitions."""
@@ -23,12 +25,12 @@ class PartitionedStore:
             return self.spark.createDataFrame([], self.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions present in ``rows``; rows are checkpointed first, since they
-        are usually computed from the partitions being replaced."""
-        final = rows.select(*self.schema.fieldNames()).checkpoint()
+        """Replace the partitions present in ``rows``; rows are written to the shared folder
+        first, since they are usually computed from the partitions being replaced."""
+        final = materialize(rows.select(*self.schema.fieldNames()), "stream-stage")
         (final.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_column).parquet(self.path))
 
     def overwrite(self, rows: DataFrame) -> None:
-        final = rows.select(*self.schema.fieldNames()).checkpoint()
+        final = materialize(rows.select(*self.schema.fieldNames()), "stream-stage")
         final.write.mode("overwrite").partitionBy(self.partition_column).parquet(self.path)
