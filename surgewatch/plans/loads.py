@@ -28,6 +28,19 @@ from surgewatch.sources.warehouse import Warehouse
 # -- jobs -------------------------------------------------------------------------------------
 
 
+def ingest_window(settings: Settings, backfill: bool = False) -> tuple[dt.date, dt.date]:
+    """First and last day a pull loads: today - lag, or the ``backfill_days`` days ending there."""
+    last = settings.today - dt.timedelta(days=settings.reporting_lag_days)
+    first = last - dt.timedelta(days=settings.backfill_days - 1) if backfill else last
+    return first, last
+
+
+def ingest_date_range(spark: SparkSession, settings: Settings, backfill: bool = False) -> DataFrame:
+    """The days a pull loads, one row each, as ``explode(sequence(first, last))``."""
+    first, last = ingest_window(settings, backfill)
+    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+
+
 def pulled_rows(pages: DataFrame, first_day: dt.date, last_day: dt.date,
                 settings: Settings) -> DataFrame:
     """Fact rows of the API pages pulled for days in [first_day, last_day], stamped as loaded
@@ -44,7 +57,7 @@ def ingest_days(warehouse: Warehouse, pages: DataFrame, first_day: dt.date, last
 
 def ingest_day(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> dt.date:
     """Daily load of today - reporting lag; returns the day loaded."""
-    day = settings.today - dt.timedelta(days=settings.reporting_lag_days)
+    day, _ = ingest_window(settings)
     ingest_days(warehouse, pages, day, day, settings)
     return day
 
@@ -68,8 +81,7 @@ def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list
     partition overwrite), oldest first: a failure keeps the chunks already written, and a rerun
     rewrites every day identically, so a restart neither loses nor duplicates days.
     """
-    last = settings.today - dt.timedelta(days=settings.reporting_lag_days)
-    first = last - dt.timedelta(days=settings.backfill_days - 1)
+    first, last = ingest_window(settings, backfill=True)
     step = max(1, settings.backfill_days_per_commit)
     chunks = []
     start = first

@@ -87,3 +87,14 @@ def test_views_read_the_gap_table(spark):
     wh.write_run_snapshot(rows, D2, T0)
     best = spark.table(wh.best_match_view).collect()
     assert [r.article_id for r in best] == ["y"]
+
+
+def test_ingest_date_range(spark):
+    from surgewatch.config import Settings
+    from surgewatch.plans.loads import ingest_date_range
+
+    s = Settings(as_of=dt.datetime(2025, 1, 3, 6, tzinfo=UTC))
+    daily = [r.date for r in ingest_date_range(spark, s).collect()]
+    full = [r.date for r in ingest_date_range(spark, s, backfill=True).collect()]
+    assert daily == [dt.date(2024, 12, 31)]
+    assert len(full) == 90 and full[0] == dt.date(2024, 10, 3) and full[-1] == dt.date(2024, 12, 31)
