@@ -14,7 +14,7 @@ _SQL_MODULES = ("detection", "coverage", "history_reports", "model", "loads", "e
                 "quality", "stories", "streams")
 
 
-def reference_sql(name: str) -> str | None:
+def query_sql(name: str) -> str | None:
     """The plain-SQL statement ``<NAME>_SQL`` of a query, or None when it has none."""
     for module in _SQL_MODULES:
         try:
