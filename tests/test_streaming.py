@@ -60,3 +60,16 @@ def test_page_stream_rebuilds_days_from_all_pages(spark, scratch):
     later = t0 + dt.timedelta(seconds=9)
     assert [q for q, _ in got] == ["a", "b", "c"]
     assert {t.replace(tzinfo=None) for _, t in got} == {later.replace(tzinfo=None)}
+
+
+def test_alert_stream_over_the_table_equals_batch_detection(spark, data_root):
+    from surgewatch.plans import detection, streams
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(data_root, folder)
+        if not os.path.isdir(tables):
+            tables = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+        alerts = streams.stream_trend_alerts(spark, tables)
+        got = sorted(tuple(r)[:4] for r in alerts.collect())
+        want = sorted(tuple(r) for r in detection.detect_trends(spark, tables).collect())
+        assert got == want
+        assert alerts.where("first_alerted_at IS NULL").count() == 0
