@@ -7,6 +7,7 @@ from surgewatch.operators import confirm, matching
 UTC = dt.timezone.utc
 ONSET = dt.date(2024, 12, 10)
 NOON = dt.datetime(2024, 12, 10, 12, tzinfo=UTC)
+# Headlines made up for the test: a weak match (one shared token of ten) and a strong one.
 WEAK = "Timberwolves sign a new backup center for the upcoming season after long talks"
 STRONG = "Timberwolves win playoffs"
 

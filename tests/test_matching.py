@@ -17,7 +17,7 @@ def trends_df(spark, queries):
 
 
 def articles_df(spark, rows):
-    """rows: (article_id, headline, slug, publish instant)."""
+    """Articles made up for the test; rows: (article_id, headline, slug, publish instant)."""
     return spark.createDataFrame(
         [(a, h, s, p, "Sports", "Staff", f"/a/{a}") for a, h, s, p in rows],
         "article_id string, headline string, url_slug string, display_date timestamp, "

@@ -11,7 +11,7 @@ from surgewatch.config import STOP_WORDS
 from surgewatch.functions.text import keyword_tokens
 from surgewatch.plans import coverage
 
-# Letters, digits and marks that exercise word boundaries: accents, a combining acute accent,
+# Random text made up for the test, from letters, digits and marks that exercise word boundaries: accents, a combining acute accent,
 # underscores, apostrophes, hyphens, no-break and ideographic spaces, superscripts, full-width.
 ALPHABET = (list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") * 4
             + list("0123456789_'-.,!? ") * 2
