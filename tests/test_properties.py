@@ -11,8 +11,9 @@ from surgewatch.config import STOP_WORDS
 from surgewatch.functions.text import keyword_tokens
 from surgewatch.plans import coverage
 
-# Random text made up for the test, from letters, digits and marks that exercise word boundaries: accents, a combining acute accent,
-# underscores, apostrophes, hyphens, no-break and ideographic spaces, superscripts, full-width.
+# Random text made up for the test, from characters that exercise word boundaries: accents,
+# a combining acute accent, underscores, apostrophes, hyphens, no-break and ideographic
+# spaces, superscripts, full-width letters.
 ALPHABET = (list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") * 4
             + list("0123456789_'-.,!? ") * 2
             + ["é", "ñ", "ö", "Ç", "ß", "́", " ", "　", "²", "Ａ", "\t", "\n", "ø"])
