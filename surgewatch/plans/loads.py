@@ -9,6 +9,7 @@ run the job and return the table it leaves.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import FACT_COLUMNS, TableSet
 from surgewatch.sources.warehouse import Warehouse
 
+LOG = logging.getLogger("surgewatch.daily")
+
 # -- jobs -------------------------------------------------------------------------------------
 
 
@@ -268,11 +271,19 @@ def _coverage_entry(spark, tables_dir, settings, with_model):
     t = open_tables(spark, tables_dir)
     wh = _gap_warehouse(spark, t, "coverage")
     summary, metrics = daily_coverage_run(wh, t, s, with_model=with_model)
-    summary.collect()
-    metrics.collect()
+    report_run(summary, metrics)
     return _run_day_rows(wh, s)
 
 
+def report_run(summary: DataFrame, metrics: DataFrame) -> None:
+    """Log a run's status counts (largest first) and headline counts; both are a few rows."""
+    for row in summary.orderBy("status_rank", "gap_status").collect():
+        LOG.info("gap status %-16s %8d rows", row.gap_status, row.n_rows)
+    m = metrics.first()
+    LOG.info("trends %d, trending queries %d, matched pairs %d, uncovered %d, tokenless %d",
+             m.n_trends, m.n_trending_queries, m.n_matched_pairs, m.n_uncovered, m.n_tokenless)
+
+
 def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects after ensuring the schema in a database that already holds both tables."""
     t = open_tables(spark, tables_dir)
