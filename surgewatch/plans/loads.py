@@ -134,6 +134,20 @@ def daily_coverage_run(warehouse: Warehouse, tables: TableSet, settings: Setting
     return reports.gap_status_summary(stored), reports.run_metrics(trends, stored, settings)
 
 
+def seed_from_files(warehouse: Warehouse, spark: SparkSession, queries_csv: str, chart_csv: str,
+                    brand_terms: DataFrame, settings: Settings, clear_only: bool = False) -> None:
+    """Seed the fact table from the two console CSV exports: truncate it, then load the spread
+    (and, if ``settings.uplift``, uplifted) daily rows; ``clear_only`` just empties it."""
+    from surgewatch.operators.exports import seed_rows
+    from surgewatch.sources import exports as export_files
+    if clear_only:
+        warehouse.reload_facts(None)
+        return
+    totals = export_files.export_queries_scan(export_files.read_totals_csv(spark, queries_csv))
+    dates = export_files.export_calendar_scan(export_files.read_chart_csv(spark, chart_csv))
+    warehouse.reload_facts(seed_rows(totals, dates.select("date"), brand_terms, settings))
+
+
 # -- entry points -----------------------------------------------------------------------------
 
 

@@ -18,17 +18,27 @@ TOTALS_COLUMNS = ["query", "clicks", "impressions", "ctr", "position"]
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+def _csv_reader(spark: SparkSession):
+    return (spark.read.option("header", True).option("escape", '"')
+            .option("multiLine", True))
+
+
 def read_totals_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The totals export as five string columns taken by position (header names ignored)."""
+    """The totals export as five string columns taken by position (header names ignored).
+
+    The header is read first and must have exactly five columns.
+    """
+    found = len(_csv_reader(spark).csv(path).columns)
+    if found != len(TOTALS_COLUMNS):
+        raise ValueError(f"the totals export must have exactly {len(TOTALS_COLUMNS)} columns, "
+                         f"found {found}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TOTALS_COLUMNS])
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("enforceSchema", True).csv(path))
+    return _csv_reader(spark).schema(schema).option("enforceSchema", True).csv(path)
 
 
 def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     """The chart export as text; only its date column is used."""
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("inferSchema", False).csv(path))
+    return _csv_reader(spark).option("inferSchema", False).csv(path)
 
 
 def _count(text) -> F.Column:

@@ -69,3 +69,57 @@ def test_seed_rows_columns(spark):
     terms = spark.createDataFrame([], "term string")
     rows = exports.seed_rows(totals, dates_df(spark, 3), terms, Settings(uplift=False)).collect()
     assert {(r.clicks, r.impressions, r.ctr, r.position) for r in rows} == {(1, 3, 0.3333, 0.0)}
+
+
+def test_csv_files_round_trip(spark, scratch):
+    import csv
+    import os
+
+    import pytest
+
+    # Export files made up for the test, with quoted commas, doubled quotes and a newline.
+    totals = os.path.join(scratch, "queries.csv")
+    with open(totals, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(["Top queries", "Clicks", "Impressions", "CTR", "Position"])
+        w.writerow(['fire tonight, "quoted"', "1,234", "50", "5%", "3.1"])
+        w.writerow(["\tline\nbreak ", "4", "12.9", "1%", ""])
+    chart = os.path.join(scratch, "chart.csv")
+    with open(chart, "w", newline="") as fh:
+        fh.write(" Date ,Clicks\n2024-12-01,3\n 2024-12-02 ,4\n")
+    rows = export_files.export_queries_scan(export_files.read_totals_csv(spark, totals)).collect()
+    assert sorted(tuple(r) for r in rows) == [("fire tonight, \"quoted\"", 0, 50, 3.1),
+                                             ("line\nbreak", 4, 12, None)]
+    dates = export_files.export_calendar_scan(export_files.read_chart_csv(spark, chart)).collect()
+    assert sorted(r.date.day for r in dates) == [1, 2]
+    bad = os.path.join(scratch, "six.csv")
+    with open(bad, "w") as fh:
+        fh.write("a,b,c,d,e,f\n1,2,3,4,5,6\n")
+    with pytest.raises(ValueError):
+        export_files.read_totals_csv(spark, bad)
+
+
+def test_seed_from_files_truncates_then_loads(spark, scratch):
+    import os
+
+    from surgewatch.plans.loads import seed_from_files
+    from surgewatch.session import fresh_database
+    from surgewatch.sources.warehouse import Warehouse
+
+    # Export files made up for the test.
+    q, c = os.path.join(scratch, "q.csv"), os.path.join(scratch, "c.csv")
+    with open(q, "w") as fh:
+        fh.write("query,clicks,impressions,ctr,position\nalpha,2,40,5%,1.5\nbeta,0,8,0%,\n")
+    with open(c, "w") as fh:
+        fh.write("date,clicks\n2024-12-01,1\n2024-12-02,1\n2024-12-03,1\n2024-12-04,1\n")
+    name, _ = fresh_database(spark, "test")
+    wh = Warehouse(spark, name)
+    wh.ensure_tables()
+    terms = spark.createDataFrame([("beta",)], "term string")
+    seed_from_files(wh, spark, q, c, terms, Settings(uplift=False))
+    seed_from_files(wh, spark, q, c, terms, Settings(uplift=False))
+    rows = wh.fact_table().collect()
+    assert sorted((r.query, r.clicks, r.impressions, r.position) for r in rows) == \
+        [("alpha", 0, 10, 1.5)] * 4
+    seed_from_files(wh, spark, q, c, terms, Settings(), clear_only=True)
+    assert wh.fact_table().count() == 0
