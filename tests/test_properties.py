@@ -49,3 +49,20 @@ def test_coverage_does_not_depend_on_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and len(results[0]) > 0
+
+
+def test_each_matchable_trend_is_matched_or_uncovered_once(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        if not os.path.isdir(tables):
+            tables = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+        rows = coverage.match_coverage(spark, tables)
+        per_trend = (rows.groupBy("query", "trend_onset_date")
+                     .agg(F.count_if(F.col("gap_status") == "no_coverage").alias("uncovered"),
+                          F.count(F.lit(1)).alias("n")).collect())
+        assert per_trend
+        for r in per_trend:
+            assert (r.uncovered == 1 and r.n == 1) or r.uncovered == 0
+        trends = {(r.query, r.trend_onset_date)
+                  for r in coverage.matchable_trends(spark, tables).collect()}
+        assert {(r.query, r.trend_onset_date) for r in per_trend} == trends
