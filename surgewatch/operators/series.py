@@ -174,3 +174,14 @@ def detect_trends(facts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
                         axis=fact_date_axis(facts, settings))
     episodes = trend_episodes(spikes, settings)
     return episodes.select("query", "trend_onset_date", "peak_impressions", "spike_ratio")
+
+
+def trends_from_series(series: DataFrame, settings: Settings, axis: Column) -> DataFrame:
+    """Trends of the queries in ``series`` (date, lower-cased query, summed impressions) against
+    a given observed-date axis.
+
+    A query's trends depend only on its own values and on the axis, so a subset of queries can be
+    re-evaluated alone as long as the axis is the full one.
+    """
+    episodes = trend_episodes(spike_days(series, settings, axis=axis), settings)
+    return episodes.select("query", "trend_onset_date", "peak_impressions", "spike_ratio")

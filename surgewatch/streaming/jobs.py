@@ -4,8 +4,9 @@
   fact days it touched from every page of those days seen so far (latest re-fetch wins, chain
   rules of the paged pull), with ``ingested_at`` the latest fetch time of the pages read.
 * ``trend_alerts``: search facts arrive in load order, late rows included; each batch adds its
-  rows to the daily roll-up of the days it touched, then re-derives the trends of the 93-day
-  window from the roll-up.  Alerts that late rows invalidate disappear; an alert keeps the load
+  rows to the daily roll-up of the days it touched, then re-derives trends from the roll-up:
+  only for the queries it touched, unless it added a new observed date (which moves every
+  query's baseline) -- then for all.  Alerts that late rows invalidate disappear; an alert keeps the load
   time after which it first held.
 * ``article_coverage``: articles arrive as published; each batch matches its eligible articles
   to the static trends and rewrites the gap rows of the onset dates it touched: new matches
@@ -108,19 +109,38 @@ def trend_alerts(spark: SparkSession, landing: str, root: str,
         fresh = batch.groupBy("date", F.lower("query").alias("query")).agg(
             F.sum("impressions").alias("impressions"),
             F.count("impressions").alias("n_values"))
+        stored = rollup.read()
+        observed = stored.where(F.col("n_values") > 0).select("date").distinct()
+        new_dates = (fresh.where(F.col("n_values") > 0).select("date").distinct()
+                     .join(observed, "date", "left_anti").limit(1).count() > 0)
+        first_batch = alerts.read().limit(1).count() == 0
         days = fresh.select("date").distinct()
-        merged = (rollup.read().join(days, "date", "left_semi").unionByName(fresh)
+        merged = (stored.join(days, "date", "left_semi").unionByName(fresh)
                   .groupBy("date", "query")
                   .agg(F.sum("impressions").alias("impressions"),
                        F.sum("n_values").alias("n_values")))
         rollup.replace_partitions(merged)
-        daily = (rollup.read().where(F.col("n_values") > 0)
+        daily = (rollup.read().where((F.col("n_values") > 0)
+                                     & (F.col("date") >= F.lit(window_start)))
                  .select("date", "query", "impressions"))
-        trends = series.detect_trends(daily, settings)
-        previous = alerts.read().select("query", "trend_onset_date", "first_alerted_at")
-        current = (trends.join(previous, ["query", "trend_onset_date"], "left")
+        axis = daily.select(F.array_sort(F.collect_set("date"))).scalar()
+        previous = alerts.read()
+        if new_dates or first_batch:
+            # A new observed date shifts every query's baseline: re-derive all trends.
+            touched = None
+            trends = series.trends_from_series(daily, settings, axis)
+        else:
+            # Only the queries this batch touched can change.
+            touched = fresh.select("query").distinct()
+            trends = series.trends_from_series(daily.join(touched, "query", "left_semi"),
+                                               settings, axis)
+        current = (trends.join(previous.select("query", "trend_onset_date", "first_alerted_at"),
+                               ["query", "trend_onset_date"], "left")
                    .withColumn("first_alerted_at",
                                F.coalesce(F.col("first_alerted_at"), loaded_until)))
+        if touched is not None:
+            current = previous.join(touched, "query", "left_anti").unionByName(
+                current.select(*ALERT_SCHEMA.fieldNames()))
         alerts.overwrite(current)
 
     return _start(stream, handle, f"{root}/_checkpoints/alerts", available_now)

@@ -18,7 +18,8 @@ class PartitionedStore:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            return (self.spark.read.schema(self.schema).parquet(self.path)
+                    .select(*self.schema.fieldNames()))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise

@@ -73,3 +73,30 @@ def test_alert_stream_over_the_table_equals_batch_detection(spark, data_root):
         want = sorted(tuple(r) for r in detection.detect_trends(spark, tables).collect())
         assert got == want
         assert alerts.where("first_alerted_at IS NULL").count() == 0
+
+
+def test_alerts_recompute_only_touched_queries_yet_match_batch(spark, scratch):
+    landing, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    s = Settings(as_of=dt.datetime(2024, 11, 25, 6, tzinfo=UTC))
+    t0 = dt.datetime(2024, 11, 24, tzinfo=UTC)
+
+    def rows(q, values, start=1, hours=0):
+        load = t0 + dt.timedelta(hours=hours)
+        return [(D0 + dt.timedelta(days=start + i - 1), q, "/p", 0, v, None, None, load)
+                for i, v in enumerate(values)]
+    batches = [rows("a", [100] * 14 + [500, 500]) + rows("b", [50] * 14 + [400, 400]),
+               rows("b", [2000], start=15, hours=1),
+               rows("c", [100] * 3, start=17, hours=2) + rows("a", [100], start=17, hours=2),
+               rows("a", [900], start=10, hours=3)]
+    everything = []
+    for i, batch in enumerate(batches):
+        everything += batch
+        land(spark, spark.createDataFrame(batch, SEARCH_FACT_SCHEMA), landing, f"b{i}")
+        jobs.trend_alerts(spark, landing, root, s).awaitTermination()
+        store = PartitionedStore(spark, os.path.join(root, "alerts"), "trend_onset_date",
+                                 jobs.ALERT_SCHEMA)
+        got = sorted(tuple(r)[:4] for r in store.read().collect())
+        want = sorted(tuple(r) for r in series.detect_trends(
+            spark.createDataFrame(everything, SEARCH_FACT_SCHEMA), s).collect())
+        assert got == want, i
