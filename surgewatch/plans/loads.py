@@ -1,7 +1,7 @@
 """Jobs that write the stored tables, and entry points that show the tables they leave.
 
-The jobs (``ingest_days``, ``backfill``, ``seed``, ``coverage_run``, ...) take a ``Warehouse``
-and write to it.  The entry points of the form ``(spark, tables_dir)`` set up a fresh database in
+The jobs (``ingest_day``, ``pull_and_ingest``, ``backfill``, ``seed_from_files``,
+``daily_coverage_run``) take a ``Warehouse`` and write to it.  The entry points of the form ``(spark, tables_dir)`` set up a fresh database in
 the shared folder, start its tables from the given ones where the job expects earlier contents,
 run the job and return the table it leaves.
 """
@@ -335,17 +335,17 @@ _PAGES = """latest AS (
   WHERE e IS NOT NULL AND e.keys IS NOT NULL AND len(e.keys) >= 2
     AND NOT list_bool_or(list_transform(e.keys, lambda k: k IS NULL))
 )"""
-_RECURSIVE = "WITH RECURSIVE " + _PAGES + "\n"
+PAGE_CHAIN_WITH = "WITH RECURSIVE " + _PAGES + "\n"
 _STAMPED = f"date, query, page, clicks, impressions, ctr, position, {AS_OF} AS ingested_at"
 
-PAGED_SEARCH_SCAN_SQL = _RECURSIVE + """SELECT site_url, pull_date, start_row, fetch_id, n_rows,
+PAGED_SEARCH_SCAN_SQL = PAGE_CHAIN_WITH + """SELECT site_url, pull_date, start_row, fetch_id, n_rows,
        CAST(pages_before AS INTEGER) AS pages_before FROM chain"""
-SEARCH_RESPONSE_FLATTEN_SQL = _RECURSIVE + "SELECT * FROM flat"
-AUDIT_STAMP_SQL = _RECURSIVE + f"SELECT {_STAMPED} FROM flat"
-INGEST_SEARCH_DAYS_SQL = _RECURSIVE + f"SELECT {_STAMPED} FROM flat WHERE date = DATE '2024-12-31'"
-BACKFILL_SEARCH_DAYS_SQL = _RECURSIVE + f"""SELECT {_STAMPED} FROM flat
+SEARCH_RESPONSE_FLATTEN_SQL = PAGE_CHAIN_WITH + "SELECT * FROM flat"
+AUDIT_STAMP_SQL = PAGE_CHAIN_WITH + f"SELECT {_STAMPED} FROM flat"
+INGEST_SEARCH_DAYS_SQL = PAGE_CHAIN_WITH + f"SELECT {_STAMPED} FROM flat WHERE date = DATE '2024-12-31'"
+BACKFILL_SEARCH_DAYS_SQL = PAGE_CHAIN_WITH + f"""SELECT {_STAMPED} FROM flat
 WHERE date BETWEEN DATE '2024-10-03' AND DATE '2024-12-31'"""
-REPLACE_DAYS_SQL = _RECURSIVE.rstrip() + f""", fresh AS (
+REPLACE_DAYS_SQL = PAGE_CHAIN_WITH.rstrip() + f""", fresh AS (
   SELECT {_STAMPED} FROM flat WHERE date BETWEEN DATE '2024-12-25' AND DATE '2024-12-31')
 SELECT * FROM search_facts WHERE date NOT IN (SELECT DISTINCT date FROM fresh)
 UNION ALL SELECT * FROM fresh"""

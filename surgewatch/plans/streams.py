@@ -9,7 +9,7 @@ from surgewatch.config import Settings
 from surgewatch.operators import series
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import MATCH_COVERAGE_SQL
-from surgewatch.plans.loads import _RECURSIVE as _PAGED_RECURSIVE
+from surgewatch.plans.loads import PAGE_CHAIN_WITH
 from surgewatch.session import fresh_folder, materialize
 from surgewatch.sources.tables import FACT_COLUMNS, GAP_COLUMNS, GAP_SCHEMA, SEARCH_FACT_SCHEMA
 from surgewatch.streaming import jobs
@@ -49,7 +49,7 @@ def stream_article_coverage(spark: SparkSession, tables_dir: str,
 
 
 # Plain-SQL statements of the tables the streams leave once everything has arrived.
-STREAM_INGEST_SEARCH_PAGES_SQL = _PAGED_RECURSIVE + """SELECT f.date, f.query, f.page, f.clicks,
+STREAM_INGEST_SEARCH_PAGES_SQL = PAGE_CHAIN_WITH + """SELECT f.date, f.query, f.page, f.clicks,
        f.impressions, f.ctr, f.position, m.ingested_at
 FROM flat f JOIN (SELECT site_url, pull_date AS date, max(fetched_at) AS ingested_at
                   FROM chain GROUP BY 1, 2) m USING (site_url, date)"""
