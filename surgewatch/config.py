@@ -70,6 +70,16 @@ class Settings:
     uplift_factor: int = 5
     uplift_days: int = 3
 
+    def __post_init__(self) -> None:
+        if self.as_of.tzinfo is None:
+            raise ValueError("as_of must carry a time zone")
+        if not 0 < self.candidate_threshold <= 1 or not 0 < self.fallback_threshold <= 1:
+            raise ValueError("score thresholds must lie in (0, 1]")
+        if not 1 <= self.min_history_dates <= self.baseline_dates:
+            raise ValueError("min_history_dates must lie between 1 and baseline_dates")
+        if self.min_run_days < 1 or self.days_before_onset < 0 or self.days_after_onset < 0:
+            raise ValueError("run length and publish window must not be negative")
+
     @property
     def today(self) -> dt.date:
         return self.as_of.astimezone(UTC).date()
