@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm import main_text, quality, secrets, tokenizer, toxicity
+from surgewatch.llm import (decontamination, line_duplicates, main_text, near_duplicates, quality,
+                            secrets, tokenizer, toxicity)
 from surgewatch.llm.common import held_out, table
 from surgewatch.session import fresh_folder
 
@@ -73,3 +74,28 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")).cast("binary"), 256)
         .alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and the smallest id of its near-duplicate group."""
+    members = near_duplicates.membership(table(spark, tables_dir, "documents"))
+    return members.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                          "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier document already has."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    return line_duplicates.remove_copied_lines(documents).select(
+        "doc_id", removed.cast("long").alias("n_removed_lines"), "removed_runs", "text")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand in benchmark passages, and the items they come from."""
+    found = decontamination.contamination(table(spark, tables_dir, "documents"),
+                                          table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"))
