@@ -133,10 +133,12 @@ def membership(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def keep_one(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
              shingle: int = 3) -> DataFrame:
-    """``df`` with one row of each near-duplicate group: the one with the smallest id.
+    """``df`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that share that id the one whose text hash is smallest stays.
+    Rows that share this id all stay, whatever their texts; rows without an id go if their group
+    has a document with one.
     """
     members = membership(df, doc_id, text, shingle)
-    return df.join(members.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
-                   .select(doc_id).distinct(), doc_id, "left_semi")
+    chosen = members.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(
+        F.col(doc_id).alias("_chosen")).distinct()
+    return df.join(chosen, F.col(doc_id).eqNullSafe(F.col("_chosen")), "left_semi")

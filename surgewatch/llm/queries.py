@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm import (decontamination, line_duplicates, main_text, near_duplicates, quality,
-                            secrets, tokenizer, toxicity)
+from surgewatch.llm import (decontamination, line_duplicates, main_text, near_duplicates,
+                            nearest_codes, quality, secrets, substring_duplicates, tokenizer,
+                            toxicity)
 from surgewatch.llm.common import held_out, table
 from surgewatch.session import fresh_folder
 
@@ -99,3 +100,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"))
+
+
+def deduplicated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings that an earlier document has."""
+    rest = substring_duplicates.remove_copies(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["begin"])
+    return rest.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by sign code, of every vector whose id is divisible by 100."""
+    codes = nearest_codes.with_code(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return nearest_codes.search(codes, codes.where(F.col("vec_id") % 100 == 0))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class MergeTransducer:
     """Encodes byte strings by merge rank, one byte at a time."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 500_000):
         self.ranks = ranks
         self.tokens = {r: t for t, r in ranks.items()}
         self.open = {t[:n] for t in ranks for n in range(1, len(t))}
@@ -163,7 +164,7 @@ class TextEncoder:
     """Splits a text by the pre-tokenization pattern and encodes each piece."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 remembered: int = 150_000):
+                 remembered: int = 300_000):
         self.pieces = regex.compile(pattern).findall
         self.transducer = MergeTransducer(ranks)
         self.seen: dict[str, tuple[int, ...]] = {}
@@ -204,10 +205,6 @@ def decode_stream(chunks: Iterator[bytes]) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
-def _columns_but(df: DataFrame, name: str) -> list[str]:
-    return [c for c in df.columns if c != name]
-
-
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
            ids: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of each text as an array column.
@@ -225,7 +222,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
             local["encoder"] = TextEncoder(shared.value)
         rows = [local["encoder"].encode(t or "") for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        flat = np.fromiter((i for row in rows for i in row), np.int32, int(offsets[-1]))
+        flat = np.fromiter(chain.from_iterable(rows), np.int32, int(offsets[-1]))
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
     return df.withColumn(ids, token_ids(F.col(text)))
