@@ -31,8 +31,10 @@ GRAM = 16
 REACH = LENGTH - GRAM
 #: Columns of a piece: every string around one anchor lies within them.
 WIDTH = REACH + LENGTH
-#: Text bytes per group; the number of groups grows with the corpus.
-GROUP_BYTES = 24_000_000
+#: Text bytes per group of documents, and text bytes whose anchors' keys are counted together; the
+#: numbers of groups grow with the corpus.
+GROUP_BYTES = 8_000_000
+KEYS_BYTES = 100_000_000
 _CHUNK = 2_000_000
 
 PIECE = np.dtype([("bytes", "u1", WIDTH), ("first", "u1"), ("last", "u1"), ("at", "<i8"),
@@ -192,7 +194,7 @@ def _grouped(documents: DataFrame, doc_id: str, text: str, groups: int) -> DataF
                             ).withColumn("place", F.pmod(F.xxhash64("doc", "digest"), F.lit(groups)))
 
 
-def copied_ranges(docs: DataFrame, groups: int) -> DataFrame:
+def copied_ranges(docs: DataFrame, groups: int, key_groups: int) -> DataFrame:
     """Packed byte ranges to remove, by the group (``place``) of their documents."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +203,7 @@ def copied_ranges(docs: DataFrame, groups: int) -> DataFrame:
             for body, ends, rows, _ in _joined(table):
                 key, at, _, _ = anchors(body, ends)
                 row = rows[np.searchsorted(ends, at, "right")]
-                part, low = (key >> np.uint64(32)) % np.uint64(groups), key.astype(np.uint32)
+                part, low = (key >> np.uint64(32)) % np.uint64(key_groups), key.astype(np.uint32)
                 order = np.lexsort((row, low, part))
                 part, low, row = part[order].astype(np.int64), low[order], row[order]
                 again = (np.diff(part, prepend=-1) == 0) & (np.diff(low.astype(np.int64), prepend=-1) == 0)
@@ -228,7 +230,7 @@ def copied_ranges(docs: DataFrame, groups: int) -> DataFrame:
         docs, digests = texts.column("doc").to_numpy(), texts.column("digest").to_numpy()
         for body, ends, rows, offsets in _joined(texts) if len(known) else ():
             key, at, first, last = anchors(body, ends)
-            code = (((key >> np.uint64(32)) % np.uint64(groups)) << np.uint64(32)) | (
+            code = (((key >> np.uint64(32)) % np.uint64(key_groups)) << np.uint64(32)) | (
                 key & np.uint64(0xFFFFFFFF))
             hit = known[np.minimum(np.searchsorted(known, code), len(known) - 1)] == code
             key, at, first, last = key[hit], at[hit], first[hit], last[hit]
@@ -303,7 +305,8 @@ def remove_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
                                      pa.array(removed, result.field("removed").type),
                                      pa.array(kept, pa.binary())], schema=result)
 
-    rows = docs.groupBy("place").cogroup(copied_ranges(docs, groups).groupBy("place")).applyInArrow(
+    ranges = copied_ranges(docs, groups, max(8, size // KEYS_BYTES + 1))
+    rows = docs.groupBy("place").cogroup(ranges.groupBy("place")).applyInArrow(
         remove, "doc bigint, n_bytes bigint, removed array<struct<begin: bigint, end: bigint>>, "
         "kept binary")
     return rows.select(F.nullif("doc", F.lit(-2 ** 63)).alias(doc_id), "n_bytes", "removed", "kept")
