@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.llm.common import short_batches
-from surgewatch.session import materialize
 
 #: Bytes of the shortest string that counts as a copy.
 LENGTH = 50
@@ -43,8 +44,8 @@ COPY = np.dtype([("doc", "<i8"), ("digest", "<i8"), ("place", "<i8"), ("begin",
                  ("end", "<i8")])
 PACKED = pa.schema([("place", pa.int64()), ("part", pa.int64()), ("data", pa.binary())])
 PACKED_COLUMNS = "place bigint, part bigint, data binary"
-#: Where a packed row holds pieces still to be sorted, its place; where it holds copies, its part.
-PIECES = COPIES = -1
+#: The place of packed rows that hold pieces still to be sorted; others hold the copies of a place.
+PIECES = -1
 
 
 def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -101,19 +102,24 @@ def _joined(docs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _pack(place: np.ndarray, part: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
-    """One row of ``data`` for each (place, part)."""
+    """One row of ``data``, compressed, for each (place, part)."""
+    press = zstandard.ZstdCompressor(level=3).compress
     order = np.lexsort((part, place))
     place, part, data = place[order], part[order], data[order]
     new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
     ends = np.append(new[1:], len(place))[:len(new)]
     return pa.RecordBatch.from_arrays(
         [pa.array(place[new], pa.int64()), pa.array(part[new], pa.int64()),
-         pa.array([data[s:e].tobytes() for s, e in zip(new, ends)], pa.binary())], schema=PACKED)
+         pa.array([press(data[s:e].tobytes()) for s, e in zip(new, ends)], pa.binary())], schema=PACKED)
+
+
+def _parts(rows: pa.Table, kind) -> list[np.ndarray]:
+    expand = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(expand(x.as_buffer()), kind) for x in rows.column("data")]
 
 
 def _unpack(rows: pa.Table, kind) -> np.ndarray:
-    parts = [np.frombuffer(x.as_buffer(), kind) for x in rows.column("data")]
-    return np.concatenate(parts) if parts else np.zeros(0, kind)
+    return np.concatenate([np.zeros(0, kind), *_parts(rows, kind)])
 
 
 def copied_strings(pieces: np.ndarray) -> np.ndarray:
@@ -212,7 +218,7 @@ def copied_ranges(docs: DataFrame, groups: int, key_groups: int) -> DataFrame:
 
     def repeated(rows: pa.Table) -> pa.Table:
         places = rows.column("place").to_numpy()
-        parts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("data")]
+        parts = _parts(rows, np.uint32)
         every, place = np.concatenate(parts), np.repeat(places, [*map(len, parts)])
         order = np.argsort(every, kind="stable")
         every, place = every[order], place[order]
@@ -222,9 +228,9 @@ def copied_ranges(docs: DataFrame, groups: int, key_groups: int) -> DataFrame:
         return pa.Table.from_batches([_pack(place[twice], part, every[twice])])
 
     def cut(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        parts = np.repeat(wanted.column("part").to_numpy(),
-                          [len(x.as_buffer()) // 4 for x in wanted.column("data")])
-        known = np.unique((parts.astype(np.uint64) << np.uint64(32)) | _unpack(wanted, np.uint32))
+        lows = _parts(wanted, np.uint32)
+        part = np.repeat(wanted.column("part").to_numpy(), [*map(len, lows)]).astype(np.uint64)
+        known = np.unique((part << np.uint64(32)) | np.concatenate([np.zeros(0, np.uint32), *lows]))
         out = []
         place = texts.column("place")[0].as_py() if len(texts) else 0
         docs, digests = texts.column("doc").to_numpy(), texts.column("digest").to_numpy()
@@ -248,20 +254,20 @@ def copied_ranges(docs: DataFrame, groups: int, key_groups: int) -> DataFrame:
             spread = (gram[:, 0] * np.uint64(3) + gram[:, 1]) * np.uint64(0x9E3779B97F4A7C15)
             spread = ((spread >> np.uint64(33)) % np.uint64(groups)).astype(np.int64)
             out.append(_pack(np.full(len(pieces), PIECES), spread, pieces))
-            out.append(_pack(copies["place"], np.full(len(copies), COPIES), copies))
+            out.append(_pack(copies["place"], copies["place"], copies))
         return pa.Table.from_batches(out, PACKED)
 
     def sort_out(rows: pa.Table) -> pa.Table:
-        pieces = _unpack(rows, PIECE)
+        unsorted = pc.equal(rows.column("place"), PIECES)
+        pieces = _unpack(rows.filter(unsorted), PIECE)
         copies = _copies(pieces, copied_strings(pieces))
-        return pa.Table.from_batches([_pack(copies["place"], np.full(len(copies), COPIES), copies)])
+        found = pa.Table.from_batches([_pack(copies["place"], copies["place"], copies)])
+        return pa.concat_tables([rows.filter(pc.invert(unsorted)), found])
 
     wanted = (docs.mapInArrow(keys, PACKED_COLUMNS).groupBy("part")
               .applyInArrow(repeated, PACKED_COLUMNS))
-    cuts = materialize(docs.groupBy("place").cogroup(wanted.groupBy("place"))
-                       .applyInArrow(cut, PACKED_COLUMNS), "pieces")
-    found = cuts.where(F.col("place") == PIECES).groupBy("part").applyInArrow(sort_out, PACKED_COLUMNS)
-    return cuts.where(F.col("place") != PIECES).union(found)
+    return (docs.groupBy("place").cogroup(wanted.groupBy("place")).applyInArrow(cut, PACKED_COLUMNS)
+            .groupBy("part").applyInArrow(sort_out, PACKED_COLUMNS))
 
 
 def remove_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
