@@ -28,13 +28,14 @@ from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import (ARTICLE_SCHEMA, FACT_COLUMNS, GAP_SCHEMA,
                                        SEARCH_FACT_SCHEMA, SEARCH_PAGE_SCHEMA)
 from surgewatch.session import materialize
-from surgewatch.streaming.state import PartitionedStore
+from surgewatch.streaming.state import PartitionedStore, days_of
 
 ROLLUP_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("query", T.StringType()),
     T.StructField("impressions", T.LongType()),
     T.StructField("n_values", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 ALERT_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
@@ -45,10 +46,8 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _reader(spark: SparkSession, schema, file_glob: str | None, max_files_per_trigger: int | None):
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader
@@ -64,29 +63,29 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
 
 
 def ingest_pages(spark: SparkSession, landing: str, root: str, available_now: bool = True,
-                 max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None):
     """Load API page files landing in ``landing`` into the fact table at ``root``/facts.
 
-    ``file_glob`` restricts the files read from the landing folder.
+    ``landing`` is a folder of Parquet files or a pattern for such folders and files.
     """
     pages_store = PartitionedStore(spark, f"{root}/pages", "pull_date", SEARCH_PAGE_SCHEMA)
     facts_store = PartitionedStore(spark, f"{root}/facts", "date", SEARCH_FACT_SCHEMA)
-    reader = _reader(spark, SEARCH_PAGE_SCHEMA, file_glob, max_files_per_trigger)
+    reader = _reader(spark, SEARCH_PAGE_SCHEMA, max_files_per_trigger)
     stream = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select("pull_date").distinct()
-        stored = pages_store.read().join(days, "pull_date", "left_semi")
-        merged = stored.unionByName(batch).dropDuplicates(["fetch_id"])
-        pages_store.replace_partitions(merged)
-        day_pages = pages_store.read().join(days, "pull_date", "left_semi")
+        days = days_of(batch, "pull_date")
+        pages_store.replace_days(
+            pages_store.read(days).unionByName(batch).dropDuplicates(["fetch_id"]), days)
+        day_pages = pages_store.read(days)
         chosen = api_pages.paged_search_scan(day_pages)
         loaded_at = (day_pages.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
                      .groupBy("site_url", F.col("pull_date").alias("date"))
                      .agg(F.max("fetched_at").alias("ingested_at")))
         rows = (api_pages.search_response_flatten(day_pages, chosen)
                 .join(loaded_at, ["site_url", "date"]).select(*FACT_COLUMNS))
-        facts_store.replace_partitions(rows)
+        # A day whose latest fetch is empty has no rows left; its old ones go with the others'.
+        facts_store.replace_days(rows, days)
 
     return _start(stream, handle, f"{root}/_checkpoints/pages", available_now)
 
@@ -94,38 +93,48 @@ def ingest_pages(spark: SparkSession, landing: str, root: str, available_now: bo
 # -- facts -> alerts --------------------------------------------------------------------------
 
 
+def _window_start(settings: Settings, dates: list[dt.date]) -> dt.date:
+    """First day that detection looks back to.  The window moves on with the newest search day."""
+    lag = dt.timedelta(days=settings.reporting_lag_days)
+    today = max([settings.today, *(d + lag for d in dates)])
+    return today - dt.timedelta(days=settings.search_lookback_days)
+
+
 def trend_alerts(spark: SparkSession, landing: str, root: str,
                  settings: Settings = DEFAULT_SETTINGS, available_now: bool = True,
-                 max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None):
     """Keep the alert table at ``root``/alerts current as fact files land in ``landing``."""
     rollup = PartitionedStore(spark, f"{root}/rollup", "date", ROLLUP_SCHEMA)
     alerts = PartitionedStore(spark, f"{root}/alerts", "trend_onset_date", ALERT_SCHEMA)
-    reader = _reader(spark, SEARCH_FACT_SCHEMA, file_glob, max_files_per_trigger)
-    window_start = settings.today - dt.timedelta(days=settings.search_lookback_days)
-    stream = reader.parquet(landing).where(F.col("date") >= F.lit(window_start))
+    reader = _reader(spark, SEARCH_FACT_SCHEMA, max_files_per_trigger)
+    stream = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         loaded_until = batch.select(F.max("ingested_at")).scalar()
-        fresh = batch.groupBy("date", F.lower("query").alias("query")).agg(
+        fresh = batch.where(F.col("date").isNotNull()).groupBy(
+            "date", F.lower("query").alias("query")).agg(
             F.sum("impressions").alias("impressions"),
-            F.count("impressions").alias("n_values"))
-        stored = rollup.read()
+            F.count("impressions").alias("n_values")).withColumn("batch_id", F.lit(batch_id))
+        # Sums are kept per batch, so a batch that is run again replaces its own.
+        stored = rollup.read().where(F.col("batch_id") != batch_id)
+        held, days = days_of(stored, "date"), days_of(fresh, "date")
+        window_start = _window_start(settings, [*held, *days])
+        days = [d for d in days if d >= window_start]
+        fresh = fresh.where(F.col("date") >= F.lit(window_start))
         observed = stored.where(F.col("n_values") > 0).select("date").distinct()
         new_dates = (fresh.where(F.col("n_values") > 0).select("date").distinct()
                      .join(observed, "date", "left_anti").limit(1).count() > 0)
         first_batch = alerts.read().limit(1).count() == 0
-        days = fresh.select("date").distinct()
-        merged = (stored.join(days, "date", "left_semi").unionByName(fresh)
-                  .groupBy("date", "query")
-                  .agg(F.sum("impressions").alias("impressions"),
-                       F.sum("n_values").alias("n_values")))
-        rollup.replace_partitions(merged)
+        expired = [d for d in held if d < window_start]
+        rollup.replace_days(rollup.read(days).where(F.col("batch_id") != batch_id)
+                            .unionByName(fresh), days)
+        rollup.replace_days(fresh.limit(0), expired)
         daily = (rollup.read().where((F.col("n_values") > 0)
                                      & (F.col("date") >= F.lit(window_start)))
-                 .select("date", "query", "impressions"))
+                 .groupBy("date", "query").agg(F.sum("impressions").alias("impressions")))
         axis = daily.select(F.array_sort(F.collect_set("date"))).scalar()
         previous = alerts.read()
-        if new_dates or first_batch:
+        if new_dates or first_batch or expired:
             # A new observed date shifts every query's baseline: re-derive all trends.
             touched = None
             trends = series.trends_from_series(daily, settings, axis)
@@ -151,30 +160,32 @@ def trend_alerts(spark: SparkSession, landing: str, root: str,
 
 def article_coverage(spark: SparkSession, landing: str, root: str, trends: DataFrame,
                      settings: Settings = DEFAULT_SETTINGS, available_now: bool = True,
-                     max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                     max_files_per_trigger: int | None = None):
     """Keep the gap table at ``root``/gaps current as article files land in ``landing``."""
     gap_schema = T.StructType(GAP_SCHEMA.fields)
     gaps = PartitionedStore(spark, f"{root}/gaps", "trend_onset_date", gap_schema)
     matchable = materialize(matching.matchable_trends(trends, settings), "stream-trends")
     if gaps.read().limit(1).count() == 0:
-        gaps.replace_partitions(matching.uncovered_trends(matchable, matchable.limit(0)))
-    reader = _reader(spark, ARTICLE_SCHEMA, file_glob, max_files_per_trigger)
+        gaps.replace_days(matching.uncovered_trends(matchable, matchable.limit(0)),
+                          days_of(matchable, "trend_onset_date"))
+    reader = _reader(spark, ARTICLE_SCHEMA, max_files_per_trigger)
     stream = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = art.eligible_articles(art.article_scan(batch, settings), settings)
+        latest = batch.dropDuplicates(["article_id"])
+        fresh = art.eligible_articles(art.article_scan(latest, settings), settings)
         candidates = matching.similarity_candidates(matchable, fresh, settings)
         confirmed = matching.jaccard_only_matches(candidates, settings)
         new_rows = matching.matched_gap_rows(confirmed, matchable, fresh)
-        onsets = new_rows.select("trend_onset_date").distinct()
-        matched_trends = new_rows.select("query", "trend_onset_date").distinct()
-        kept = gaps.read().join(onsets, "trend_onset_date", "left_semi")
-        retracted = kept.join(matched_trends.withColumn("_m", F.lit(True)),
-                              ["query", "trend_onset_date"], "left")
-        kept = retracted.where(~((F.col("gap_status") == NO_COVERAGE)
-                                 & F.coalesce(F.col("_m"), F.lit(False)))).drop("_m")
-        merged = kept.unionByName(new_rows).dropDuplicates(["query", "trend_onset_date",
-                                                            "article_id"])
-        gaps.replace_partitions(merged)
+        # A corrected article loses its old matches first, then gets those of its new text.
+        arrived = batch.select("article_id").distinct()
+        outdated = gaps.read().join(arrived, "article_id", "left_semi")
+        onsets = days_of(outdated.select("trend_onset_date").union(
+            new_rows.select("trend_onset_date")), "trend_onset_date")
+        kept = (gaps.read(onsets).where(F.col("gap_status") != NO_COVERAGE)
+                .join(arrived, "article_id", "left_anti").select(*gap_schema.fieldNames()))
+        matched = kept.unionByName(new_rows)
+        open_trends = matchable.where(F.col("trend_onset_date").isin(onsets))
+        gaps.replace_days(matched.unionByName(matching.uncovered_trends(open_trends, matched)), onsets)
 
     return _start(stream, handle, f"{root}/_checkpoints/coverage", available_now)

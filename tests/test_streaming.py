@@ -100,3 +100,78 @@ def test_alerts_recompute_only_touched_queries_yet_match_batch(spark, scratch):
         want = sorted(tuple(r) for r in series.detect_trends(
             spark.createDataFrame(everything, SEARCH_FACT_SCHEMA), s).collect())
         assert got == want, i
+
+
+def _page(fid, day, rows, hours):
+    return (fid, "site", day, 0, 5, dt.datetime(2024, 12, 4, hours, tzinfo=UTC), rows)
+
+
+def test_a_day_refetched_as_empty_loses_its_rows(spark, scratch):
+    landing, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    days = [dt.date(2024, 12, 1), dt.date(2024, 12, 2)]
+    found = [(["a", "/1"], 1.0, 2.0, None, None)]
+    land(spark, spark.createDataFrame([_page(i, d, found, 0) for i, d in enumerate(days)],
+                                      SEARCH_PAGE_SCHEMA), landing, "p1")
+    jobs.ingest_pages(spark, landing, root).awaitTermination()
+    land(spark, spark.createDataFrame([_page(9, days[0], None, 5)], SEARCH_PAGE_SCHEMA), landing, "p2")
+    jobs.ingest_pages(spark, landing, root).awaitTermination()
+    facts = PartitionedStore(spark, os.path.join(root, "facts"), "date", SEARCH_FACT_SCHEMA)
+    assert [r.date for r in facts.read().collect()] == days[1:]
+
+
+def test_a_batch_that_runs_again_is_counted_once(spark, scratch, monkeypatch):
+    landing, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    s = Settings(as_of=dt.datetime(2024, 11, 25, 6, tzinfo=UTC))
+    rows = [(D0 + dt.timedelta(days=i), "q", "/p", 0, v, None, None, dt.datetime(2024, 11, 24, tzinfo=UTC))
+            for i, v in enumerate([100] * 14 + [500, 500])]
+    land(spark, spark.createDataFrame(rows, SEARCH_FACT_SCHEMA), landing, "b1")
+
+    def stop(self, rows):
+        raise RuntimeError("stopped after the roll-up was written")
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedStore, "overwrite", stop)
+        try:
+            jobs.trend_alerts(spark, landing, root, s).awaitTermination()
+        except Exception as err:
+            assert "stopped after" in str(err)
+    jobs.trend_alerts(spark, landing, root, s).awaitTermination()
+    store = PartitionedStore(spark, os.path.join(root, "alerts"), "trend_onset_date", jobs.ALERT_SCHEMA)
+    assert [(r.query, r.peak_impressions) for r in store.read().collect()] == [("q", 500)]
+
+
+def test_a_corrected_article_moves_its_match(spark, scratch):
+    from surgewatch.sources.tables import ARTICLE_SCHEMA, GAP_SCHEMA
+    landing, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    s = Settings(as_of=dt.datetime(2024, 12, 20, 6, tzinfo=UTC))
+    onset = dt.date(2024, 12, 10)
+    trends = spark.createDataFrame([("lighthouse", onset, 500, 5.0), ("seagulls", onset, 400, 4.0)],
+                                   "query string, trend_onset_date date, peak_impressions long, "
+                                   "spike_ratio double")
+
+    def publish(name, headline):
+        values = {"article_id": "A1", "headline": headline, "display_date": "2024-12-10T12:00:00Z",
+                  "primary_section": "Local", "published_status": "PUBLISHED"}
+        land(spark, spark.createDataFrame([tuple(values.get(f.name) for f in ARTICLE_SCHEMA)],
+                                          ARTICLE_SCHEMA), landing, name)
+        jobs.article_coverage(spark, landing, root, trends, s).awaitTermination()
+        stored = PartitionedStore(spark, os.path.join(root, "gaps"), "trend_onset_date", GAP_SCHEMA)
+        return {r.query: r.article_id for r in stored.read().collect()}
+    assert publish("a1", "Lighthouse reopens") == {"lighthouse": "A1", "seagulls": None}
+    assert publish("a2", "Seagulls return") == {"lighthouse": None, "seagulls": "A1"}
+
+
+def test_streams_read_tables_of_several_files(spark, data_root, scratch):
+    from surgewatch.plans import detection, streams
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("search_facts", "articles", "search_pages"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(
+            os.path.join(scratch, f"{name}.parquet"))
+    got = sorted(tuple(r)[:4] for r in streams.stream_trend_alerts(spark, scratch).collect())
+    assert got == sorted(tuple(r) for r in detection.detect_trends(spark, source).collect())
+    assert (streams.stream_ingest_search_pages(spark, scratch).count()
+            == streams.stream_ingest_search_pages(spark, source).count() > 0)
+    assert (streams.stream_article_coverage(spark, scratch).where("article_id IS NOT NULL").count()
+            == streams.stream_article_coverage(spark, source).where("article_id IS NOT NULL").count() > 0)
