@@ -1,12 +1,7 @@
 """Story groups: trends linked through shared matched articles.
 
-Trends and articles form a bipartite graph; a group is a connected component.  Components are
-found by min-label propagation: every trend starts with its own label, the smallest
-(trend_onset_date, query); each round an article takes the smallest label of its trends and a
-trend the smallest label of its articles.  Rounds are joins and partial aggregates; the loop
-stops when no label changes (one count per round), and the labels are checkpointed to the
-shared folder every round (one write, no recomputation) so the lineage stays short.  The number of rounds grows with the
-diameter of a story, not with the data size.
+Trends and articles form a graph; a story is one of its connected components, however long the
+chain of articles between two trends.
 """
 
 from __future__ import annotations
@@ -14,39 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.session import materialize
+from surgewatch.operators.components import connected_components
 
 TREND_KEY = ["query", "trend_onset_date"]
 
 
-def _label() -> F.Column:
+def _trend() -> F.Column:
+    """A trend as a graph node; nodes sort by onset, then query."""
     return F.struct(F.col("trend_onset_date"), F.col("query"))
 
 
-def trend_topic_groups(trends: DataFrame, matches: DataFrame, max_rounds: int = 100) -> DataFrame:
+def trend_topic_groups(trends: DataFrame, matches: DataFrame) -> DataFrame:
     """(query, trend_onset_date, group_query, group_onset, group_size) for every trend.
 
-    ``trends`` holds the trend keys (the nodes); ``matches`` the (trend key, article_id) pairs.
+    ``trends`` holds the trend keys (the nodes); ``matches`` the (trend key, article_id) pairs.  A
+    group is named after its first trend.
     """
-    edges = materialize(matches.select(*TREND_KEY, "article_id").distinct(), "story-edges")
-    labels = materialize(trends.select(*TREND_KEY).distinct().withColumn("label", _label()),
-                         "story-labels")
-    for _ in range(max_rounds):
-        article_label = (edges.join(labels, TREND_KEY)
-                         .groupBy("article_id").agg(F.min("label").alias("a_label")))
-        offered = (edges.join(article_label, "article_id")
-                   .groupBy(*TREND_KEY).agg(F.min("a_label").alias("offer")))
-        updated = materialize(
-            labels.join(offered, TREND_KEY, "left")
-            .select(*TREND_KEY, "label",
-                    F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("new_label")),
-            "story-labels")
-        changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
-        labels = updated.select(*TREND_KEY, F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"story groups did not settle within {max_rounds} rounds")
+    pairs = matches.select(_trend().alias("trend"), "article_id").distinct()
+    hubs = pairs.groupBy("article_id").agg(F.min("trend").alias("hub"))
+    stories = connected_components(pairs.join(hubs, "article_id"), "trend", "hub")
+    labels = (trends.select(*TREND_KEY).distinct().withColumn("node", _trend())
+              .join(stories, "node", "left")
+              .select(*TREND_KEY, F.coalesce("component", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return (labels.join(sizes, "label")
             .select(*TREND_KEY, F.col("label.query").alias("group_query"),

@@ -1,9 +1,9 @@
 """Global ranks without a single-partition window.
 
-A window with an ORDER BY but no PARTITION BY moves every row into one task.  Report orders here
-lead with a coarse key with few values (a date), so the rank of a row is the number of rows in
-earlier lead groups plus its rank inside its own lead group.  The per-group counts are one row
-per lead value; their running sum is the only single-partition step.
+A window with an ORDER BY but no PARTITION BY moves every row into one task.  Here the rows are
+range-partitioned by the full order, so that each partition holds a contiguous part of it and equal
+keys share one.  A row's rank is its rank inside its partition plus the rows of the partitions
+before; only the partitions' sizes meet in one place.
 """
 
 from __future__ import annotations
@@ -11,22 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgewatch.session import materialize
 
-def rank_by_leading_key(df: DataFrame, lead: str, lead_descending: bool, rest: list[Column],
-                        name: str, ties: str = "rank") -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the order (lead, *rest).
+
+def rank_in_order(df: DataFrame, order: list[Column], name: str, ties: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``.
 
     ``ties`` is ``"rank"`` (equal keys share a rank and the next rank skips) or
-    ``"row_number"`` (no shared ranks; ``rest`` must then break every tie).
+    ``"row_number"`` (no shared ranks; ``order`` must then break every tie).
     """
-    lead_order = F.col(lead).desc() if lead_descending else F.col(lead).asc()
-    counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        lead,
-        (F.sum("_n").over(Window.orderBy(lead_order)
-                          .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    inner = Window.partitionBy(lead).orderBy(*rest)
-    fn = F.rank() if ties == "rank" else F.row_number()
-    return (df.join(F.broadcast(offsets), lead)
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + fn.over(inner)).cast("int"))
-            .drop("_offset"))
+    parts = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()),
+                        "ranked")
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    position = F.rank() if ties == "rank" else F.row_number()
+    within = position.over(Window.partitionBy("_part").orderBy(*order))
+    return (parts.join(F.broadcast(before), "_part")
+            .withColumn(name, (F.col("_before") + within).cast("int")).drop("_before", "_part"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.config import DEFAULT_SETTINGS, NO_COVERAGE, Settings
 from surgewatch.functions.numeric import gap_hours, hours_since, round_half_even_exact
-from surgewatch.operators.ranking import rank_by_leading_key
+from surgewatch.operators.ranking import rank_in_order
 from surgewatch.sources.tables import GAP_COLUMNS
 
 TREND_KEY = ["query", "trend_onset_date"]
@@ -80,8 +80,8 @@ def not_covered_recent(history: DataFrame, settings: Settings = DEFAULT_SETTINGS
                     hours_since(F.col("trend_onset_date"), F.lit(settings.as_of_utc))
                     .alias("hours_since_onset"),
                     "calculated_at"))
-    return rank_by_leading_key(rows, "trend_onset_date", True,
-                               [F.col("peak_impressions").desc_nulls_last()], "story_rank")
+    return rank_in_order(rows, [F.col("trend_onset_date").desc(),
+                                F.col("peak_impressions").desc_nulls_last()], "story_rank")
 
 
 def hours_since_onset(history: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -102,9 +102,9 @@ def ranked_story_gaps(history: DataFrame) -> DataFrame:
                  .agg(F.max_by(F.struct("peak_impressions", "spike_ratio"), latest).alias("_l"),
                       F.countDistinct("run_date").cast("int").alias("n_runs"))
                  .select(*TREND_KEY, "_l.peak_impressions", "_l.spike_ratio", "n_runs"))
-    return rank_by_leading_key(per_trend, "trend_onset_date", True,
-                               [F.col("peak_impressions").desc_nulls_last(), F.col("query").asc()],
-                               "story_rank", ties="row_number")
+    return rank_in_order(per_trend, [F.col("trend_onset_date").desc(),
+                                     F.col("peak_impressions").desc_nulls_last(), F.col("query").asc()],
+                         "story_rank", ties="row_number")
 
 
 def stored_gap_hours(history: DataFrame) -> DataFrame:

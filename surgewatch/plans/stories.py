@@ -52,14 +52,15 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
                          settings: Settings | None = None, holdout_fraction: float = 0.2) -> DataFrame:
     """Fit a relevance classifier on the recorded replies and score this run's candidates.
 
-    Examples are split by a hash of the pair key; the held-out area under the ROC curve is
+    Missing replies are no examples.  Examples are split by query, so that no trend is on both
+    sides; the held-out area under the ROC curve is
     returned on every row as ``held_out_auc``.
     """
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
     shared_root(spark)
     answers = t.model_answers()
-    labelled = (latest_replies(answers.where(~F.col("failed")))
+    labelled = (latest_replies(answers.where(~F.col("failed") & F.col("answer").isNotNull()))
                 .select("query", "trend_onset_date", "article_id",
                         parse_verdict(F.col("answer")).cast("double").alias("label")))
     all_articles = art.with_article_tokens(
@@ -71,7 +72,7 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
 
     examples = materialize(classifier.pair_features(labelled, tokens_of(labelled), all_articles),
                            "relevance-examples")
-    bucket = F.abs(F.xxhash64("query", "trend_onset_date", "article_id")) % 100
+    bucket = F.pmod(F.xxhash64("query"), F.lit(100))
     train = examples.where(bucket >= int(holdout_fraction * 100))
     test = examples.where(bucket < int(holdout_fraction * 100))
     model = classifier.fit_relevance(train)

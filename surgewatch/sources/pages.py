@@ -32,7 +32,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return (pages.select("site_url", "pull_date", "start_row", "row_limit", "fetch_id",
                          "fetched_at",
                          F.when(F.col("rows").isNull(), F.lit(0))
-                         .otherwise(F.size("rows")).cast("int").alias("n_rows"))
+                         .otherwise(F.size("rows.clicks")).cast("int").alias("n_rows"))
             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
 
 
@@ -71,7 +71,9 @@ def search_response_flatten(pages: DataFrame, chosen: DataFrame | None = None) -
     metrics are 0.  NULL elements, or elements whose keys are short or hold a NULL, are skipped.
     """
     chosen = paged_search_scan(pages) if chosen is None else chosen
-    read = pages.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+    # Few pages are rejected (re-fetched or past the stop), so those are what is sent around.
+    rejected = pages.select("fetch_id").join(chosen.select("fetch_id"), "fetch_id", "left_anti")
+    read = pages.join(rejected, "fetch_id", "left_anti")
     elements = read.select("site_url", F.col("pull_date").alias("date"),
                            F.explode("rows").alias("e"))
     keys = F.col("e.keys")
