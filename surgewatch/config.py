@@ -62,7 +62,6 @@ class Settings:
     # ingest
     reporting_lag_days: int = 3
     backfill_days: int = 90
-    backfill_days_per_commit: int = 30
     # export seeding
     export_page: str = "https://www.hvcourier.example/"
     uplift: bool = True

@@ -12,13 +12,14 @@ Two model forms share one verdict schema
 * ``callable_verdicts`` calls an injected ``complete(prompts) -> answers`` once per trend.
   Candidates are hash-partitioned and sorted by trend, so each Arrow batch holds whole trends
   or the tail of one; a trend cut by a batch boundary is carried into the next batch, so it is
-  asked in one call unless it exceeds ``max_prompts_per_call``.  Any exception fails the trend.
+  asked in one call.  Any exception fails the trend and is logged with it.
   The verdicts are written once to the shared folder (a single evaluation), so later branches
   read them and never call the model again.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -30,6 +31,8 @@ from surgewatch.config import DEFAULT_SETTINGS, Settings
 from surgewatch.functions.model import parse_verdict, relevance_prompt
 from surgewatch.session import materialize
 
+LOG = logging.getLogger("surgewatch.model")
+
 TREND_KEY = ["query", "trend_onset_date"]
 PAIR_KEY = ["query", "trend_onset_date", "article_id"]
 VERDICT_COLUMNS = PAIR_KEY + ["score", "trend_failed", "verdict"]
@@ -73,22 +76,19 @@ def candidate_prompts(candidates: DataFrame, articles: DataFrame,
             .select(*PAIR_KEY, "score", "prompt"))
 
 
-def _ask_in_groups(complete: Callable[[Sequence[str]], Sequence], max_prompts_per_call: int | None):
+def _ask_in_groups(complete: Callable[[Sequence[str]], Sequence]):
     from surgewatch.functions.verdicts import is_yes
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         prompts = group["prompt"].tolist()
-        step = max_prompts_per_call or len(prompts) or 1
-        replies: list = []
         failed = False
-        for start in range(0, len(prompts), step):
-            try:
-                got = list(complete(prompts[start:start + step]))
-            except Exception:
-                failed = True
-                break
-            got += [None] * (step - len(got))
-            replies += got[:len(prompts[start:start + step])]
+        replies: list = []
+        try:
+            replies = list(complete(prompts))[:len(prompts)]
+            replies += [None] * (len(prompts) - len(replies))
+        except Exception:
+            failed = True
+            LOG.exception("relevance model failed for %r, onset %s", *group.iloc[0][TREND_KEY])
         out = group[PAIR_KEY + ["score"]].copy()
         out["trend_failed"] = failed
         out["verdict"] = None if failed else [is_yes(r) for r in replies]
@@ -124,7 +124,6 @@ VERDICT_SCHEMA = T.StructType([
 
 
 def callable_verdicts(prompts: DataFrame, complete: Callable[[Sequence[str]], Sequence],
-                      max_prompts_per_call: int | None = None,
                       materialise: bool = True) -> DataFrame:
     """Verdicts from calling ``complete`` with each trend's prompts.
 
@@ -132,7 +131,7 @@ def callable_verdicts(prompts: DataFrame, complete: Callable[[Sequence[str]], Se
     """
     clustered = (prompts.repartition(*TREND_KEY)
                  .sortWithinPartitions(*TREND_KEY, "article_id"))
-    verdicts = clustered.mapInPandas(_ask_in_groups(complete, max_prompts_per_call),
+    verdicts = clustered.mapInPandas(_ask_in_groups(complete),
                                      VERDICT_SCHEMA)
     return materialize(verdicts, "model-verdicts") if materialise else verdicts
 

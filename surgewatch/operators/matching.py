@@ -112,7 +112,8 @@ def similarity_candidates(matchable: DataFrame, articles: DataFrame,
                              _bucket(F.to_date("display_date")).alias("bucket")))
     # Jaccard never exceeds min(a, b) / max(a, b): pairs whose set sizes differ too much are
     # dropped inside the join, before the shared-token aggregation shuffle (exact).
-    sizes_fit = ((F.col("a") >= F.col("b") * threshold) & (F.col("b") >= F.col("a") * threshold))
+    # The bound is divided like the score itself, so a score equal to the threshold passes both.
+    sizes_fit = F.least("a", "b") / F.greatest("a", "b") >= threshold
     shared = (trend_terms.join(article_terms, ["token", "bucket"])
               .where(_in_window(settings) & sizes_fit)
               .groupBy(*PAIR_KEY, "display_date", "a", "b")

@@ -77,23 +77,22 @@ def pull_and_ingest(warehouse: Warehouse, spark: SparkSession, source: str, site
     return day
 
 
-def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list[tuple[dt.date, dt.date]]:
-    """First-setup load of the ``backfill_days`` days ending at today - lag.
+def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list[dt.date]:
+    """First-setup load of the ``backfill_days`` days ending at today - lag; returns those loaded.
 
-    Days are committed in chunks of ``backfill_days_per_commit`` (each chunk one dynamic
-    partition overwrite), oldest first: a failure keeps the chunks already written, and a rerun
-    rewrites every day identically, so a restart neither loses nor duplicates days.
+    Every day is committed on its own, oldest first, so a failure keeps all days before it.  A
+    restart with the same clock skips the days that already carry its load time.
     """
     first, last = ingest_window(settings, backfill=True)
-    step = max(1, settings.backfill_days_per_commit)
-    chunks = []
-    start = first
-    while start <= last:
-        end = min(last, start + dt.timedelta(days=step - 1))
-        ingest_days(warehouse, pages, start, end, settings)
-        chunks.append((start, end))
-        start = end + dt.timedelta(days=1)
-    return chunks
+    stored = warehouse.fact_table().where(F.col("date").between(F.lit(first), F.lit(last)))
+    done = {r.date for r in stored.where(F.col("ingested_at") == F.lit(settings.as_of_utc))
+            .select("date").distinct().collect()}
+    held = {r.pull_date for r in pages.where(F.col("pull_date").between(F.lit(first), F.lit(last)))
+            .select("pull_date").distinct().collect()}
+    days = sorted(held - done)
+    for day in days:
+        ingest_days(warehouse, pages, day, day, settings)
+    return days
 
 
 def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = None,
@@ -125,10 +124,16 @@ def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = Non
 
 
 def daily_coverage_run(warehouse: Warehouse, tables: TableSet, settings: Settings,
-                       with_model: bool = False, complete=None) -> tuple[DataFrame, DataFrame]:
+                       with_model: bool = False, complete=None,
+                       facts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The daily job: compute the run's gap rows, replace today's snapshot, and return
-    (status summary, run metrics) read back from the stored snapshot."""
-    trends, rows = run_rows(tables, settings, with_model=with_model, complete=complete)
+    (status summary, run metrics) read back from the stored snapshot.
+
+    Trends are detected in the warehouse's own fact table, which the daily pull fills, unless
+    other ``facts`` are given.
+    """
+    trends, rows = run_rows(tables, settings, warehouse.fact_table() if facts is None else facts,
+                            with_model=with_model, complete=complete)
     warehouse.write_run_snapshot(rows, settings.today, settings.as_of_utc)
     stored = warehouse.gap_table().where(F.col("run_date") == F.lit(settings.today))
     return reports.gap_status_summary(stored), reports.run_metrics(trends, stored, settings)
@@ -284,7 +289,8 @@ def _coverage_entry(spark, tables_dir, settings, with_model):
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
     wh = _gap_warehouse(spark, t, "coverage")
-    summary, metrics = daily_coverage_run(wh, t, s, with_model=with_model)
+    summary, metrics = daily_coverage_run(wh, t, s, with_model=with_model,
+                                          facts=t.search_facts())
     report_run(summary, metrics)
     return _run_day_rows(wh, s)
 

@@ -43,7 +43,8 @@ def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _count(text) -> F.Column:
     t = strip_unicode(text)
-    return F.when(t.rlike(PLAIN_NUMBER), t.cast("decimal(38,6)").cast("long")).otherwise(F.lit(0))
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]+", 0).try_cast("long")
+    return F.when(t.rlike(PLAIN_NUMBER), F.coalesce(whole, F.lit(0))).otherwise(F.lit(0))
 
 
 def export_queries_scan(totals: DataFrame) -> DataFrame:

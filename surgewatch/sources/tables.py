@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEARCH_FACT_SCHEMA = T.StructType([
@@ -71,9 +72,14 @@ TREND_COLUMNS = ["query", "trend_onset_date", "peak_impressions", "spike_ratio"]
 class TableSet:
     """The publication's tables, one Parquet dataset per name under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, articles: DataFrame | None = None,
+                 article_columns: dict[str, str] | None = None):
+        """``articles`` replaces the folder's own article table; ``article_columns`` maps the names
+        used here to those of that table, where they differ."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._articles = articles
+        self._article_columns = article_columns or {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -88,7 +94,9 @@ class TableSet:
         return self.read("search_facts").select(*FACT_COLUMNS)
 
     def articles(self) -> DataFrame:
-        return self.read("articles")
+        rows = self.read("articles") if self._articles is None else self._articles
+        return rows.select(*[F.col(self._article_columns.get(f.name, f.name)).alias(f.name)
+                             for f in ARTICLE_SCHEMA])
 
     def search_pages(self) -> DataFrame:
         """Raw API pages, read with the explicit nested element schema."""

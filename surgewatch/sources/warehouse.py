@@ -13,11 +13,13 @@ Both tables are partitioned Parquet tables in a catalog database:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.session import materialize
+from surgewatch.session import materialize, staged
 from surgewatch.sources.tables import FACT_COLUMNS, GAP_COLUMNS, STORED_GAP_COLUMNS
 
 FACTS_DDL = """(
@@ -44,11 +46,14 @@ BEST_MATCH_VIEW = """SELECT {cols} FROM (
   FROM {gap} WHERE gap_status IS NOT NULL AND gap_status <> 'no_coverage') WHERE rn = 1"""
 
 NOT_COVERED_VIEW = """SELECT query, trend_onset_date, spike_ratio, peak_impressions,
-  CAST(floor((unix_micros(date_trunc('HOUR', current_timestamp()))
-              - unix_date(trend_onset_date) * 86400000000) / 3600000000) AS BIGINT) AS hours_since_onset,
-  calculated_at
+  floor(unix_seconds(current_timestamp()) / 3600) - unix_date(trend_onset_date) * 24L
+    AS hours_since_onset,
+  calculated_at,
+  CAST(rank() OVER (ORDER BY trend_onset_date DESC, peak_impressions DESC NULLS LAST) AS INT)
+    AS story_rank
 FROM {gap}
-WHERE gap_status = 'no_coverage' AND trend_onset_date >= date_sub(current_date(), 14)"""
+WHERE gap_status = 'no_coverage'
+  AND unix_date(trend_onset_date) >= floor(unix_seconds(current_timestamp()) / 86400) - 14"""
 
 
 def _by_partition(rows: DataFrame, column: str) -> DataFrame:
@@ -104,26 +109,38 @@ class Warehouse:
 
     # -- writes -------------------------------------------------------------------------------
 
+    @contextmanager
+    def _overwriting(self, mode: str) -> Iterator[None]:
+        """Overwrite whole tables ("static") or only the partitions written to ("dynamic")."""
+        conf, name = self.spark.conf, "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(name)
+        conf.set(name, mode)
+        try:
+            yield
+        finally:
+            conf.set(name, previous)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the fact days present in ``rows``; other days, and days absent from ``rows``
         (an empty pull), keep their rows."""
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
+        with self._overwriting("dynamic"):
             _by_partition(rows.select(*FACT_STORAGE), "date").write.insertInto(self.facts,
                                                                                 overwrite=True)
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def append_facts(self, rows: DataFrame) -> None:
         _by_partition(rows.select(*FACT_STORAGE), "date").write.insertInto(self.facts)
 
     def reload_facts(self, rows: DataFrame | None) -> None:
-        """Empty the fact table, then load ``rows`` (if any) in one overwrite."""
-        self.spark.sql(f"TRUNCATE TABLE {self.facts}")
-        if rows is not None:
-            self.append_facts(rows)
+        """Make ``rows`` the whole fact table in one overwrite; None empties it.
+
+        The rows are complete in the shared folder before the table changes, so a load that fails
+        leaves the earlier rows in place.
+        """
+        if rows is None:
+            self.spark.sql(f"TRUNCATE TABLE {self.facts}")
+            return
+        with staged(rows.select(*FACT_STORAGE), "reload") as complete, self._overwriting("static"):
+            _by_partition(complete, "date").write.insertInto(self.facts, overwrite=True)
 
     def append_gap_rows(self, rows: DataFrame) -> None:
         _by_partition(rows.select(*GAP_STORAGE), "run_date").write.insertInto(self.gaps)

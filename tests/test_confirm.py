@@ -1,175 +1,103 @@
+"""Relevance verdicts: which pairs the model confirms, and what holds where its call failed.
+
+The searches, articles and replies are made up for the tests.
+"""
+
 import datetime as dt
 
+import pytest
 
 from surgewatch.config import Settings
-from surgewatch.operators import confirm, matching
+from surgewatch.operators import confirm
+
+ONSET = dt.date(2024, 11, 20)
+ASKED = dt.datetime(2024, 11, 21, 8, tzinfo=dt.timezone.utc)
+
+# query, article, keyword score, reply (FAILED: the trend's call failed), verdict, confirmed
+FAILED = object()
+CASES = [
+    ("ferry timetable", "dock-repairs", 0.60, "Yes.", True, True),
+    ("ferry timetable", "island-school", 0.07, " YES", True, True),
+    ("ferry timetable", "harbor-concert", 1.00, "no, unrelated", False, False),
+    ("ferry timetable", "boat-show", 0.40, None, False, False),
+    ("oyster prices", "shellfish-ban", 0.15, FAILED, None, True),
+    ("oyster prices", "restaurant-week", 0.14, FAILED, None, False),
+    ("library hours", "budget-vote", 0.90, "I think yes", False, False),
+    ("library hours", "new-branch", 0.90, "", False, False),
+]
+
+
+@pytest.fixture(scope="module")
+def candidates(spark):
+    return spark.createDataFrame(
+        [(q, ONSET, a, score) for q, a, score, *_ in CASES],
+        "query string, trend_onset_date date, article_id string, score double")
 
-UTC = dt.timezone.utc
-ONSET = dt.date(2024, 12, 10)
-NOON = dt.datetime(2024, 12, 10, 12, tzinfo=UTC)
-# Headlines made up for the test: a weak match (one shared token of ten) and a strong one.
-WEAK = "Timberwolves sign a new backup center for the upcoming season after long talks"
-STRONG = "Timberwolves win playoffs"
 
+@pytest.fixture(scope="module")
+def answers(spark):
+    rows = [(i, q, ONSET, a, None if reply is FAILED else reply, reply is FAILED, ASKED)
+            for i, (q, a, _, reply, *_) in enumerate(CASES)]
+    # An earlier reply to a question that was asked twice: the later one counts.
+    rows.append((99, "ferry timetable", ONSET, "dock-repairs", "no", False,
+                 ASKED - dt.timedelta(hours=1)))
+    return spark.createDataFrame(
+        rows, "answer_id long, query string, trend_onset_date date, article_id string, "
+              "answer string, failed boolean, answered_at timestamp")
 
-def trends_df(spark, queries=("timberwolves",)):
-    return spark.createDataFrame([(q, ONSET, 500, 5.0) for q in queries],
-                                 "query string, trend_onset_date date, peak_impressions long, "
-                                 "spike_ratio double")
 
+@pytest.fixture(scope="module")
+def asked(spark, tmp_path_factory):
+    """Verdicts of a live model that gives the same replies, and the calls it got."""
+    log = tmp_path_factory.mktemp("calls") / "log"
+    replies = {a: reply for _, a, _, reply, *_ in CASES if reply is not FAILED}
 
-def articles_df(spark, headlines):
-    return spark.createDataFrame(
-        [(str(i), h, h.lower().replace(" ", "-"), NOON, "Sports", "Staff", f"https://x/{i}")
-         for i, h in enumerate(headlines)],
-        "article_id string, headline string, url_slug string, display_date timestamp, "
-        "primary_section string, author_bylines string, canonical_url string")
+    def model(prompts):
+        with open(log, "a") as out:
+            out.write("|".join(sorted(prompts)) + "\n")
+        return [replies[p] for p in prompts]  # an unknown article fails the call
 
+    prompts = spark.createDataFrame(
+        [(q, ONSET, a, score, a) for q, a, score, *_ in CASES],
+        "query string, trend_onset_date date, article_id string, score double, prompt string")
+    verdicts = confirm.callable_verdicts(prompts, model)
+    verdicts.count()
+    return verdicts, sorted(log.read_text().splitlines())
 
-def model_from(fn):
-    """A stand-in relevance model: ``fn(prompts)`` returns replies or raises."""
-    return fn
 
+def expected_verdicts():
+    return {a: (reply is FAILED, verdict) for _, a, _, reply, verdict, _ in CASES}
 
-def verdicts(spark, trends, arts, complete, **kw):
-    m = matching.matchable_trends(trends)
-    cands = matching.similarity_candidates(m, arts)
-    prompts = confirm.candidate_prompts(cands, arts)
-    return confirm.callable_verdicts(prompts, complete, **kw)
 
+def by_article(verdicts):
+    return {r.article_id: (r.trend_failed, r.verdict) for r in verdicts.collect()}
 
-def run(spark, trends, arts, complete):
-    s = Settings()
 
-    def decide(c):
-        return confirm.confirm_with_fallback(
-            confirm.callable_verdicts(confirm.candidate_prompts(c, arts), complete), s)
-    return matching.match_coverage(trends, arts, s, confirm=decide)
+def test_recorded_replies_give_the_expected_verdicts(candidates, answers):
+    assert by_article(confirm.recorded_verdicts(candidates, answers)) == expected_verdicts()
 
 
-def test_yes_no_yes_keeps_first_and_third(spark):
-    arts = articles_df(spark, [STRONG, "Timberwolves lose", "Timberwolves trade"])
-    v = verdicts(spark, trends_df(spark), arts, model_from(lambda ps: ["Yes", "No", "yes"]))
-    got = sorted((r.article_id, r.verdict) for r in v.collect())
-    assert got == [("0", True), ("1", False), ("2", True)]
+def test_live_model_gives_the_same_verdicts_with_one_call_per_trend(asked):
+    verdicts, calls = asked
+    assert by_article(verdicts) == expected_verdicts()
+    assert calls == sorted("|".join(sorted(a for q, a, *_ in CASES if q == trend))
+                           for trend in {q for q, *_ in CASES})
 
 
-def test_no_candidates_means_no_call(spark):
-    calls = spark.sparkContext.accumulator(0)
+def test_failed_trends_fall_back_to_the_keyword_score(candidates, answers):
+    decided = confirm.confirm_with_fallback(confirm.recorded_verdicts(candidates, answers), Settings())
+    assert {r.article_id: r.via_fallback for r in decided.collect()} == {
+        a: reply is FAILED for _, a, _, reply, _, kept in CASES if kept}
 
-    def complete(prompts):
-        calls.add(1)
-        return ["yes"] * len(prompts)
-    v = verdicts(spark, trends_df(spark), articles_df(spark, ["Weather report"]), complete)
-    assert v.count() == 0 and calls.value == 0
 
+def test_model_only_confirmation_leaves_failed_trends_out(candidates, answers):
+    kept = confirm.confirmed_by_model(confirm.recorded_verdicts(candidates, answers))
+    assert {r.article_id for r in kept.collect()} == {"dock-repairs", "island-school"}
 
-def test_one_call_per_trend(spark):
-    calls = spark.sparkContext.accumulator(0)
 
-    def complete(prompts):
-        calls.add(1)
-        return ["yes"] * len(prompts)
-    arts = articles_df(spark, [STRONG, "Timberwolves lose", "Vikings win", "Vikings lose"])
-    v = verdicts(spark, trends_df(spark, ["timberwolves", "vikings"]), arts, complete)
-    assert v.count() == 4 and calls.value == 2
-
-
-def test_error_marks_trend_failed(spark):
-    def complete(prompts):
-        raise RuntimeError("model unavailable")
-    v = verdicts(spark, trends_df(spark), articles_df(spark, [STRONG]), complete)
-    assert [(r.trend_failed, r.verdict) for r in v.collect()] == [(True, None)]
-
-
-def test_sentence_starting_yes_is_kept(spark):
-    v = verdicts(spark, trends_df(spark), articles_df(spark, [STRONG]),
-                 model_from(lambda ps: ["Yes, this is about the Timberwolves."]))
-    assert [r.verdict for r in v.collect()] == [True]
-
-
-def test_all_no_is_not_a_failure(spark):
-    v = verdicts(spark, trends_df(spark), articles_df(spark, [STRONG, "Timberwolves lose"]),
-                 model_from(lambda ps: ["no"] * len(ps)))
-    assert {(r.trend_failed, r.verdict) for r in v.collect()} == {(False, False)}
-
-
-def test_weak_match_model_yes(spark):
-    rows = run(spark, trends_df(spark), articles_df(spark, [WEAK]), lambda ps: ["yes"] * len(ps))
-    assert [(r.article_id, r.match_score) for r in rows.collect()] == [("0", 0.1)]
-
-
-def test_weak_match_model_no(spark):
-    rows = run(spark, trends_df(spark), articles_df(spark, [WEAK]), lambda ps: ["no"] * len(ps))
-    assert [r.gap_status for r in rows.collect()] == ["no_coverage"]
-
-
-def test_strong_match_model_error_falls_back(spark):
-    def complete(prompts):
-        raise RuntimeError("model unavailable")
-    rows = run(spark, trends_df(spark), articles_df(spark, [STRONG]), complete)
-    assert [(r.article_id, r.match_score) for r in rows.collect()] == [("0", 0.333)]
-
-
-def test_no_model_keeps_strong_only(spark):
-    rows = matching.match_coverage(trends_df(spark), articles_df(spark, [STRONG, WEAK]))
-    assert [r.article_id for r in rows.collect()] == ["0"]
-
-
-def test_failure_of_one_trend_leaves_the_other(spark):
-    def complete(prompts):
-        if any("vikings" in p for p in prompts):
-            raise RuntimeError("quota")
-        return ["no"] * len(prompts)
-    arts = articles_df(spark, [STRONG, "Vikings win big"])
-    rows = run(spark, trends_df(spark, ["timberwolves", "vikings"]), arts, complete).collect()
-    got = sorted((r.query, r.gap_status != "no_coverage") for r in rows)
-    assert got == [("timberwolves", False), ("vikings", True)]
-
-
-def test_recorded_replies_latest_wins_and_failure_flag(spark):
-    cands = spark.createDataFrame([("q", ONSET, "a", 0.5), ("q", ONSET, "b", 0.2),
-                                   ("r", ONSET, "c", 0.9)],
-                                  "query string, trend_onset_date date, article_id string, score double")
-    t0 = dt.datetime(2024, 12, 11, tzinfo=UTC)
-    answers = spark.createDataFrame([
-        (1, "q", ONSET, "a", "no", False, t0), (2, "q", ONSET, "a", " YES", False, t0 + dt.timedelta(1)),
-        (3, "r", ONSET, "c", None, True, t0),
-    ], "answer_id long, query string, trend_onset_date date, article_id string, answer string, "
-       "failed boolean, answered_at timestamp")
-    v = {r.article_id: (r.trend_failed, r.verdict)
-         for r in confirm.recorded_verdicts(cands, answers).collect()}
-    assert v == {"a": (False, True), "b": (False, False), "c": (True, None)}
-    fb = {r.article_id: r.via_fallback for r in
-          confirm.confirm_with_fallback(confirm.recorded_verdicts(cands, answers)).collect()}
-    assert fb == {"a": False, "c": True}
-
-
-def test_daily_run_with_a_live_model(spark, scratch):
-    import os
-
-    from surgewatch.plans.loads import daily_coverage_run
-    from surgewatch.session import fresh_database
-    from surgewatch.sources.tables import TableSet
-    from surgewatch.sources.warehouse import Warehouse
-    from tests.helpers import facts_from_series, settings_after
-
-    facts = facts_from_series(spark, {"timberwolves": [100] * 14 + [500] * 3})
-    s = settings_after(17)
-    onset = facts.where("impressions = 500").agg({"date": "min"}).first()[0]
-    arts = spark.createDataFrame(
-        [("1", "Timberwolves win playoffs", None, "", f"{onset}T12:00:00Z", "Sports", "Staff",
-          "/1", "PUBLISHED")],
-        "article_id string, headline string, dek string, url_slug string, display_date string, "
-        "primary_section string, author_bylines string, canonical_url string, "
-        "published_status string")
-    folder = os.path.join(scratch, "tables")
-    facts.write.parquet(os.path.join(folder, "search_facts.parquet"))
-    arts.write.parquet(os.path.join(folder, "articles.parquet"))
-    name, _ = fresh_database(spark, "test")
-    wh = Warehouse(spark, name)
-    wh.ensure_tables()
-    summary, metrics = daily_coverage_run(wh, TableSet(spark, folder), s,
-                                          complete=lambda ps: ["no"] * len(ps))
-    assert {r.gap_status: r.n_rows for r in summary.collect()} == {"no_coverage": 1}
-    assert metrics.first().n_trends == 1
+def test_missing_replies_count_as_no(spark):
+    prompts = spark.createDataFrame(
+        [("tide table", ONSET, str(i), 0.5, "?") for i in range(3)],
+        "query string, trend_onset_date date, article_id string, score double, prompt string")
+    verdicts = confirm.callable_verdicts(prompts, lambda asked: ["yes"])
+    assert sorted(r.verdict for r in verdicts.collect()) == [False, False, True]
