@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,26 +173,18 @@ class TextEncoder:
         self.remembered = remembered
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        seen = self.seen
-        for piece in self.pieces(text):
-            if piece in seen:
-                out += seen[piece]
-            else:
-                out += self._new(piece)
-                seen = self.seen
-        return out
+        """Token ids of a text.
 
-    def _new(self, piece: str) -> tuple[int, ...] | list[int]:
-        """Encode a piece and remember it; of two generations of pieces the older one is dropped."""
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = tuple(self.transducer.encode(piece.encode()))
-        if len(piece) <= 32:
-            if len(self.seen) >= self.remembered:
-                self.older, self.seen = self.seen, {}
-            self.seen[piece] = ids
-        return ids
+        Pieces are remembered in two generations, of which the older is dropped when the newer is
+        full, so frequent ones stay at hand and memory is bounded.
+        """
+        if len(self.seen) >= self.remembered:
+            self.older, self.seen = self.seen, {}
+        pieces, seen, older = self.pieces(text), self.seen, self.older
+        for piece in set(pieces).difference(seen):
+            ids = older.get(piece)
+            seen[piece] = tuple(self.transducer.encode(piece.encode())) if ids is None else ids
+        return list(chain.from_iterable(map(seen.__getitem__, pieces)))
 
 
 def decode_stream(chunks: Iterator[bytes]) -> Iterator[str]:
@@ -239,12 +232,13 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
     def decoded(rows: pa.Array) -> pa.Array:
         if not local:
             local["tokens"] = {r: t for t, r in shared.value.items()}
-        of = local["tokens"].__getitem__
-        out = []
-        for row in rows:
-            tokens = list(map(of, row.values.to_numpy().tolist())) if row.is_valid else []
-            parts = (b"".join(tokens[k:k + 4096]) for k in range(0, len(tokens), 4096))
+        tokens = list(map(local["tokens"].__getitem__, rows.flatten().to_numpy().tolist()))
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        out, begin = [], 0
+        for end in np.cumsum(sizes).tolist():
+            parts = (b"".join(tokens[k:min(k + 4096, end)]) for k in range(begin, end, 4096))
             out.append("".join(decode_stream(parts)))
+            begin = end
         return pa.array(out, pa.string())
 
     return df.withColumn(text, decoded(F.col(ids)))
