@@ -218,7 +218,8 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
         flat = np.fromiter(chain.from_iterable(rows), np.int32, int(offsets[-1]))
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
-    return df.withColumn(ids, token_ids(F.col(text)))
+    # Called deterministic, it would run again for every column that is derived from the ids.
+    return df.withColumn(ids, token_ids.asNondeterministic()(F.col(text)))
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
