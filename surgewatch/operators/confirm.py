@@ -144,6 +144,28 @@ def confirm_with_fallback(verdicts: DataFrame, settings: Settings = DEFAULT_SETT
             .select(*PAIR_KEY, "score", F.col("trend_failed").alias("via_fallback")))
 
 
+def threshold_agreement(candidates: DataFrame, answers: DataFrame,
+                        thresholds: Sequence[int] = range(5, 51, 5)) -> DataFrame:
+    """How well the keyword score alone repeats the model's replies at each threshold (percent).
+
+    Pairs without a reply text and trends whose call failed are left out.  One aggregate counts
+    all thresholds, so each has its row even if no pair was judged.
+    """
+    judged = (candidates.select(*PAIR_KEY, "score")
+              .join(latest_replies(answers).where("answer IS NOT NULL"), PAIR_KEY)
+              .join(failed_trends(answers), TREND_KEY, "left_anti")
+              .select("score", parse_verdict(F.col("answer")).alias("relevant")))
+    counts = judged.agg(F.count_if("relevant").alias("all_relevant"), F.array(*[
+        F.struct(F.lit(p).cast("int").alias("threshold_pct"),
+                 F.count_if(F.col("score") >= p / 100).alias("n_accepted"),
+                 F.count_if((F.col("score") >= p / 100) & F.col("relevant")).alias("n_relevant"))
+        for p in thresholds]).alias("rows"))
+    return (counts.select("all_relevant", F.inline("rows"))
+            .select("threshold_pct", "n_accepted", "n_relevant",
+                    F.try_divide("n_relevant", "n_accepted").alias("precision"),
+                    F.try_divide("n_relevant", "all_relevant").alias("recall")))
+
+
 def confirmed_by_model(verdicts: DataFrame) -> DataFrame:
     """Candidates of trends whose call worked and whose verdict is yes."""
     return (verdicts.where(~F.col("trend_failed") & F.col("verdict"))

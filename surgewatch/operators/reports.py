@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surgewatch.config import DEFAULT_SETTINGS, NO_COVERAGE, Settings
 from surgewatch.functions.numeric import gap_hours, hours_since, round_half_even_exact
 from surgewatch.operators.ranking import rank_in_order
+from surgewatch.session import materialize
 from surgewatch.sources.tables import GAP_COLUMNS
 
 TREND_KEY = ["query", "trend_onset_date"]
@@ -50,7 +51,7 @@ def run_metrics(trends: DataFrame, gap_rows: DataFrame,
 
 def best_match(history: DataFrame, latest_run_only: bool = False) -> DataFrame:
     """One covering article per trend: highest stored score, then the smallest signed gap
-    (earliest article), then the latest calculated_at, then the smallest article_id.
+    (earliest article), then the latest calculated_at, then the smallest article_id and section.
 
     ``row_number() == 1`` plans as a WindowGroupLimit that also runs before the shuffle, so a
     trend listed on many run days does not send all its rows to one task.
@@ -60,7 +61,8 @@ def best_match(history: DataFrame, latest_run_only: bool = False) -> DataFrame:
         rows = rows.where(F.col("run_date") == history.select(F.max("run_date")).scalar())
     w = Window.partitionBy(*TREND_KEY).orderBy(
         F.col("match_score").desc_nulls_last(), F.col("gap_hours").asc_nulls_last(),
-        F.col("calculated_at").desc_nulls_last(), F.col("article_id").asc_nulls_last())
+        F.col("calculated_at").desc_nulls_last(), F.col("article_id").asc_nulls_last(),
+        F.col("primary_section").asc_nulls_last())
     return (rows.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .select(*GAP_COLUMNS, "calculated_at"))
@@ -125,6 +127,34 @@ def coverage_rate_by_week(history: DataFrame) -> DataFrame:
             .withColumn("coverage_rate", F.col("n_covered") / F.col("n_trends")))
 
 
+def section_coverage_gaps(history: DataFrame) -> DataFrame:
+    """Per onset week and section: the share of trends whose best match came from the section,
+    beside the share that nobody covered.
+
+    Every section that ever had a best match gets a row in every week; a missing section name is
+    one of them.
+    """
+    best = best_match(history).select(*TREND_KEY, "primary_section", F.lit(True).alias("covered"))
+    week = F.to_date(F.date_trunc("week", "trend_onset_date")).alias("week_start")
+    counts = materialize(
+        history.select(*TREND_KEY).distinct().join(best, TREND_KEY, "left")
+        .groupBy(week, "primary_section", F.coalesce("covered", F.lit(False)).alias("covered"))
+        .agg(F.count(F.lit(1)).alias("n")), "section-weeks")
+    sections = counts.where("covered").select(F.collect_set(F.struct("primary_section"))).scalar()
+    own = counts.where("covered").select(F.col("week_start").alias("w"),
+                                         F.col("primary_section").alias("s"), "n")
+    uncovered = F.sum(F.when(~F.col("covered"), F.col("n")).otherwise(0))
+    return (counts.groupBy("week_start")
+            .agg(F.sum("n").alias("n_trends"), uncovered.alias("n_uncovered"))
+            .withColumn("sections", sections).select("*", F.inline("sections"))
+            .join(own, (F.col("week_start") == F.col("w")) & F.col("primary_section").eqNullSafe(F.col("s")),
+                  "left")
+            .select("week_start", "primary_section", "n_trends",
+                    F.coalesce("n", F.lit(0)).cast("long").alias("n_section"), "n_uncovered")
+            .withColumn("section_share", F.col("n_section") / F.col("n_trends"))
+            .withColumn("uncovered_share", F.col("n_uncovered") / F.col("n_trends")))
+
+
 def section_response_times(best: DataFrame) -> DataFrame:
     """Per primary section (NULL is its own group): trends, median gap, early and 24 h counts.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import importlib
 
 _SQL_MODULES = ("detection", "coverage", "history_reports", "model", "loads", "exports",
-                "quality", "stories", "streams")
+                "quality", "stories", "streams", "audience")
 
 
 def query_sql(name: str) -> str | None:

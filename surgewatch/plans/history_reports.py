@@ -51,6 +51,11 @@ def coverage_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.coverage_rate_by_week(_history(spark, tables_dir))
 
 
+def section_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and section, the share of trends it covered best and the share nobody covered."""
+    return reports.section_coverage_gaps(_history(spark, tables_dir))
+
+
 def section_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-match counts and median gap per newsroom section."""
     return reports.section_response_times(reports.best_match(_history(spark, tables_dir)))
@@ -67,7 +72,8 @@ _GAP_COLS = ("query, trend_onset_date, spike_ratio, peak_impressions, article_id
              "primary_section, author_bylines, canonical_url, publish_date, gap_hours, "
              "match_score, gap_status, calculated_at")
 _BEST_ORDER = ("match_score DESC NULLS LAST, gap_hours ASC NULLS LAST, "
-               "calculated_at DESC NULLS LAST, article_id ASC NULLS LAST")
+               "calculated_at DESC NULLS LAST, article_id ASC NULLS LAST, "
+               "primary_section ASC NULLS LAST")
 
 BEST_MATCH_SQL = f"""SELECT {_GAP_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY query, trend_onset_date ORDER BY {_BEST_ORDER}) AS rn
@@ -108,6 +114,17 @@ COVERAGE_RATE_BY_WEEK_SQL = f"""WITH t AS (
 SELECT CAST(date_trunc('week', trend_onset_date) AS DATE) AS week_start, count(*) AS n_trends,
        CAST(sum(covered) AS BIGINT) AS n_covered, sum(covered) / count(*) AS coverage_rate
 FROM t GROUP BY 1"""
+SECTION_COVERAGE_GAPS_SQL = f"""WITH best AS ({BEST_MATCH_SQL}), t AS (
+  SELECT CAST(date_trunc('week', trend_onset_date) AS DATE) AS week_start, b.primary_section,
+         b.query IS NOT NULL AS covered
+  FROM (SELECT DISTINCT query, trend_onset_date FROM gap_history) g
+  LEFT JOIN best b USING (query, trend_onset_date)
+), c AS (
+  SELECT t.week_start, s.primary_section, count(*) AS n_trends,
+         count(*) FILTER (WHERE covered AND t.primary_section IS NOT DISTINCT FROM s.primary_section) AS n_section,
+         count(*) FILTER (WHERE NOT covered) AS n_uncovered
+  FROM t CROSS JOIN (SELECT DISTINCT primary_section FROM t WHERE covered) s GROUP BY 1, 2)
+SELECT *, n_section / n_trends AS section_share, n_uncovered / n_trends AS uncovered_share FROM c"""
 SECTION_RESPONSE_TIMES_SQL = f"""WITH best AS ({BEST_MATCH_SQL})
 SELECT primary_section, count(*) AS n_trends, median(gap_hours) AS median_gap_hours,
        count(*) FILTER (WHERE gap_hours < 0) AS n_before_onset,

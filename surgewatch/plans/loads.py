@@ -20,7 +20,7 @@ from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import eligible_of
 from surgewatch.plans.exports import seed_rows_of
 from surgewatch.plans.sql_fragments import (AS_OF, ARTICLES, MATCHING, MODEL_MATCHES, SERIES, TODAY,
-                                            matching_ctes, with_ctes)
+                                            matching_ctes, series_ctes, with_ctes)
 from surgewatch.session import fresh_database, materialize
 from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import FACT_COLUMNS, TableSet
@@ -196,6 +196,13 @@ def paged_search_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_pages.paged_search_scan(open_tables(spark, tables_dir).search_pages())
 
 
+def incomplete_pull_days(spark: SparkSession, tables_dir: str,
+                         settings: Settings | None = None) -> DataFrame:
+    """Days whose pull is missing, empty or broke off, among those a backfill loads."""
+    return api_pages.incomplete_days(open_tables(spark, tables_dir).search_pages(),
+                                     *ingest_window(settings_or_default(settings), backfill=True))
+
+
 def search_response_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fact rows of the elements of the pages read."""
     return api_pages.search_response_flatten(open_tables(spark, tables_dir).search_pages())
@@ -285,6 +292,19 @@ def coverage_run_with_model(spark: SparkSession, tables_dir: str,
     return _coverage_entry(spark, tables_dir, settings, with_model=True)
 
 
+def daily_pull_and_coverage(spark: SparkSession, tables_dir: str,
+                            settings: Settings | None = None) -> DataFrame:
+    """Today's gap rows after pulling the newest final day into the fact table and running
+    coverage, with the recorded model, on the table so loaded."""
+    s = settings_or_default(settings)
+    t = open_tables(spark, tables_dir)
+    wh = _gap_warehouse(spark, t, "daily")
+    wh.append_facts(t.search_facts())
+    ingest_day(wh, t.search_pages(), s)
+    report_run(*daily_coverage_run(wh, t, s, with_model=True))
+    return _run_day_rows(wh, s)
+
+
 def _coverage_entry(spark, tables_dir, settings, with_model):
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
@@ -346,6 +366,15 @@ _STAMPED = f"date, query, page, clicks, impressions, ctr, position, {AS_OF} AS i
 
 PAGED_SEARCH_SCAN_SQL = PAGE_CHAIN_WITH + """SELECT site_url, pull_date, start_row, fetch_id, n_rows,
        CAST(pages_before AS INTEGER) AS pages_before FROM chain"""
+INCOMPLETE_PULL_DAYS_SQL = PAGE_CHAIN_WITH.rstrip() + """, pulled AS (
+  SELECT site_url, pull_date, sum(n_rows) AS n_rows, arg_max(n_rows >= row_limit, pages_before) AS is_full
+  FROM chain GROUP BY 1, 2
+), days AS (
+  SELECT site_url, DATE '2024-10-03' + CAST(i AS INTEGER) AS pull_date
+  FROM (SELECT DISTINCT site_url FROM search_pages) CROSS JOIN range(90) r(i))
+SELECT site_url, pull_date, CASE WHEN n_rows IS NULL THEN 'missing' WHEN n_rows = 0 THEN 'empty'
+                                 ELSE 'broken_off' END AS reason, CAST(coalesce(n_rows, 0) AS BIGINT) AS n_rows
+FROM days LEFT JOIN pulled USING (site_url, pull_date) WHERE coalesce(n_rows, 0) = 0 OR is_full"""
 SEARCH_RESPONSE_FLATTEN_SQL = PAGE_CHAIN_WITH + "SELECT * FROM flat"
 AUDIT_STAMP_SQL = PAGE_CHAIN_WITH + f"SELECT {_STAMPED} FROM flat"
 INGEST_SEARCH_DAYS_SQL = PAGE_CHAIN_WITH + f"SELECT {_STAMPED} FROM flat WHERE date = DATE '2024-12-31'"
@@ -363,6 +392,14 @@ COVERAGE_RUN_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + \
     f"SELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
 COVERAGE_RUN_WITH_MODEL_SQL = with_ctes(SERIES, ARTICLES, matching_ctes(MODEL_MATCHES)) + \
     f"SELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
+DAILY_PULL_AND_COVERAGE_SQL = "WITH RECURSIVE " + ",\n".join([
+    _PAGES.replace("latest", "latest_pages"),
+    f"pulled AS (SELECT {_STAMPED} FROM flat WHERE date = DATE '2024-12-31')",
+    """facts AS (
+  SELECT * FROM search_facts WHERE date NOT IN (SELECT date FROM pulled)
+  UNION ALL SELECT * FROM pulled)""",
+    series_ctes("facts"), ARTICLES, matching_ctes(MODEL_MATCHES)]) + \
+    f"\nSELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
 WRITE_RUN_SNAPSHOT_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + f"""SELECT run_date, {_GAP}, calculated_at
 FROM gap_history WHERE run_date <> {TODAY}
 UNION ALL SELECT {TODAY}, {_GAP}, {AS_OF} FROM coverage"""

@@ -13,6 +13,8 @@ fetch ids are joined back to the pages and exploded.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,30 @@ def paged_search_scan(pages: DataFrame) -> DataFrame:
 
     Output: site_url, pull_date, start_row, fetch_id, n_rows, pages_before.
     """
+    return _pages_read(pages).drop("row_limit")
+
+
+def incomplete_days(pages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """(site_url, pull_date, reason, n_rows) of the days to pull again, for every site.
+
+    A day is missing without a first page, empty if that page has no rows, and broken off if the
+    last page read is full, as a further one should follow it.
+    """
+    days = pages.select("site_url").distinct().select(
+        "site_url", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("pull_date"))
+    wanted = pages.where(F.col("pull_date").between(F.lit(first_day), F.lit(last_day)))
+    read = _pages_read(wanted).groupBy("site_url", "pull_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max_by(F.col("n_rows") >= F.col("row_limit"), "pages_before").alias("full"))
+    reason = (F.when(F.col("n_rows").isNull(), "missing").when(F.col("n_rows") == 0, "empty")
+              .when(F.col("full"), "broken_off"))
+    return (days.join(read, ["site_url", "pull_date"], "left")
+            .select("site_url", "pull_date", reason.alias("reason"),
+                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+            .where("reason IS NOT NULL"))
+
+
+def _pages_read(pages: DataFrame) -> DataFrame:
     meta = latest_fetches(pages)
     per_day = meta.groupBy("site_url", "pull_date").agg(
         F.array_sort(F.collect_list(F.struct(
@@ -60,7 +86,7 @@ def paged_search_scan(pages: DataFrame) -> DataFrame:
     walked = per_day.select("site_url", "pull_date",
                             F.aggregate("pages", start, step)["read"].alias("read"))
     return (walked.select("site_url", "pull_date", F.posexplode("read").alias("pages_before", "p"))
-            .select("site_url", "pull_date", "p.start_row", "p.fetch_id", "p.n_rows",
+            .select("site_url", "pull_date", "p.start_row", "p.fetch_id", "p.n_rows", "p.row_limit",
                     F.col("pages_before").cast("int")))
 
 
