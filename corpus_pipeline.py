@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgewatch.llm import decontamination, line_duplicates, near_duplicates, quality, tokenizer
-from surgewatch.llm.common import table
+from surgewatch.llm.common import table, unused
 from surgewatch.llm.queries import QUALITY_THRESHOLD, vocabulary
 from surgewatch.session import materialize
 
@@ -19,14 +19,16 @@ from surgewatch.session import materialize
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     model = quality.fit(docs, table(spark, tables_dir, "labels"))
-    return (quality.score(docs, model, out="_score").where(F.col("_score") >= QUALITY_THRESHOLD)
+    score = unused(docs, "score")
+    return (quality.score(docs, model, out=score).where(F.col(score) >= QUALITY_THRESHOLD)
             .select(*docs.columns))
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Delete runs of lines that an earlier document has; drop documents that were nothing else."""
-    rest = line_duplicates.remove_copied_lines(docs, out="_runs")
-    emptied = (F.size("_runs") > 0) & (F.trim("text") == "")
+    runs = unused(docs, "removed_runs")
+    rest = line_duplicates.remove_copied_lines(docs, out=runs)
+    emptied = (F.size(runs) > 0) & (F.trim("text") == "")
     return (rest.where(~F.coalesce(emptied, F.lit(False)))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 

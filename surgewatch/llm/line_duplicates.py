@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgewatch.llm.common import unused
 from surgewatch.session import materialize
 
 #: A shorter repeated run, such as a licence line or a greeting, stays.
@@ -140,15 +141,15 @@ def remove_copied_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     """
     runs = copied_runs(documents, doc_id, text, min_words)
     kept = [c for c in documents.columns if c != out]
-    doc, digest = _document(doc_id, text)
-    rows = documents.select(*kept, doc.alias("_doc"), digest.alias("_digest"))
-    rows = rows.join(runs.withColumnsRenamed({"doc": "_doc", "digest": "_digest", "runs": out}),
-                     ["_doc", "_digest"], "left")
+    doc, digest, all_lines = (unused(documents, c) for c in ("doc", "digest", "lines"))
+    rows = documents.select(*kept, *[c.alias(n) for c, n in zip(_document(doc_id, text), (doc, digest))])
+    rows = rows.join(runs.withColumnsRenamed({"doc": doc, "digest": digest, "runs": out}),
+                     [doc, digest], "left")
     lines = F.split(text, "\n", -1)
     begins = F.concat(F.array(F.lit(0)), F.transform(out, lambda r: r["last"] + 1))
-    ends = F.concat(F.transform(out, lambda r: r["first"]), F.array(F.size("_lines")))
-    rest = F.flatten(F.zip_with(begins, ends, lambda b, e: F.slice("_lines", b + 1, e - b)))
-    shorter = (rows.withColumn("_lines", F.when(F.col(out).isNotNull(), lines))
+    ends = F.concat(F.transform(out, lambda r: r["first"]), F.array(F.size(all_lines)))
+    rest = F.flatten(F.zip_with(begins, ends, lambda b, e: F.slice(all_lines, b + 1, e - b)))
+    shorter = (rows.withColumn(all_lines, F.when(F.col(out).isNotNull(), lines))
                .withColumn(text, F.when(F.col(out).isNull(), F.col(text))
                            .otherwise(F.array_join(rest, "\n"))))
     return shorter.select(*kept, F.coalesce(

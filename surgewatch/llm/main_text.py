@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.common import short_batches
+from surgewatch.llm.common import short_batches, unused
 from surgewatch.session import materialize
 
 _TOKEN = re.compile(
@@ -163,5 +163,7 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", out: str = "
         F.min(F.struct(-F.col("count"), F.col("path"))).getField("path").alias("voted_path")),
         "host-paths")
     kept = [c for c in pages.columns if c != out]
-    return (pages.withColumn("voting_host", host(url)).join(winners, "voting_host", "left")
-            .select(*kept, texts_of(page, "voted_path").alias(out)))
+    site, path = unused(pages, "voting_host"), unused(pages, "voted_path")
+    winners = winners.withColumnsRenamed({"voting_host": site, "voted_path": path})
+    return (pages.withColumn(site, host(url)).join(winners, site, "left")
+            .select(*kept, texts_of(page, path).alias(out)))

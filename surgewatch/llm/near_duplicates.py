@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgewatch.llm.common import short_batches
+from surgewatch.llm.common import short_batches, unused
 from surgewatch.operators.components import connected_components
 from surgewatch.session import materialize
 
@@ -139,6 +139,7 @@ def keep_one(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     has a document with one.
     """
     members = membership(df, doc_id, text, shingle)
+    name = unused(df, "chosen")
     chosen = members.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(
-        F.col(doc_id).alias("_chosen")).distinct()
-    return df.join(chosen, F.col(doc_id).eqNullSafe(F.col("_chosen")), "left_semi")
+        F.col(doc_id).alias(name)).distinct()
+    return df.join(chosen, F.col(doc_id).eqNullSafe(F.col(name)), "left_semi")
