@@ -52,3 +52,13 @@ def test_uncovered_listed_per_run_day_and_ranked(spark):
     late = [(r.query, r.first_uncovered_run, r.first_covered_run, r.runs_waited)
             for r in reports.late_covered_trends(h).collect()]
     assert late == [("a", R1, R3, 2)]
+
+
+def test_share_of_covered_trends_and_speed_of_sections(spark):
+    h = history(spark, [(R1, "a", None, 0.0, None, "no_coverage", 1, 9), (R2, "a", "x", 0.4, 3.0, "within_24h", 2, 9),
+                        (R2, "b", "y", 0.4, -30.0, "proactive", 2, 9), (R2, "c", "z", 0.4, 90.0, "within_week", 2, 9),
+                        (R2, "d", None, 0.0, None, "no_coverage", 2, 9)])
+    monday = dt.date(2024, 12, 23)
+    assert [tuple(r) for r in reports.coverage_rate_by_week(h).collect()] == [(monday, 4, 3, 0.75)]
+    assert [tuple(r) for r in reports.section_response_times(reports.best_match(h)).collect()] == [
+        ("News", 3, 3.0, 1, 1)]
