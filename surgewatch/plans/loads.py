@@ -45,17 +45,21 @@ def ingest_date_range(spark: SparkSession, settings: Settings, backfill: bool =
 
 
 def pulled_rows(pages: DataFrame, first_day: dt.date, last_day: dt.date,
-                settings: Settings) -> DataFrame:
+                settings: Settings, chosen: DataFrame | None = None) -> DataFrame:
     """Fact rows of the API pages pulled for days in [first_day, last_day], stamped as loaded
-    at the run's clock.  The day filter reaches the page scan."""
-    wanted = pages.where(F.col("pull_date").between(F.lit(first_day), F.lit(last_day)))
-    return api_pages.stamp_loaded(api_pages.search_response_flatten(wanted), settings.as_of_utc)
+    at the run's clock.  The day filter reaches the page scan.  ``chosen`` are the pages to read, if
+    they have been worked out before."""
+    days = F.col("pull_date").between(F.lit(first_day), F.lit(last_day))
+    if chosen is not None:
+        chosen = chosen.where(days)
+    rows = api_pages.search_response_flatten(pages.where(days), chosen)
+    return api_pages.stamp_loaded(rows, settings.as_of_utc)
 
 
 def ingest_days(warehouse: Warehouse, pages: DataFrame, first_day: dt.date, last_day: dt.date,
-                settings: Settings) -> None:
+                settings: Settings, chosen: DataFrame | None = None) -> None:
     """Replace the fact days in the range that returned rows; empty days keep their rows."""
-    warehouse.replace_days(pulled_rows(pages, first_day, last_day, settings))
+    warehouse.replace_days(pulled_rows(pages, first_day, last_day, settings, chosen))
 
 
 def ingest_day(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> dt.date:
@@ -87,11 +91,12 @@ def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list
     stored = warehouse.fact_table().where(F.col("date").between(F.lit(first), F.lit(last)))
     done = {r.date for r in stored.where(F.col("ingested_at") == F.lit(settings.as_of_utc))
             .select("date").distinct().collect()}
-    held = {r.pull_date for r in pages.where(F.col("pull_date").between(F.lit(first), F.lit(last)))
-            .select("pull_date").distinct().collect()}
+    wanted = pages.where(F.col("pull_date").between(F.lit(first), F.lit(last)))
+    chosen = materialize(api_pages.paged_search_scan(wanted), "pages-to-load")
+    held = {r.pull_date for r in wanted.select("pull_date").distinct().collect()}
     days = sorted(held - done)
     for day in days:
-        ingest_days(warehouse, pages, day, day, settings)
+        ingest_days(warehouse, pages, day, day, settings, chosen)
     return days
 
 

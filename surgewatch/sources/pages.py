@@ -5,10 +5,9 @@ stops after a page that is empty or shorter than row_limit, or when the next pag
 Stored pages may include re-fetches of a start_row (the latest fetch wins) and stale pages past
 the stop (never read).
 
-The walk runs per (site, day) over that day's page metadata only -- start_row, row_limit,
-element count and fetch_id, a few numbers per page -- as a higher-order ``aggregate`` over the
-pages sorted by start_row.  The page elements themselves never enter that group: the chosen
-fetch ids are joined back to the pages and exploded.
+The chain is followed by doubling over page metadata alone, a few numbers per page: links one page
+ahead give links two, four, eight pages ahead, so a day of n pages takes about log2(n) joins, and
+no day is ever gathered in one task.  The pages' elements are read once the pages are chosen.
 """
 
 from __future__ import annotations
@@ -17,14 +16,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_PAGE_META = T.StructType([
-    T.StructField("start_row", T.LongType()),
-    T.StructField("row_limit", T.LongType()),
-    T.StructField("n_rows", T.IntegerType()),
-    T.StructField("fetch_id", T.LongType()),
-])
+from surgewatch.session import materialize
+
+DAY = ["site_url", "pull_date"]
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -67,27 +62,24 @@ def incomplete_days(pages: DataFrame, first_day: dt.date, last_day: dt.date) ->
 
 
 def _pages_read(pages: DataFrame) -> DataFrame:
-    meta = latest_fetches(pages)
-    per_day = meta.groupBy("site_url", "pull_date").agg(
-        F.array_sort(F.collect_list(F.struct(
-            "start_row", "row_limit", "n_rows", "fetch_id"))).alias("pages"))
-    start = F.struct(F.lit(0).cast("long").alias("next"), F.lit(False).alias("stop"),
-                     F.array().cast(T.ArrayType(_PAGE_META)).alias("read"))
-
-    def step(acc, page):
-        live = ~acc["stop"]
-        take = live & (page["start_row"] == acc["next"])
-        missing = live & (page["start_row"] > acc["next"])
-        return F.struct(
-            F.when(take, page["start_row"] + page["row_limit"]).otherwise(acc["next"]).alias("next"),
-            (acc["stop"] | missing | (take & (page["n_rows"] < page["row_limit"]))).alias("stop"),
-            F.when(take, F.concat(acc["read"], F.array(page))).otherwise(acc["read"]).alias("read"))
-
-    walked = per_day.select("site_url", "pull_date",
-                            F.aggregate("pages", start, step)["read"].alias("read"))
-    return (walked.select("site_url", "pull_date", F.posexplode("read").alias("pages_before", "p"))
-            .select("site_url", "pull_date", "p.start_row", "p.fetch_id", "p.n_rows", "p.row_limit",
-                    F.col("pages_before").cast("int")))
+    page = [*DAY, "start_row"]
+    meta = materialize(latest_fetches(pages).drop("fetched_at"), "page-list")
+    full = meta.where((F.col("row_limit") > 0) & (F.col("n_rows") >= F.col("row_limit")))
+    links = (full.select(*page, (F.col("start_row") + F.col("row_limit")).alias("next"))
+             .join(meta.select(*DAY, F.col("start_row").alias("next")), [*DAY, "next"], "left_semi"))
+    read = meta.where("start_row = 0").select(*page, F.lit(0).alias("pages_before"))
+    ahead = 1
+    while True:
+        further = materialize(read.join(links, page).select(
+            *DAY, F.col("next").alias("start_row"), F.col("pages_before") + ahead), "pages-read")
+        if further.isEmpty():
+            break
+        read = read.union(further)
+        onward = links.select(*DAY, F.col("start_row").alias("next"), F.col("next").alias("after_next"))
+        links = materialize(links.join(onward, [*DAY, "next"]).select(
+            *page, F.col("after_next").alias("next")), "page-links")
+        ahead *= 2
+    return meta.join(read, page).select(*page, "fetch_id", "n_rows", "row_limit", "pages_before")
 
 
 def search_response_flatten(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:

@@ -56,3 +56,9 @@ def test_flatten_types_and_skips(spark):
     rows = api_pages.search_response_flatten(pages_df(spark, pages)).collect()
     got = sorted((r.query, r.page, r.clicks, r.impressions, r.ctr, r.position) for r in rows)
     assert got == [("k", "q", 0, 0, 0.0, 0.0), ("q0", "/p0", 1, 10, 0.0, 2.0)]
+
+
+def test_long_chain_with_stray_pages(spark):
+    full = [element(0), element(1)]
+    pages = [(k, 2 * k, 2, full, k) for k in range(21)] + [(50, 5, 2, full, 1), (51, 44, 2, full, 1)]
+    assert read_pages(spark, pages) == [(2 * k, k, 2, k) for k in range(21)]
