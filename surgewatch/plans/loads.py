@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from surgewatch.config import Settings
 from surgewatch.operators import confirm, matching, reports, series
+from surgewatch.functions.times import parse_instant
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import eligible_of
 from surgewatch.plans.exports import seed_rows_of
 from surgewatch.plans.sql_fragments import (AS_OF, ARTICLES, MATCHING, MODEL_MATCHES, SERIES, TODAY,
-                                            matching_ctes, series_ctes, with_ctes)
+                                            instant_sql, matching_ctes, series_ctes, with_ctes)
 from surgewatch.session import fresh_database, materialize
 from surgewatch.sources import pages as api_pages
 from surgewatch.sources.tables import FACT_COLUMNS, TableSet
@@ -144,6 +145,24 @@ def daily_coverage_run(warehouse: Warehouse, tables: TableSet, settings: Setting
     return reports.gap_status_summary(stored), reports.run_metrics(trends, stored, settings)
 
 
+def replay(warehouse: Warehouse, tables: TableSet, first_run: dt.date, last_run: dt.date,
+           settings: Settings) -> None:
+    """Rewrite the gap snapshots of past run days, for instance after changed settings.
+
+    Each day from ``first_run`` to ``last_run`` is run at 06:00 UTC on what was known by then: facts
+    loaded and articles published up to that hour.  Every day is committed on its own; other days
+    of the gap table stay as they are.
+    """
+    published = parse_instant(F.col("display_date"))
+    for n in range((last_run - first_run).days + 1):
+        now = settings.midnight(first_run + dt.timedelta(days=n)) + dt.timedelta(hours=6)
+        then = settings.with_(as_of=now)
+        known = TableSet(tables.spark, tables.root, tables.articles().where(published <= F.lit(now)))
+        loaded = F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(now))
+        _, rows = run_rows(known, then, tables.search_facts().where(loaded))
+        warehouse.write_run_snapshot(rows, then.today, now)
+
+
 def seed_from_files(warehouse: Warehouse, spark: SparkSession, queries_csv: str, chart_csv: str,
                     brand_terms: DataFrame, settings: Settings, clear_only: bool = False) -> None:
     """Seed the fact table from the two console CSV exports: truncate it, then load the spread
@@ -310,6 +329,20 @@ def daily_pull_and_coverage(spark: SparkSession, tables_dir: str,
     return _run_day_rows(wh, s)
 
 
+REPLAY_FIRST_RUN = dt.date(2024, 12, 21)
+REPLAY_LAST_RUN = dt.date(2025, 1, 3)
+
+
+def replay_coverage_runs(spark: SparkSession, tables_dir: str, settings: Settings | None = None,
+                         first_run: dt.date = REPLAY_FIRST_RUN,
+                         last_run: dt.date = REPLAY_LAST_RUN) -> DataFrame:
+    """The replayed days of the gap table, started from the stored history."""
+    t = open_tables(spark, tables_dir)
+    wh = _gap_warehouse(spark, t, "replay")
+    replay(wh, t, first_run, last_run, settings_or_default(settings))
+    return wh.gap_table().where(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
+
+
 def _coverage_entry(spark, tables_dir, settings, with_model):
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
@@ -405,6 +438,15 @@ DAILY_PULL_AND_COVERAGE_SQL = "WITH RECURSIVE " + ",\n".join([
   UNION ALL SELECT * FROM pulled)""",
     series_ctes("facts"), ARTICLES, matching_ctes(MODEL_MATCHES)]) + \
     f"\nSELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
+# One run, with its date as {day}; the replay puts the runs of all its days together.
+_KNOWN_FACTS = f"(SELECT * FROM search_facts WHERE ingested_at IS NULL OR ingested_at <= {AS_OF})"
+_KNOWN_ARTICLES = f"FROM (SELECT * FROM articles WHERE {instant_sql('display_date')} <= {AS_OF})"
+_PAST_RUN = (with_ctes(series_ctes(_KNOWN_FACTS), ARTICLES.replace("FROM articles", _KNOWN_ARTICLES), MATCHING)
+             + f"SELECT {TODAY} AS run_date, {_GAP}, {AS_OF} AS calculated_at FROM coverage"
+             ).replace("2025-01-03", "{day}")
+REPLAY_COVERAGE_RUNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_PAST_RUN.replace('{day}', str(REPLAY_FIRST_RUN + dt.timedelta(days=n)))})"
+    for n in range((REPLAY_LAST_RUN - REPLAY_FIRST_RUN).days + 1))
 WRITE_RUN_SNAPSHOT_SQL = with_ctes(SERIES, ARTICLES, MATCHING) + f"""SELECT run_date, {_GAP}, calculated_at
 FROM gap_history WHERE run_date <> {TODAY}
 UNION ALL SELECT {TODAY}, {_GAP}, {AS_OF} FROM coverage"""

@@ -7,8 +7,11 @@ import datetime as dt
 
 import pytest
 
+from surgewatch.config import Settings
 from surgewatch.plans import coverage, exports, loads, model, quality, stories
-from surgewatch.sources.tables import ARTICLE_SCHEMA, SEARCH_FACT_SCHEMA, SEARCH_PAGE_SCHEMA
+from surgewatch.session import fresh_database
+from surgewatch.sources.tables import ARTICLE_SCHEMA, SEARCH_FACT_SCHEMA, SEARCH_PAGE_SCHEMA, TableSet
+from surgewatch.sources.warehouse import Warehouse
 from tests.helpers import day, facts_from_series
 
 UTC = dt.timezone.utc
@@ -97,6 +100,15 @@ def test_pulled_rows_carry_their_load_time(spark, tables):
     assert rows(got.drop("ingested_at")) == [(day(1), "Wolf", "/w", 2, 7, 0.5, 1.5)] * 2
 
 
+def test_replayed_runs_know_only_their_past(spark, tables):
+    wh = Warehouse(spark, fresh_database(spark, "test")[0])
+    wh.ensure_tables()
+    for last in (day(8), day(7)):
+        loads.replay(wh, TableSet(spark, tables), day(6), last, Settings())
+    got = wh.gap_table().where("query = 'wolf park'")
+    assert rows(got, "run_date", "article_id") == [(day(6), None), (day(7), "near"), (day(8), "near")]
+
+
 def test_history_reaches_back_93_days(spark, tmp_path):
     assert loads.search_history_scan(spark, str(tmp_path)).count() == 0
     dates = [dt.date(2024, 10, 1), dt.date(2024, 10, 2), dt.date(2024, 10, 2), dt.date(2025, 2, 1)]
