@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,35 +38,124 @@ AROUND_WORDS = frozenset(
     "paywall share sharing social comment comments reply replies respond discussion disqus "
     "related recommended widget toolbar pagination pager search login complementary "
     "contentinfo".split())
+#: Of these, the ones that mark threads and notices, which may be longer than the article.
+LONG_WORDS = frozenset("comment comments reply replies respond disqus cookie cookies consent "
+                       "footer".split())
+#: Of these, the ones that are headings of articles too, and then the id of the part they begin.
+TOPIC_WORDS = frozenset(
+    "advertisement advertising alert consent cookie cookies discussion login menu navigation notice "
+    "notices promotion related search sharing social sponsor subscription".split())
+#: Words that turn a class into a statement on the layout: a has-sidebar isn't a sidebar.
+LAYOUT_WORDS = frozenset("has with without no hide show enabled disabled".split())
 CONTAINERS = frozenset("html body main article section div header td th table tbody tr ul ol dl "
                        "figure details center".split()) | AROUND
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin a block of text of their own.
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote address figcaption "
-                                "caption summary hr legend fieldset".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset("p li dt dd pre blockquote address figcaption caption "
+                                           "summary hr legend fieldset".split())
+#: How sure it is that an element is a surrounding.  TOPIC is one if it is all links, LIKELY unless it
+#: holds most of the text, PLAIN unless an article has no text besides, SURE unless the page has none,
+#: FIXED always.  Whatever holds the article itself is none.
+TOPIC, LIKELY, PLAIN, SURE, FIXED = range(1, 6)
 
 
-def _words(attributes: str) -> list[str]:
-    return [w for m in _LABEL.finditer(attributes)
-            for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2",
-                                                 m[2] or m[3] or m[4] or "").lower()) if w]
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    linked: int
+    heading: int  # 1 to 6, or 0 for other text
 
+    @property
+    def running(self) -> int:
+        """Characters of running text; a block that is mostly links has none."""
+        return max(len(self.text) - 2 * self.linked, 0)
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(path of containers, text, characters inside links) of every visible block in order.
+
+@dataclass
+class _Container:
+    tag: str
+    name: str
+    around: int
+    parents: list[int]
+    running: int = 0
+    doubtful: int = 0  # running text that isn't in a sure surrounding
+
+
+def _labels(attributes: str) -> list[tuple[str, list[str]]]:
+    """(attribute, words) of each class, id and role."""
+    return [(m[1].lower(), [w for w in re.split(
+                r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower()) if w])
+            for m in _LABEL.finditer(attributes) for label in (m[2] or m[3] or m[4] or "").split()]
+
+
+def _around(tag: str, labels: list[tuple[str, list[str]]], in_article: bool) -> int:
+    """How sure it is that an element is a surrounding, 0 if nothing says so."""
+    if tag in ("html", "body", "main", "article"):
+        return 0
+    if tag in ("nav", "footer", "menu") or tag == "header" and not in_article:
+        return FIXED
+    sure = PLAIN if tag == "form" else SURE if tag in AROUND else 0
+    plain = all(AROUND_WORDS.issuperset(words) for _, words in labels)
+    for attribute, words in labels:
+        marks = AROUND_WORDS.intersection(words)
+        if marks and LAYOUT_WORDS.isdisjoint(words):
+            topic = in_article and attribute == "id" and marks <= TOPIC_WORDS
+            sure = max(sure, TOPIC if topic else SURE if not marks.isdisjoint(LONG_WORDS)
+                       else PLAIN if plain else LIKELY)
+    return sure
+
+
+def _hidden(tree: list[_Container], found: list[tuple[int, Block]]) -> set[int]:
+    """Containers that are surroundings, never one around the article or most of the page."""
+    total = doubtful = other = article = 0
+    for at, block in found:
+        total += block.running
+        inside = [*tree[at].parents, at] if at >= 0 else []
+        sure = max((tree[i].around for i in inside), default=0)
+        for i in inside:
+            tree[i].running += block.running
+            tree[i].doubtful += block.running if sure < SURE else 0
+        doubtful += block.running if sure < SURE else 0
+        if sure < LIKELY and not block.heading:
+            other += block.running
+            article += block.running if any(tree[i].tag in ("article", "main") for i in inside) else 0
+    held = set()
+    for tag in ("article", "main"):
+        of_tag = [(all(tree[j].around < SURE for j in c.parents), c.running, -i)
+                  for i, c in enumerate(tree) if c.tag == tag and c.running]
+        if of_tag:
+            held.update(tree[-max(of_tag)[2]].parents)
+    hidden = set()
+    for i, c in enumerate(tree):
+        kept = (i in held or c.around == TOPIC and c.running > 0
+                or c.around in (LIKELY, PLAIN) and 2 * c.doubtful > doubtful
+                and not (c.around == PLAIN and article)
+                or c.around == SURE and 2 * c.running > total and not other)
+        if c.around and not kept:
+            hidden.add(i)
+    return hidden
+
+
+def blocks(page: str) -> list[Block]:
+    """Every visible block in order, with its path of containers and the characters inside links.
 
     A path names tags with their classes, without digits, so that it is the same on all pages of
     a template.  Menus, forms, adverts, notices and comments are left out.
     """
-    found, parts, path = [], [], []
+    tree: list[_Container] = []
+    found: list[tuple[int, Block]] = []
+    parts: list[str] = []
+    path: list[int] = []
     link = linked = 0
-    hidden = 0  # depth in `path` from which nothing counts, 0 if all does
+    heading = 0
     at = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text and not hidden:
-            found.append((tuple(name for _, name in path), text, min(linked, len(text))))
+        if text:
+            found.append((path[-1] if path else -1, Block(
+                tuple(tree[i].name for i in path), text, min(linked, len(text)), heading)))
         parts.clear()
         linked = 0
 
@@ -94,28 +185,28 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag in BLOCKS:
             close()
             link = 0
+            heading = int(tag[1]) if tag in HEADINGS and not closing else 0
             if tag not in CONTAINERS:
                 continue
             if closing:
-                depth = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
+                depth = next((i for i in range(len(path) - 1, -1, -1) if tree[path[i]].tag == tag), None)
                 if depth is not None:
                     del path[depth:]
-                    hidden = hidden if hidden <= len(path) else 0
             elif not (m[3] or m[6] or "").endswith("/"):
-                words = _words(m[3] or m[6] or "")
-                outer = tag == "header" and not any(t in ("article", "main") for t, _ in path)
-                path.append((tag, ".".join([tag, *words])))
-                around = tag in AROUND or outer or not AROUND_WORDS.isdisjoint(words)
-                if around and not hidden and tag not in ("html", "body", "main", "article"):
-                    hidden = len(path)
+                labels = _labels(m[3] or m[6] or "")
+                name = ".".join([tag, *(w for _, words in labels for w in words)])
+                in_article = any(tree[i].tag in ("article", "main") for i in path)
+                tree.append(_Container(tag, name, _around(tag, labels, in_article), path.copy()))
+                path.append(len(tree) - 1)
     close()
-    return found
+    hidden = _hidden(tree, found)
+    return [b for i, b in found if i < 0 or i not in hidden and hidden.isdisjoint(tree[i].parents)]
 
 
-def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> str | None:
+def best_container(found: list[Block]) -> str | None:
     """The innermost container with most of the page's running text, as a path."""
     weights: dict[tuple[str, ...], float] = {}
-    for path, text, linked in found:
+    for path, text, linked, _ in found:
         running = len(text) - 2 * linked
         for depth in range(1, len(path) + 1):
             weights[path[:depth]] = weights.get(path[:depth], 0.0) + running
@@ -130,10 +221,10 @@ def main_text(page: str, voted: str | None) -> str:
     found = blocks(page)
     for path in (voted, best_container(found)):
         if path:
-            own = [t for p, t, _ in found if (">".join(p) + ">").startswith(path + ">")]
+            own = [t for p, t, _, _ in found if (">".join(p) + ">").startswith(path + ">")]
             if own:
                 return "\n\n".join(own)
-    return "\n\n".join(t for _, t, _ in found)
+    return "\n\n".join(t for _, t, _, _ in found)
 
 
 def host(url: str):

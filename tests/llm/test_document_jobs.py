@@ -135,6 +135,28 @@ def test_main_text_leaves_out_the_surroundings(spark):
     assert got[8] == got[9] == ""
 
 
+LONG = "<p>" + "Running text of the article. " * 9 + "</p>"
+
+
+def page_text(body):
+    page = f"<html><body>{body}<footer>About us</footer></body></html>"
+    return main_text.main_text(page, main_text.best_container(main_text.blocks(page)))
+
+
+@pytest.mark.parametrize("body", [
+    '<div class="content has-sidebar">{}</div>', '<form id="aspnetForm"><div>{}</div></form>',
+    '<div class="page sidebar"><article>{}</article></div>', '<div class="comments-open">{}</div>',
+    '<article><p>Short start.</p><section id="discussion">{}</section></article>'])
+def test_wrappers_of_the_article_are_not_surroundings(body):
+    text = page_text(body.format(LONG))
+    assert "Running text of the article." in text and "About us" not in text
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    assert page_text(f'<article><p>A short article.</p><div class="comments">{LONG}</div>'
+                     "</article>") == "A short article."
+
+
 @pytest.mark.parametrize("job,label,least", [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.95)])
 def test_held_out_labels_are_predicted(spark, data_root, job, label, least):
     tables = os.path.join(data_root, "sf0.1")
