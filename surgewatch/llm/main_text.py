@@ -1,9 +1,9 @@
 """Main text of web pages, by a vote among the pages of a host.
 
 Pages of one host share a template, so the element that holds the article has the same path of
-tags and classes on most of them.  Each page names the container with the most running text;
-Spark counts the votes per host; every page is then extracted from the winning path, and by its
-own best container only where it lacks that path.
+tags and classes on most of them.  Each page names the container that holds its whole article;
+Spark counts the votes per host; every page is then extracted from the winning path, or from a
+wider one if running text of its own lies outside.
 """
 
 from __future__ import annotations
@@ -203,28 +203,46 @@ def blocks(page: str) -> list[Block]:
     return [b for i, b in found if i < 0 or i not in hidden and hidden.isdisjoint(tree[i].parents)]
 
 
+def _common(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
+    first, last = min(paths, default=()), max(paths, default=())
+    same = next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    return first[:same]
+
+
 def best_container(found: list[Block]) -> str | None:
-    """The innermost container with most of the page's running text, as a path."""
-    weights: dict[tuple[str, ...], float] = {}
-    for path, text, linked, _ in found:
-        running = len(text) - 2 * linked
-        for depth in range(1, len(path) + 1):
-            weights[path[:depth]] = weights.get(path[:depth], 0.0) + running
-    if not weights:
-        return None
-    most = max(weights.values())
-    return ">".join(max((p for p, w in weights.items() if w >= 0.6 * most), key=len))
+    """The innermost container that holds the whole article, as a path.
+
+    That is the one around all ``article`` or ``main`` elements, if most of the running text is
+    there, or else around all text.  What lies outside a container further in must be links.
+    """
+    telling = [b for b in found if b.running or b.heading]
+    if not telling:
+        return ">".join(_common([b.path for b in found])) or None
+    roots = {b.path[:i + 1] for b in telling if b.running for i in range(len(b.path))
+             if b.path[i].split(".")[0] in ("article", "main")
+             and not any(n.split(".")[0] in ("article", "main") for n in b.path[:i])}
+    if roots:
+        root = _common(sorted(roots))
+        inside = [b for b in telling if b.path[:len(root)] == root]
+        if not any(b.heading for b in inside):
+            inside += [b for b in telling if b.heading == 1]
+        if 2 * sum(b.running for b in inside) > sum(b.running for b in telling):
+            telling = inside
+    return ">".join(_common([b.path for b in telling])) or None
 
 
 def main_text(page: str, voted: str | None) -> str:
-    """Blocks under the voted path, joined by empty lines; by the page's own best path without."""
+    """Blocks under the voted path, joined by empty lines.
+
+    A page without that path, or with running text of its article outside, is taken from its own
+    best container or from the one around both.
+    """
     found = blocks(page)
-    for path in (voted, best_container(found)):
-        if path:
-            own = [t for p, t, _, _ in found if (">".join(p) + ">").startswith(path + ">")]
-            if own:
-                return "\n\n".join(own)
-    return "\n\n".join(t for _, t, _, _ in found)
+    path = tuple((best_container(found) or "").split(">"))
+    shared = tuple((voted or "").split(">"))
+    if any(b.path[:len(shared)] == shared for b in found):
+        path = _common([path, shared])
+    return "\n\n".join(b.text for b in found if path in ((), ("",)) or b.path[:len(path)] == path)
 
 
 def host(url: str):

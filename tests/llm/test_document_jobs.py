@@ -157,6 +157,18 @@ def test_comments_longer_than_the_article_are_left_out():
                      "</article>") == "A short article."
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    headline = f'<article><h1>Headline</h1><div class="body">{LONG}</div></article>'
+    assert page_text(headline).startswith("Headline\n\nRunning")
+    parts = f'<article><section id="one">{LONG}</section><section id="two"><p>The end.</p></section></article>'
+    assert page_text(parts).endswith("\n\nThe end.")
+    flat = f'<article><section id="one">{LONG}</section></article>'
+    rows = [(i, "https://h.example/a", p) for i, p in enumerate([flat, flat, flat, parts])]
+    got = {r.page_id: r.text for r in main_text.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3].endswith("\n\nThe end.")
+
+
 @pytest.mark.parametrize("job,label,least", [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.95)])
 def test_held_out_labels_are_predicted(spark, data_root, job, label, least):
     tables = os.path.join(data_root, "sf0.1")
