@@ -24,6 +24,12 @@ MIN_WORDS = 25
 
 DOC = ["doc", "digest"]
 
+_SPACE = r"\s\u00a0\u3000"
+#: Characters of Chinese and Japanese, and of Thai, Lao, Burmese and Khmer: no spaces between words.
+_EAST = r"\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uff9f\x{20000}-\x{3ffff}"
+_SOUTH_EAST = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_WORD = rf"[^{_SPACE}{_EAST}{_SOUTH_EAST}]+|[{_EAST}]{{1,2}}|[{_SOUTH_EAST}]{{1,4}}"
+
 
 def _document(doc_id: str, text: str) -> list:
     """Documents are told apart by id and text; a repeated row is the same document."""
@@ -31,6 +37,12 @@ def _document(doc_id: str, text: str) -> list:
             F.xxhash64(F.col(text)).alias("digest")]
 
 
+def word_count(text: str):
+    """Runs of characters between spaces; without spaces, a word is two or four characters."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.regexp_count(text, F.lit(r"\S+"))).otherwise(F.regexp_count(text, F.lit(_WORD)))
+
+
 def _repeated_lines(documents: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
     """(doc, digest, at, line, words, rank) of lines that occur more than once.
 
@@ -39,11 +51,10 @@ def _repeated_lines(documents: DataFrame, doc_id: str, text: str, min_words: int
     """
     lines = F.filter(F.transform(F.split(text, "\n", -1), lambda s, i: F.struct(i.alias("line"),
                                                                               s.alias("s"))),
-                     lambda x: F.trim(x["s"]) != "")
-    words = F.length("s") - F.length(F.replace("s", F.lit(" "), F.lit(""))) + 1
+                     lambda x: x["s"].rlike(f"[^{_SPACE}]"))
     rows = documents.where(F.col(text).isNotNull()).select(*_document(doc_id, text), lines.alias("l"))
     rows = (rows.select(*DOC, F.posexplode("l").alias("at", "x")).select(*DOC, "at", "x.line", "x.s")
-            .select(*DOC, "at", "line", F.least(words, F.lit(min_words)).alias("words"),
+            .select(*DOC, "at", "line", F.least(word_count("s"), F.lit(min_words)).alias("words"),
                     F.xxhash64("s").alias("h1"), F.xxhash64(F.lit(7), "s").alias("h2")))
     kinds = rows.groupBy("h1", "h2").count().where("count > 1")
     kinds = materialize(kinds.withColumn("part", F.shiftrightunsigned("h1", 52)), "line-kinds")

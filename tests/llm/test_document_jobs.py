@@ -83,6 +83,16 @@ def test_later_copies_of_line_runs_are_deleted(docs):
     assert next(t for d, t in got if d is None) != "" and next(t for d, t in got if d == 3) != ""
 
 
+def test_words_of_lines_are_counted_without_indentation_and_in_scripts_without_spaces(spark):
+    chinese = "\n".join("这是一个没有空格的很长的句子" + c for c in "甲乙丙丁戊")
+    thai = "ประโยคนี้ไม่มีช่องว่างระหว่างคำ" * 5
+    code = " " * 24 + "}\n" + "        return None\n\t\t}\n" + "\r\n" * 30
+    texts = [chinese, thai, code, chinese, thai, code]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_duplicates.remove_copied_lines(df).collect()}
+    assert [got[i] for i in range(6)] == [chinese, thai, code, "", "", code]
+
+
 def test_near_duplicates_are_grouped_within_two_bits(spark, docs):
     base = near_duplicates.fingerprint(" ".join(words(5, 200)))
     prints = [base, base ^ 3, base ^ (1 << 40), base ^ (7 << 20), ~base]
