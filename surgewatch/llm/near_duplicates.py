@@ -110,36 +110,41 @@ def linked_prints(prints: DataFrame) -> DataFrame:
             .where("a != b").distinct())
 
 
-def _grouped(df: DataFrame, doc_id: str, text: str, shingle: int) -> tuple[DataFrame, DataFrame]:
-    """(id, print) of each row, and (print, component_id) of each fingerprint."""
+def _grouped(df: DataFrame, doc_id: str, text: str, shingle: int,
+             *more) -> tuple[DataFrame, DataFrame]:
+    """(id, print, more) of each row, and (print, lowest id, component) of each fingerprint."""
     kept = [c for c in df.columns if c not in ("print", "component_id")]
     printed = with_fingerprint(df.select(*kept), text, "print", shingle)
-    narrow = materialize(printed.select(doc_id, "print"), "fingerprints")
+    narrow = materialize(printed.select(doc_id, "print", *more), "fingerprints")
     nodes = narrow.groupBy("print").agg(F.min(doc_id).alias("lowest"))
     parts = connected_components(linked_prints(nodes.select("print")), "a", "b")
-    labelled = (nodes.join(parts, nodes["print"] == parts["node"], "left")
-                .select("print", "lowest", F.coalesce("component", "print").alias("component")))
-    lowest = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    return narrow, materialize(labelled.join(lowest, "component").select("print", "component_id"),
-                               "near-duplicates")
+    return narrow, (nodes.join(parts, nodes["print"] == parts["node"], "left")
+                    .select("print", "lowest", F.coalesce("component", "print").alias("component")))
 
 
 def membership(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                shingle: int = 3) -> DataFrame:
     """(doc_id, print, component_id) for every row of ``df``."""
-    narrow, groups = _grouped(df, doc_id, text, shingle)
+    narrow, labelled = _grouped(df, doc_id, text, shingle)
+    lowest = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    groups = materialize(labelled.join(lowest, "component").select("print", "component_id"),
+                         "near-duplicates")
     return narrow.join(groups, "print").select(doc_id, "print", "component_id")
 
 
 def keep_one(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
              shingle: int = 3) -> DataFrame:
-    """``df`` with one document of each near-duplicate group: the one with the smallest id.
+    """``df`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Rows that share this id all stay, whatever their texts; rows without an id go if their group
-    has a document with one.
+    Of different texts with this id, the one with the smallest hash stays.  A row without an id
+    stays only if no row of its group has one.
     """
-    members = membership(df, doc_id, text, shingle)
-    name = unused(df, "chosen")
-    chosen = members.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(
-        F.col(doc_id).alias(name)).distinct()
-    return df.join(chosen, F.col(doc_id).eqNullSafe(F.col(name)), "left_semi")
+    id_hash, digest = (unused(df, c) for c in ("id_hash", "digest"))
+    keys = [F.xxhash64(F.col(doc_id).isNull(), doc_id).alias(id_hash), F.xxhash64(text).alias(digest)]
+    narrow, labelled = _grouped(df, doc_id, text, shingle, *keys)
+    row = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col(digest), F.col(id_hash))
+    chosen = (narrow.groupBy("print").agg(F.min(row).alias("row")).join(labelled, "print")
+              .groupBy("component").agg(F.min("row").alias("row"))
+              .select(*[F.col("row").getField(c).alias(c) for c in (id_hash, digest)]))
+    return (df.select("*", *keys).join(chosen, [id_hash, digest], "left_semi")
+            .dropDuplicates([id_hash, digest]).select(*df.columns))

@@ -77,7 +77,7 @@ def test_later_copy_of_a_paragraph_is_deleted(spark, documents, tables):
 def test_one_document_of_a_near_duplicate_group_stays(spark, documents, tables):
     wanted = documents.where("doc_id > 300 OR doc_id IS NULL")
     assert ids(pipeline.drop_near_duplicates(spark, wanted, tables)) == [
-        301, 302, 303, 303, 305, 306, 401]
+        301, 302, 303, 305, 306, 401]
 
 
 def test_only_the_document_with_a_benchmark_passage_goes(spark, documents, tables):

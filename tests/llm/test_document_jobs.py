@@ -108,6 +108,13 @@ def test_near_duplicates_are_grouped_within_two_bits(spark, docs):
     assert groups[3] == groups[4] == 3 and groups[6] == groups[7] == 6
 
 
+def test_one_row_of_each_near_duplicate_group_is_kept(spark):
+    a, b, c, d = (" ".join(words(seed, 80)) for seed in (21, 22, 23, 24))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (4, d), (3, d)]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (0, b), (3, c), (3, d)])
+
+
 def test_benchmark_windows_are_found(spark, docs):
     text = words(1, 60)
     items = spark.createDataFrame([(1, " ".join(text[5:25]).upper()), (2, "a b"), (3, None), (4, "zz")],
