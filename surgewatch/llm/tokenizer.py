@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import pickle
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -187,6 +189,12 @@ class TextEncoder:
         return list(chain.from_iterable(map(seen.__getitem__, pieces)))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: bytes) -> TextEncoder:
+    """The encoder of a worker process, kept from task to task with all that it has worked out."""
+    return TextEncoder(pickle.loads(vocabulary))
+
+
 def decode_stream(chunks: Iterator[bytes]) -> Iterator[str]:
     """Text of token bytes as they arrive; a character split over tokens waits for its rest.
 
@@ -206,14 +214,12 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
     ``ids`` is replaced.
     """
     short_batches(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
-    local: dict = {}
+    shared = df.sparkSession.sparkContext.broadcast(pickle.dumps(ranks))
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        if not local:
-            local["encoder"] = TextEncoder(shared.value)
-        rows = [local["encoder"].encode(t or "") for t in texts.to_pylist()]
+        encode_text = worker_encoder(shared.value).encode
+        rows = [encode_text(t or "") for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         flat = np.fromiter(chain.from_iterable(rows), np.int32, int(offsets[-1]))
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
