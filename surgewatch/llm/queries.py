@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgewatch.llm import (decontamination, line_duplicates, main_text, near_duplicates,
-                            nearest_codes, quality, secrets, substring_duplicates, tokenizer,
-                            toxicity)
+from surgewatch.llm import (alignment, decontamination, filter_audit, line_duplicates, main_text,
+                            near_duplicates, nearest_codes, personal_data, quality, secrets,
+                            substring_duplicates, tokenizer, toxicity)
 from surgewatch.llm.common import held_out, table
 from surgewatch.session import fresh_folder
 
@@ -115,3 +115,44 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors, by sign code, of every vector whose id is divisible by 100."""
     codes = nearest_codes.with_code(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
     return nearest_codes.search(codes, codes.where(F.col("vec_id") % 100 == 0))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes per language, in every order they could run."""
+    cells = filter_audit.failure_cells(table(spark, tables_dir, "documents"),
+                                       table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(cells)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary correspond in each document.
+
+    ``folder`` holds both vocabularies, by default TOKENIZER_DIR.
+    """
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    rows = alignment.align(table(spark, tables_dir, "documents").select("doc_id", "text"), *files,
+                           groups=F.sha2(F.col("groups").cast("binary"), 256))
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                       F.col("groups").alias("groups_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the certain spans, and all spans for redaction."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(documents, personal_data.fit(documents))
+
+    def listed(spans):
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def count(kind: str):
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
