@@ -45,6 +45,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
 
 
+class State(dict):
+    """A state of the transducer: next states by byte, each worked out when it is first asked for."""
+
+    __slots__ = ("machine",)
+
+    def __missing__(self, byte: int) -> State:
+        return self.machine._advance(self, byte)
+
+
 class MergeTransducer:
     """Encodes byte strings by merge rank, one byte at a time."""
 
@@ -59,14 +68,15 @@ class MergeTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        self.number: dict[tuple, dict] = {}
+        self.number: dict[tuple, State] = {}
         self.start = self._state(((b"", -1),), -1)
 
-    def _state(self, places: tuple, ended: int) -> dict:
+    def _state(self, places: tuple, ended: int) -> State:
         """The state of these open places: next states by byte, and under ENDED the last token."""
         state = self.number.get(places)
         if state is None:
-            state = self.number[places] = {ENDED: ended, PLACES: places}
+            state = self.number[places] = State({ENDED: ended, PLACES: places})
+            state.machine = self
         return state
 
     def _edges(self, token: int) -> tuple[list[bytes], list[bytes]]:
@@ -104,7 +114,7 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _advance(self, state: dict, byte: int) -> dict:
+    def _advance(self, state: State, byte: int) -> State:
         """Work out and keep one transition."""
         ended, still_open = -1, []
         for begun, before in state[PLACES]:
@@ -124,7 +134,7 @@ class MergeTransducer:
             self._reset()
         state, ends = self.start, []
         for byte in piece:
-            state = state[byte] if byte in state else self._advance(state, byte)
+            state = state[byte]
             ends.append(state[ENDED])
         return self._back(ends, len(ends))
 
@@ -133,7 +143,7 @@ class MergeTransducer:
         state, ends = self.start, []
         window = 8 * self.longest
         for byte in piece:
-            state = state[byte] if byte in state else self._advance(state, byte)
+            state = state[byte]
             ends.append(state[ENDED])
             if len(ends) >= window:
                 sure = self._agreed(ends, state)
