@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 #: ISO 8601 dates with an optional time and offset, in extended and basic form.
 EXTENDED = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-            r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+            r"([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
 BASIC = (r"^([0-9]{4})([0-9]{2})([0-9]{2})"
-         r"(T([0-9]{2})([0-9]{2})([0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+         r"(T([0-9]{2})(([0-9]{2})([0-9]{2}([.,][0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
 
 
 def _extended(text: Column) -> Column:
-    """ISO text in the one form that the cast reads: with dashes, colons and a decimal point."""
+    """ISO text in the one form that the cast reads: with dashes, colons, seconds and a decimal point."""
     day = F.regexp_replace(text, r"^([0-9]{4})([0-9]{2})([0-9]{2})", "$1-$2-$3")
     time = F.regexp_replace(day, r"T([0-9]{2})([0-9]{2})", "T$1:$2")
     time = F.regexp_replace(time, r"(T[0-9]{2}:[0-9]{2})([0-9]{2})", "$1:$2")
+    for missing in (r"([T ][0-9]{2})(?=Z|[+-]|$)", r"([T ][0-9]{2}:[0-9]{2})(?=Z|[+-]|$)"):
+        time = F.regexp_replace(time, missing, "$1:00")
     offset = F.regexp_replace(time, r"(:[0-9.,]+[+-][0-9]{2})$", "$1:00")
     offset = F.regexp_replace(offset, r"(:[0-9.,]+[+-][0-9]{2})([0-9]{2})$", "$1:$2")
     return F.replace(offset, F.lit(","), F.lit("."))

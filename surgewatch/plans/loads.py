@@ -85,19 +85,20 @@ def pull_and_ingest(warehouse: Warehouse, spark: SparkSession, source: str, site
 def backfill(warehouse: Warehouse, pages: DataFrame, settings: Settings) -> list[dt.date]:
     """First-setup load of the ``backfill_days`` days ending at today - lag; returns those loaded.
 
-    Every day is committed on its own, oldest first, so a failure keeps all days before it.  A
-    restart with the same clock skips the days that already carry its load time.
+    Every day is committed on its own, oldest first, and noted with the table, so a failure keeps all
+    days before it and a restart on the same UTC date goes on with the next one, whatever its clock.
     """
     first, last = ingest_window(settings, backfill=True)
-    stored = warehouse.fact_table().where(F.col("date").between(F.lit(first), F.lit(last)))
-    done = {r.date for r in stored.where(F.col("ingested_at") == F.lit(settings.as_of_utc))
-            .select("date").distinct().collect()}
-    wanted = pages.where(F.col("pull_date").between(F.lit(first), F.lit(last)))
+    period = f"{first}/{last}"
+    noted, _, done = (warehouse.progress("backfill") or "").partition(" ")
+    start = dt.date.fromisoformat(done) + dt.timedelta(days=1) if noted == period else first
+    wanted = pages.where(F.col("pull_date").between(F.lit(start), F.lit(last)))
     chosen = materialize(api_pages.paged_search_scan(wanted), "pages-to-load")
-    held = {r.pull_date for r in wanted.select("pull_date").distinct().collect()}
-    days = sorted(held - done)
+    days = sorted(r.pull_date for r in wanted.select("pull_date").distinct().collect())
     for day in days:
         ingest_days(warehouse, pages, day, day, settings, chosen)
+        warehouse.note_progress("backfill", f"{period} {day}")
+    warehouse.note_progress("backfill", None)
     return days
 
 

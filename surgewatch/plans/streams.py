@@ -20,7 +20,7 @@ def stream_ingest_search_pages(spark: SparkSession, tables_dir: str) -> DataFram
     """The fact table kept by streaming the API pages."""
     t = open_tables(spark, tables_dir)
     root = fresh_folder(spark, "stream-pages")
-    jobs.ingest_pages(spark, t.path("search_pages") + "*", root).awaitTermination()
+    jobs.ingest_pages(spark, t.path("search_pages"), root).awaitTermination()
     return PartitionedStore(spark, f"{root}/facts", "date", SEARCH_FACT_SCHEMA).read() \
         .select(*FACT_COLUMNS)
 
@@ -31,7 +31,7 @@ def stream_trend_alerts(spark: SparkSession, tables_dir: str,
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
     root = fresh_folder(spark, "stream-alerts")
-    jobs.trend_alerts(spark, t.path("search_facts") + "*", root, s).awaitTermination()
+    jobs.trend_alerts(spark, t.path("search_facts"), root, s).awaitTermination()
     return PartitionedStore(spark, f"{root}/alerts", "trend_onset_date", jobs.ALERT_SCHEMA).read() \
         .select("query", "trend_onset_date", "peak_impressions", "spike_ratio", "first_alerted_at")
 
@@ -43,7 +43,7 @@ def stream_article_coverage(spark: SparkSession, tables_dir: str,
     t = open_tables(spark, tables_dir)
     root = fresh_folder(spark, "stream-coverage")
     trends = materialize(series.detect_trends(t.search_facts(), s))
-    jobs.article_coverage(spark, t.path("articles") + "*", root, trends, s).awaitTermination()
+    jobs.article_coverage(spark, t.path("articles"), root, trends, s).awaitTermination()
     return PartitionedStore(spark, f"{root}/gaps", "trend_onset_date", GAP_SCHEMA).read() \
         .select(*GAP_COLUMNS)
 

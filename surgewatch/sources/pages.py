@@ -5,9 +5,9 @@ stops after a page that is empty or shorter than row_limit, or when the next pag
 Stored pages may include re-fetches of a start_row (the latest fetch wins) and stale pages past
 the stop (never read).
 
-The chain is followed by doubling over page metadata alone, a few numbers per page: links one page
-ahead give links two, four, eight pages ahead, so a day of n pages takes about log2(n) joins, and
-no day is ever gathered in one task.  The pages' elements are read once the pages are chosen.
+The chain is followed over page metadata alone, a few numbers per page: by a window where a day's pages
+line up, else by doubling joins, about log2(n) for n pages.  The pages' elements are read once the pages
+are chosen.
 """
 
 from __future__ import annotations
@@ -62,8 +62,31 @@ def incomplete_days(pages: DataFrame, first_day: dt.date, last_day: dt.date) ->
 
 
 def _pages_read(pages: DataFrame) -> DataFrame:
+    """Pages of each day's chain.  Where a day's pages simply follow each other, each is read as long
+    as all before it were full; days with stray pages in between are followed by joins."""
+    page = [*DAY, "start_row"]
+    meta = materialize(latest_fetches(pages).where("start_row >= 0").drop("fetched_at"), "page-list")
+    in_day = Window.partitionBy(*DAY).orderBy("start_row")
+    onward = F.when((F.col("row_limit") > 0) & (F.col("n_rows") >= F.col("row_limit")),
+                    F.col("start_row") + F.col("row_limit"))
+    follows = (F.col("start_row") == 0) | F.coalesce(F.lag(onward).over(in_day) == F.col("start_row"), F.lit(False))
+    lined_up = (meta.withColumn("follows", follows)
+                .select(*page, "fetch_id", "n_rows", "row_limit",
+                        (F.row_number().over(in_day) - 1).alias("pages_before"),
+                        F.min("follows").over(in_day).alias("is_read")))
+    read = lined_up.where("is_read").drop("is_read")
+    strayed = (read.select(*DAY, onward.alias("start_row"))
+               .join(lined_up.where("NOT is_read"), page, "left_semi").select(*DAY).distinct())
+    if strayed.isEmpty():
+        return read
+    strayed = materialize(strayed, "days-with-stray-pages")
+    return read.join(strayed, DAY, "left_anti").unionByName(
+        _followed(meta.join(strayed, DAY, "left_semi")))
+
+
+def _followed(meta: DataFrame) -> DataFrame:
+    """The same chains by doubling: links one page ahead give links two, four, eight pages ahead."""
     page = [*DAY, "start_row"]
-    meta = materialize(latest_fetches(pages).drop("fetched_at"), "page-list")
     full = meta.where((F.col("row_limit") > 0) & (F.col("n_rows") >= F.col("row_limit")))
     links = (full.select(*page, (F.col("start_row") + F.col("row_limit")).alias("next"))
              .join(meta.select(*DAY, F.col("start_row").alias("next")), [*DAY, "next"], "left_semi"))

@@ -107,6 +107,19 @@ class Warehouse:
     def gap_table(self) -> DataFrame:
         return self.spark.table(self.gaps).select(*STORED_GAP_COLUMNS)
 
+    # -- progress of a load in several commits ---------------------------------------------------
+
+    def progress(self, load: str) -> str | None:
+        """How far an unfinished load of the fact table has come, as it was last noted."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.facts}").where(F.col("key") == f"progress.{load}")
+        return next((r.value for r in rows.collect()), None)
+
+    def note_progress(self, load: str, value: str | None) -> None:
+        """Note how far a load has come, with the table itself; None once it is done."""
+        change = (f"UNSET TBLPROPERTIES IF EXISTS ('progress.{load}')" if value is None
+                  else f"SET TBLPROPERTIES ('progress.{load}' = '{value}')")
+        self.spark.sql(f"ALTER TABLE {self.facts} {change}")
+
     # -- writes -------------------------------------------------------------------------------
 
     @contextmanager
@@ -136,6 +149,7 @@ class Warehouse:
         The rows are complete in the shared folder before the table changes, so a load that fails
         leaves the earlier rows in place.
         """
+        self.note_progress("backfill", None)
         if rows is None:
             self.spark.sql(f"TRUNCATE TABLE {self.facts}")
             return

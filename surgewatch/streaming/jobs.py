@@ -46,11 +46,22 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+def _arriving(spark: SparkSession, schema, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Stream of the rows of ``landing``: a partitioned table, a folder with files at any depth, or one
+    file.
+
+    A stream can't be opened on a single file by name, but on a pattern that only that file matches.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
+    path = spark._jvm.org.apache.hadoop.fs.Path(landing)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        landing = f"{landing[:-1]}[{landing[-1]}]"
+    elif not (files.exists(path) and any("=" in f.getPath().getName() for f in files.listStatus(path))):
+        reader = reader.option("recursiveFileLookup", True)  # partition columns are in folder names
+    return reader.parquet(landing)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
@@ -66,12 +77,11 @@ def ingest_pages(spark: SparkSession, landing: str, root: str, available_now: bo
                  max_files_per_trigger: int | None = None):
     """Load API page files landing in ``landing`` into the fact table at ``root``/facts.
 
-    ``landing`` is a folder of Parquet files or a pattern for such folders and files.
+    ``landing`` is a folder of Parquet files, which may be partitioned, or a single file.
     """
     pages_store = PartitionedStore(spark, f"{root}/pages", "pull_date", SEARCH_PAGE_SCHEMA)
     facts_store = PartitionedStore(spark, f"{root}/facts", "date", SEARCH_FACT_SCHEMA)
-    reader = _reader(spark, SEARCH_PAGE_SCHEMA, max_files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = _arriving(spark, SEARCH_PAGE_SCHEMA, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = days_of(batch, "pull_date")
@@ -106,8 +116,7 @@ def trend_alerts(spark: SparkSession, landing: str, root: str,
     """Keep the alert table at ``root``/alerts current as fact files land in ``landing``."""
     rollup = PartitionedStore(spark, f"{root}/rollup", "date", ROLLUP_SCHEMA)
     alerts = PartitionedStore(spark, f"{root}/alerts", "trend_onset_date", ALERT_SCHEMA)
-    reader = _reader(spark, SEARCH_FACT_SCHEMA, max_files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = _arriving(spark, SEARCH_FACT_SCHEMA, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         loaded_until = batch.select(F.max("ingested_at")).scalar()
@@ -168,8 +177,7 @@ def article_coverage(spark: SparkSession, landing: str, root: str, trends: DataF
     if gaps.read().limit(1).count() == 0:
         gaps.replace_days(matching.uncovered_trends(matchable, matchable.limit(0)),
                           days_of(matchable, "trend_onset_date"))
-    reader = _reader(spark, ARTICLE_SCHEMA, max_files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = _arriving(spark, ARTICLE_SCHEMA, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = batch.dropDuplicates(["article_id"])

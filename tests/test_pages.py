@@ -62,3 +62,19 @@ def test_long_chain_with_stray_pages(spark):
     full = [element(0), element(1)]
     pages = [(k, 2 * k, 2, full, k) for k in range(21)] + [(50, 5, 2, full, 1), (51, 44, 2, full, 1)]
     assert read_pages(spark, pages) == [(2 * k, k, 2, k) for k in range(21)]
+
+
+def test_a_long_day_beside_short_ones_is_followed_to_its_end(spark):
+    row = (["wolf", "/w"], 1.0, 1.0, 1.0, 1.0)
+    pages = [(n, "site", DAY, n, 1, T0, [row]) for n in range(70)]
+    pages += [(100, "other", DAY, 0, 1, T0, [row]), (101, "other", DAY, 2, 1, T0, [row])]
+    got = api_pages.paged_search_scan(spark.createDataFrame(pages, SEARCH_PAGE_SCHEMA)).collect()
+    assert sorted((r.site_url, r.start_row, r.pages_before) for r in got) == [
+        ("other", 0, 0), *[("site", n, n) for n in range(70)]]
+
+
+def test_stray_pages_within_a_chain_are_passed_over(spark):
+    full = [element(i) for i in range(5)]
+    assert read_pages(spark, [(1, 0, 5, full, 0), (2, 3, 5, full, 0), (3, 5, 5, full, 0), (4, 8, 5, full, 0),
+                              (5, 10, 5, full[:2], 0), (6, 15, 5, full, 0)]) == [
+        (0, 1, 5, 0), (5, 3, 5, 1), (10, 5, 2, 2)]

@@ -98,3 +98,31 @@ def test_ingest_date_range(spark):
     full = [r.date for r in ingest_date_range(spark, s, backfill=True).collect()]
     assert daily == [dt.date(2024, 12, 31)]
     assert len(full) == 90 and full[0] == dt.date(2024, 10, 3) and full[-1] == dt.date(2024, 12, 31)
+
+
+def test_backfill_goes_on_after_a_stop(spark, monkeypatch):
+    """The second run has a later clock; it loads only what the first one had not committed."""
+    from surgewatch.config import Settings
+    from surgewatch.plans import loads
+    from surgewatch.sources.tables import SEARCH_PAGE_SCHEMA
+    days = [dt.date(2024, 12, n) for n in (1, 2, 3)]
+    pages = spark.createDataFrame([(n, "site", d, 0, 5, T0, [([f"q{n}", "/p"], 1.0, 1.0, 1.0, 1.0)])
+                                   for n, d in enumerate(days)], SEARCH_PAGE_SCHEMA)
+    wh, load = warehouse(spark), loads.ingest_days
+
+    def stopping(wh, pages, first, *rest):
+        if first == days[1]:
+            raise KeyboardInterrupt
+        load(wh, pages, first, *rest)
+
+    clock = dt.datetime(2025, 1, 3, 6, tzinfo=UTC)
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "ingest_days", stopping)
+        try:
+            loads.backfill(wh, pages, Settings(as_of=clock))
+        except KeyboardInterrupt:
+            pass
+    assert snapshot(wh) == [(days[0], "q0", 1)]
+    assert loads.backfill(wh, pages, Settings(as_of=clock + dt.timedelta(hours=1))) == days[1:]
+    assert snapshot(wh) == [(d, f"q{n}", 1) for n, d in enumerate(days)]
+    assert loads.backfill(wh, pages, Settings(as_of=clock)) == days

@@ -175,3 +175,19 @@ def test_streams_read_tables_of_several_files(spark, data_root, scratch):
             == streams.stream_ingest_search_pages(spark, source).count() > 0)
     assert (streams.stream_article_coverage(spark, scratch).where("article_id IS NOT NULL").count()
             == streams.stream_article_coverage(spark, source).where("article_id IS NOT NULL").count() > 0)
+
+
+def test_streams_read_exactly_the_table(spark, data_root, scratch):
+    """A partitioned table is read whole, and an old copy beside the table isn't read at all."""
+    from surgewatch.plans import streams
+    source = os.path.join(data_root, "sf0.001")
+    facts = spark.read.parquet(f"{source}/search_facts.parquet")
+    facts.write.partitionBy("date").parquet(f"{scratch}/search_facts.parquet")
+    facts.write.parquet(f"{scratch}/search_facts.parquet.bak")
+    pages = spark.read.parquet(f"{source}/search_pages.parquet")
+    pages.write.partitionBy("pull_date").parquet(f"{scratch}/search_pages.parquet")
+    for query, columns in ((streams.stream_trend_alerts, ["query", "trend_onset_date", "peak_impressions"]),
+                           (streams.stream_ingest_search_pages, ["date", "query", "page", "impressions"])):
+        got, want = (sorted(map(tuple, query(spark, tables).select(*columns).collect()))
+                     for tables in (scratch, source))
+        assert got == want and want
