@@ -29,3 +29,14 @@ def rank_in_order(df: DataFrame, order: list[Column], name: str, ties: str = "ra
     within = position.over(Window.partitionBy("_part").orderBy(*order))
     return (parts.join(F.broadcast(before), "_part")
             .withColumn(name, (F.col("_before") + within).cast("int")).drop("_before", "_part"))
+
+
+def running_sum(df: DataFrame, order: Column, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to each one, in ``order`` (without ties)."""
+    parts = materialize(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()), "running-sum")
+    totals = parts.groupBy("_part").agg(F.sum(value).alias("_n"))
+    before = totals.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_part").orderBy(order))
+    return (parts.join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + within).drop("_before", "_part"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 import importlib
 
 _SQL_MODULES = ("detection", "coverage", "history_reports", "model", "loads", "exports",
-                "quality", "stories", "streams", "audience")
+                "quality", "stories", "streams", "audience", "similar_queries",
+                "patterns")
 
 
 def query_sql(name: str) -> str | None:
