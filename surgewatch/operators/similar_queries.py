@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surgewatch.session import materialize
+
 
 def query_pages(facts: DataFrame) -> DataFrame:
     """Distinct (lower-cased query, page) with impressions."""
@@ -49,32 +51,33 @@ def same_pages(pages: DataFrame, least_similarity: float = 0.5, least_shared: in
 END, LONG_FROM, SHORT_TO = 8, 18, 19
 
 
-def shortened(text: Column, times: int) -> Column:
+def shortened(text: str, times: int) -> set[str]:
     """``text`` with up to ``times`` characters left out, in every way."""
-    variants = F.array(text)
+    found = {text}
     for _ in range(times):
-        variants = F.array_distinct(F.flatten(F.transform(variants, lambda v: F.concat(
-            F.array(v), F.transform(F.sequence(F.lit(1), F.greatest(F.length(v), F.lit(1))), lambda i: F.concat(
-                F.substring(v, F.lit(1), i - 1), F.substring(v, i + 1, F.length(v))))))))
-    return variants
+        found |= {v[:i] + v[i + 1:] for v in found for i in range(len(v))}
+    return found
 
 
-def _spelling_keys(text: Column) -> Column:
+def spelling_keys(text: str) -> set[str]:
     """Keys of which two texts within two edits share at least one.
 
     An edit costs each text at most one character.  Short texts are shortened as a whole.  In long ones
     the two edits fall on the beginning, on the end, or one on each.
     """
-    head, tail = F.substring(text, F.lit(1), F.lit(END)), F.substring(text, F.length(text) - END + 1, F.lit(END))
-    both = F.flatten(F.transform(shortened(head, 1), lambda h: F.transform(
-        shortened(tail, 1), lambda t: F.concat(h, F.lit("\n"), t))))
-    ends = F.concat(F.transform(shortened(head, 2), lambda h: F.concat(h, F.lit("\n"), tail)),
-                    F.transform(shortened(tail, 2), lambda t: F.concat(head, F.lit("\n"), t)), both)
-    none = F.array().cast("array<string>")
-    return F.array_distinct(F.concat(
-        F.when(F.length(text) < 8, shortened(text, 1)).when(F.length(text) <= SHORT_TO, shortened(text, 2))
-        .otherwise(none),
-        F.when(F.length(text) >= LONG_FROM, ends).otherwise(none)))
+    keys = set()
+    if len(text) <= SHORT_TO:
+        keys |= shortened(text, 1 if len(text) < 8 else 2)
+    if len(text) >= LONG_FROM:
+        head, tail = text[:END], text[-END:]
+        keys |= {f"{h}\n{tail}" for h in shortened(head, 2)} | {f"{head}\n{t}" for t in shortened(tail, 2)}
+        keys |= {f"{h}\n{t}" for h in shortened(head, 1) for t in shortened(tail, 1)}
+    return keys
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _spelling_keys(texts: pa.Array) -> pa.Array:
+    return pa.array([list(spelling_keys(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -107,9 +110,11 @@ def misspelt(queries: DataFrame, times_as_common: int = 10, characters_per_edit:
     come from an index of shortened texts; only those whose plain edit distance is small are compared
     in Python.
     """
-    indexed = queries.where(F.length("query") >= 4).select(
-        "query", "impressions", F.regexp_replace("query", "[^0-9]", "").alias("digits"),
-        F.explode(_spelling_keys(F.col("query"))).alias("key"))
+    digits = F.regexp_replace("query", "[^0-9]", "")
+    indexed = materialize(
+        queries.where(F.length("query") >= 4)
+        .select("query", "impressions", digits.alias("digits"), F.explode(_spelling_keys("query")).alias("key"))
+        .select("query", "impressions", F.xxhash64("digits", "key").alias("key"), "digits"), "spelling-index")
     rare = indexed.where(F.length("query") >= characters_per_edit)
     good = indexed.where("impressions > 0").withColumnsRenamed(
         {"query": "correction", "impressions": "correction_impressions"})
