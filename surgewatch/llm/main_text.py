@@ -27,7 +27,14 @@ _LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 
 #: Elements whose content is code, data or controls, never text of the page.
 UNSEEN = frozenset("script style noscript template svg math iframe object canvas head title "
-                   "textarea select button datalist audio video".split())
+                   "textarea select option button datalist audio video".split())
+#: Of these, the ones whose content runs on to the end of the page where the end tag is missing.
+RAW = frozenset("script style textarea title".split())
+#: Of these, the ones that never hold one another: if one begins, the last one was never closed.
+CONTROLS = frozenset("select option button datalist".split())
+#: Table parts that end where the next one begins, up to the table around them.
+IMPLIED_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"),
+                "tbody": ("tbody", "tr", "td", "th")}
 #: Elements that hold menus, forms and other parts around an article.
 AROUND = frozenset("nav aside footer form dialog menu".split())
 #: Words in class, id or role that mark menus, adverts, notices and comments.
@@ -47,6 +54,8 @@ TOPIC_WORDS = frozenset(
     "notices promotion related search sharing social sponsor subscription".split())
 #: Words that turn a class into a statement on the layout: a has-sidebar isn't a sidebar.
 LAYOUT_WORDS = frozenset("has with without no hide show enabled disabled".split())
+#: Words that make a header that of the site, not of an article.
+SITE_WORDS = frozenset("site global top page".split())
 CONTAINERS = frozenset("html body main article section div header td th table tbody tr ul ol dl "
                        "figure details center".split()) | AROUND
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -98,6 +107,8 @@ def _around(tag: str, labels: list[tuple[str, list[str]]], in_article: bool) ->
     plain = all(AROUND_WORDS.issuperset(words) for _, words in labels)
     for attribute, words in labels:
         marks = AROUND_WORDS.intersection(words)
+        if "header" in words and not in_article and not SITE_WORDS.isdisjoint(words):
+            sure = max(sure, LIKELY)
         if marks and LAYOUT_WORDS.isdisjoint(words):
             topic = in_article and attribute == "id" and marks <= TOPIC_WORDS
             sure = max(sure, TOPIC if topic else SURE if not marks.isdisjoint(LONG_WORDS)
@@ -136,6 +147,24 @@ def _hidden(tree: list[_Container], found: list[tuple[int, Block]]) -> set[int]:
     return hidden
 
 
+def _after_unseen(page: str, tag: str, at: int, endless: set[str]) -> int:
+    """Where the page goes on after an element whose content isn't text of the page.
+
+    ``endless`` collects the tags without a further end tag, so that it is looked for once.
+    """
+    end = None if tag in endless else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+    if end and tag in CONTROLS and re.compile(rf"<{tag}[\s>]", re.I).search(page, at, end.start()):
+        end = None
+    elif not end:
+        endless.add(tag)
+    if end:
+        return end.end()
+    if tag in RAW:
+        return len(page)
+    following = page.find("<", at)
+    return at if tag == "head" else following if following >= 0 else len(page)
+
+
 def blocks(page: str) -> list[Block]:
     """Every visible block in order, with its path of containers and the characters inside links.
 
@@ -149,6 +178,7 @@ def blocks(page: str) -> list[Block]:
     link = linked = 0
     heading = 0
     at = 0
+    endless: set[str] = set()
 
     def close() -> None:
         nonlocal linked
@@ -176,8 +206,8 @@ def blocks(page: str) -> list[Block]:
         tag = (m[2] or m[5] or "").lower()
         closing = bool(m[1] or m[4])
         if tag in UNSEEN and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else at if tag == "head" else len(page)
+            if tag in RAW or not (m[3] or m[6] or "").endswith("/"):
+                at = _after_unseen(page, tag, at, endless)
         elif tag == "a":
             link = 0 if closing else 1
         elif tag == "br":
@@ -195,6 +225,8 @@ def blocks(page: str) -> list[Block]:
             elif not (m[3] or m[6] or "").endswith("/"):
                 labels = _labels(m[3] or m[6] or "")
                 name = ".".join([tag, *(w for _, words in labels for w in words)])
+                while path and tree[path[-1]].tag in IMPLIED_ENDS.get(tag, ()):
+                    path.pop()
                 in_article = any(tree[i].tag in ("article", "main") for i in path)
                 tree.append(_Container(tag, name, _around(tag, labels, in_article), path.copy()))
                 path.append(len(tree) - 1)
