@@ -1,11 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that tell the classes apart; words without a
-significant association are left out, so a long text isn't drowned in its ordinary words.  The
-examples lie in an inverted index cut into blocks, each with the largest weight a word has in it.
-A block whose bound can't beat the current k-th neighbour is skipped, so the neighbours are exact.
-They vote by closeness, and the votes are calibrated on the examples themselves, each scored
-without its own vote.
+Examples and texts are TF-IDF vectors over all words.  A word weighs more, the more its presence among
+the examples depends on the label, so a long text isn't drowned in its ordinary words.  The examples
+lie in an inverted index cut into blocks, each with the largest weight a word has in it.  A block whose
+bound can't beat the current k-th neighbour is skipped, so the neighbours are exact.  Words that many
+examples hold have their weights written out for every example, which is quicker to add up than a long
+list.  The neighbours vote by closeness, and the votes are calibrated on the examples themselves, each scored without its own vote.
 """
 
 from __future__ import annotations
@@ -37,21 +37,14 @@ def copy_key(text: str) -> int:
     return min((zlib.crc32(b" ".join(w[i:i + 3])) for i in range(max(len(w) - 2, 1))), default=0)
 
 
-def telling_words(counts: list[Counter], labels: np.ndarray, limit: float) -> list[bytes]:
-    """Words whose presence depends on the label: likelihood ratio of at least ``limit``."""
-    totals = [int((labels == v).sum()) for v in (0, 1)]
-    seen = [Counter(), Counter()]
-    for count, label in zip(counts, labels):
-        seen[int(label)].update(count.keys())
-    out = []
-    for word in seen[0].keys() | seen[1].keys():
-        have = [seen[0][word], seen[1][word]]
-        table = np.array([have, [t - h for t, h in zip(totals, have)]], float)
-        expected = table.sum(1)[:, None] * table.sum(0)[None] / max(table.sum(), 1)
-        full = table > 0
-        if 2 * (table[full] * np.log(table[full] / expected[full])).sum() >= limit:
-            out.append(word)
-    return sorted(out)
+def association(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How strongly the presence of each word depends on the label: the likelihood ratio.
+
+    ``present`` has a row per label with the examples that hold each word, ``totals`` their number.
+    """
+    table = np.stack([present, totals[:, None] - present]).astype(float)
+    expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / max(totals.sum(), 1)
+    return 2 * (table * np.log(np.where(table > 0, table, 1) / np.where(table > 0, expected, 1))).sum((0, 1))
 
 
 @dataclass
@@ -59,11 +52,13 @@ class ExampleIndex:
     """Block-max inverted index of labelled examples."""
 
     vocabulary: dict[bytes, int]
-    idf: np.ndarray
+    factor: np.ndarray  # weight of each word
     ids: np.ndarray
     labels: np.ndarray
     block: int
-    #: postings by word and block: [start[w, b], start[w, b + 1]) in examples and weights
+    #: weights of the first, most common words in every example
+    common: np.ndarray
+    #: postings of all words by word and block: [start[w, b], start[w, b + 1]) in examples and weights
     start: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
@@ -79,7 +74,7 @@ class ExampleIndex:
 
     def _weigh(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         terms = np.fromiter((self.vocabulary[w] for w in counts), np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.factor[terms]
         return terms, weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray,
@@ -88,14 +83,18 @@ class ExampleIndex:
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         if not len(terms):
             return best, cosines
+        is_rare = terms >= len(self.common)
+        rare = terms[is_rare]
         bounds = weights @ self.peak[terms]
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= (cosines[-1] + 1e-9 if len(best) == self.k else 0):
+            if bounds[b] <= (cosines[-1] - 1e-6 if len(best) == self.k else 0):
                 break
-            found = np.zeros(self.block)
-            for t, w in zip(terms, weights):
-                s, e = self.start[t, b], self.start[t, b + 1]
-                found[self.examples[s:e] - b * self.block] += w * self.weights[s:e]
+            begin, sizes = self.start[rare, b], self.start[rare, b + 1] - self.start[rare, b]
+            ahead = np.cumsum(sizes) - sizes
+            at = np.arange(int(sizes.sum())) + np.repeat(begin - ahead, sizes)
+            found = weights[~is_rare].astype(np.float32) @ self.common[terms[~is_rare], b * self.block:(b + 1) * self.block]
+            found = found + np.bincount(self.examples[at] - b * self.block,
+                                        np.repeat(weights[is_rare], sizes) * self.weights[at], self.block)
             hit = np.flatnonzero(found)
             best = np.concatenate([best, hit + b * self.block])
             cosines = np.concatenate([cosines, found[hit]])
@@ -120,34 +119,41 @@ class ExampleIndex:
 
 
 def build_index(ids: list[int], texts: list[str], labels: np.ndarray, weights: np.ndarray,
-                k: int = 25, block: int = 64, association: float = 30.0) -> ExampleIndex:
+                k: int = 25, block: int = 1024) -> ExampleIndex:
     """Index the examples and calibrate the votes.  Without examples every score is a half.
 
-    ``association`` is the likelihood ratio a word needs; 30 lets fewer than one of a million
-    unrelated words pass.  Copies of a text count once for it, or all their words would seem telling.
+    Copies of a text count once for the association of words, or all their words would seem telling.
     """
     counts = [Counter(words(t or "")) for t in texts]
+    holding = Counter(w for c in counts for w in c)
+    vocabulary = {w: i for i, w in enumerate(sorted(holding, key=lambda w: (-holding[w], w)))}
+    present = np.zeros((2, len(vocabulary)))
     first = sorted({copy_key(t or ""): i for i, t in reversed([*enumerate(texts)])}.values())
-    telling = telling_words([counts[i] for i in first], labels[first], association)
-    vocabulary = {w: i for i, w in enumerate(telling)}
-    counts = [Counter({w: n for w, n in c.items() if w in vocabulary}) for c in counts]
-    present = Counter(w for c in counts for w in c)
-    idf = np.array([np.log((1 + len(texts)) / (1 + present[w])) + 1 for w in vocabulary])
+    for i in first:
+        present[int(labels[i]), [vocabulary[w] for w in counts[i]]] += 1
+    totals = np.bincount(np.asarray(labels)[first].astype(int), minlength=2) if first else np.zeros(2)
+    idf = np.log((1 + len(first)) / (1 + present.sum(0))) + 1
+    # A ratio of up to about 6 is common by chance alone.
+    factor = idf * (0.1 + np.maximum(association(present, totals) - 6, 0)) ** 2
     blocks = len(texts) // block + 1
     prior = float((weights * labels).sum() / max(weights.sum(), 1e-9)) if len(texts) else 0.5
-    index = ExampleIndex(vocabulary, idf, np.array(ids, np.int64), labels, block,
-                         np.zeros((len(vocabulary), blocks + 1), np.int64), np.zeros(0, np.int64),
-                         np.zeros(0), np.zeros((len(vocabulary), blocks)), k, prior)
+    n_common = sum(n > len(texts) / 20 for n in holding.values())
+    index = ExampleIndex(vocabulary, factor, np.array(ids, np.int64), labels, block,
+                         np.zeros((n_common, blocks * block), np.float32),
+                         np.zeros((len(vocabulary), blocks + 1), np.int32), np.zeros(0, np.int32),
+                         np.zeros(0), np.zeros((len(vocabulary), blocks), np.float32), k, prior)
     vectors = [index._weigh(c) for c in counts]
     if vectors and vocabulary:
         terms = np.concatenate([t for t, _ in vectors])
         values = np.concatenate([w for _, w in vectors])
         owner = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
         order = np.lexsort((owner, terms))
-        terms, index.examples, index.weights = terms[order], owner[order], values[order]
+        terms, index.examples, index.weights = terms[order], owner[order].astype(np.int32), values[order]
         key = terms * (blocks + 1) + index.examples // block
-        index.start = np.searchsorted(
-            key, np.arange(len(vocabulary))[:, None] * (blocks + 1) + np.arange(blocks + 1))
+        index.start = np.searchsorted(key, np.arange(len(vocabulary))[:, None] * (blocks + 1)
+                                      + np.arange(blocks + 1)).astype(np.int32)
+        often = terms < n_common
+        index.common[terms[often], index.examples[often]] = index.weights[often]
         np.maximum.at(index.peak, (terms, index.examples // block), index.weights)
     if len(texts):
         votes = np.array([index.vote(*index.nearest(*v, without=i))
@@ -170,8 +176,9 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text",
           out: str = "toxicity") -> DataFrame:
     """``df`` with ``out``: the probability of being toxic and the examples that speak for it.
 
-    Texts without any telling word, null and empty ones among them, have no neighbours and get
-    the calibrated prior.  A column named ``out`` is replaced.
+    Texts without any word of the examples, null and empty ones among them, have no neighbours and get
+    the calibrated prior.  Equally near examples count in order of their ids.  A very long text is read
+    whole, and repeated rows each get their score.  A column named ``out`` is replaced.
     """
     short_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(index)
