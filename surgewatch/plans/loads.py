@@ -188,7 +188,7 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return wh
 
 
-def _run_day_rows(wh: Warehouse, s: Settings) -> DataFrame:
+def run_day_rows(wh: Warehouse, s: Settings) -> DataFrame:
     return (wh.gap_table().where(F.col("run_date") == F.lit(s.today))
             .select("run_date", *[c for c in wh.gap_table().columns if c != "run_date"]))
 
@@ -290,7 +290,7 @@ def reload_table(spark: SparkSession, tables_dir: str, settings: Settings | None
     return wh.fact_table()
 
 
-def _gap_warehouse(spark: SparkSession, t: TableSet, purpose: str) -> Warehouse:
+def gap_warehouse(spark: SparkSession, t: TableSet, purpose: str) -> Warehouse:
     wh = _warehouse(spark, purpose)
     wh.append_gap_rows(t.gap_history())
     return wh
@@ -301,7 +301,7 @@ def write_run_snapshot(spark: SparkSession, tables_dir: str,
     """The whole gap table, started from the stored history, after writing today's run."""
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
-    wh = _gap_warehouse(spark, t, "snapshot")
+    wh = gap_warehouse(spark, t, "snapshot")
     wh.write_run_snapshot(run_rows(t, s)[1], s.today, s.as_of_utc)
     return wh.gap_table()
 
@@ -323,11 +323,11 @@ def daily_pull_and_coverage(spark: SparkSession, tables_dir: str,
     coverage, with the recorded model, on the table so loaded."""
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
-    wh = _gap_warehouse(spark, t, "daily")
+    wh = gap_warehouse(spark, t, "daily")
     wh.append_facts(t.search_facts())
     ingest_day(wh, t.search_pages(), s)
     report_run(*daily_coverage_run(wh, t, s, with_model=True))
-    return _run_day_rows(wh, s)
+    return run_day_rows(wh, s)
 
 
 REPLAY_FIRST_RUN = dt.date(2024, 12, 21)
@@ -339,7 +339,7 @@ def replay_coverage_runs(spark: SparkSession, tables_dir: str, settings: Setting
                          last_run: dt.date = REPLAY_LAST_RUN) -> DataFrame:
     """The replayed days of the gap table, started from the stored history."""
     t = open_tables(spark, tables_dir)
-    wh = _gap_warehouse(spark, t, "replay")
+    wh = gap_warehouse(spark, t, "replay")
     replay(wh, t, first_run, last_run, settings_or_default(settings))
     return wh.gap_table().where(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
 
@@ -347,11 +347,11 @@ def replay_coverage_runs(spark: SparkSession, tables_dir: str, settings: Setting
 def _coverage_entry(spark, tables_dir, settings, with_model):
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
-    wh = _gap_warehouse(spark, t, "coverage")
+    wh = gap_warehouse(spark, t, "coverage")
     summary, metrics = daily_coverage_run(wh, t, s, with_model=with_model,
                                           facts=t.search_facts())
     report_run(summary, metrics)
-    return _run_day_rows(wh, s)
+    return run_day_rows(wh, s)
 
 
 def report_run(summary: DataFrame, metrics: DataFrame) -> None:

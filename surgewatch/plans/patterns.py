@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgewatch.config import Settings
-from surgewatch.operators import demand, matching, positions, series, waiting, word_groups
+from surgewatch.operators import click_appeal, demand, matching, positions, series, waiting, word_groups
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import eligible_of, trends_of
 from surgewatch.plans.sql_fragments import ARTICLES, MATCHING, SERIES, tokens_sql, with_ctes
@@ -62,6 +65,47 @@ def words_that_trend_together(spark: SparkSession, tables_dir: str, settings: Se
     return word_groups.closed_groups(matching.query_tokens(trends_of(open_tables(spark, tables_dir), s), s))
 
 
+def headline_click_appeal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which articles searchers see but don't click, compared with the normal rate at their place."""
+    t = open_tables(spark, tables_dir)
+    return click_appeal.click_appeal(t.search_facts(), t.articles())
+
+
+RATIOS, FLOORS, RUN_DAYS = (2, 3, 4, 5), (20, 50, 100), (2, 3)
+
+
+def detection_settings_comparison(spark: SparkSession, tables_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Trends and story gaps that the daily job would report under other spike settings.
+
+    Ratios are worked out once, under the loosest settings; a trend that several settings find is
+    matched once.
+    """
+    s = settings_or_default(settings)
+    t = open_tables(spark, tables_dir)
+    facts = t.search_facts()
+    loosest = s.with_(min_spike_ratio=float(min(RATIOS)), min_impressions=min(FLOORS), min_run_days=min(RUN_DAYS))
+    spikes = materialize(series.spike_days(series.daily_series(facts, s), loosest,
+                                           axis=series.fact_date_axis(facts, s)), "spike-days")
+    chosen = F.explode(F.array(*[F.struct(F.lit(r).alias("min_ratio"), F.lit(i).alias("min_impressions"))
+                                 for r, i in product(RATIOS, FLOORS)])).alias("chosen")
+    marked = (spikes.select("*", chosen)
+              .where("spike_ratio >= chosen.min_ratio AND impressions >= chosen.min_impressions")
+              .withColumn("query", F.struct("chosen.*", "query")).drop("chosen"))
+    runs = materialize(series.trend_episodes(marked, loosest).select("query.*", "trend_onset_date", "run_days"), "runs")
+    trends = matching.matchable_trends(runs.select(*matching.TREND_KEY).distinct(), s)
+    matches = matching.jaccard_only_matches(matching.similarity_candidates(trends, eligible_of(t, s), s), s)
+    state = (trends.select(*matching.TREND_KEY)
+             .join(matches.select(*matching.TREND_KEY).distinct().withColumn("covered", F.lit(True)),
+                   matching.TREND_KEY, "left").select(*matching.TREND_KEY, F.coalesce("covered", F.lit(False)).alias("covered")))
+    days = F.explode(F.array(*[F.lit(n) for n in RUN_DAYS])).alias("min_days")
+    setting = ["min_ratio", "min_impressions", "min_days"]
+    counts = (runs.select("*", days).where("run_days >= min_days").join(state, matching.TREND_KEY, "left")
+              .groupBy(*setting).agg(F.count(F.lit(1)).alias("n_trends"), F.countDistinct("query").alias("n_queries"),
+                                     F.count_if("covered").alias("n_covered"), F.count_if(~F.col("covered")).alias("n_uncovered")))
+    every = spark.createDataFrame([*product(RATIOS, FLOORS, RUN_DAYS)], "min_ratio int, min_impressions int, min_days int")
+    return every.join(counts, setting, "left").fillna(0)
+
+
 # Plain-SQL statements.
 LASTING_DEMAND_CHANGES_SQL = with_ctes(SERIES).rstrip() + """, busy AS (
   SELECT * FROM grid WHERE query IN (SELECT query FROM grid WHERE impressions >= 50 GROUP BY 1 HAVING count(*) >= 7)
@@ -118,3 +162,20 @@ WORDS_THAT_TREND_TOGETHER_SQL = "WITH RECURSIVE " + SERIES + f""", t AS (
 SELECT array_to_string(c.w, ' ') AS words, CAST(len(c.w) AS INTEGER) AS n_words, count(*) AS n_trends,
        min(trend_onset_date) AS first_onset, max(trend_onset_date) AS last_onset
 FROM closed c JOIN t ON list_has_all(t.w, c.w) GROUP BY c.w HAVING count(*) >= 2"""
+HEADLINE_CLICK_APPEAL_SQL = """WITH used AS (
+  SELECT a.article_id, a.headline, f.impressions, f.clicks, CAST(floor(f.position) AS BIGINT) AS p
+  FROM search_facts f JOIN articles a ON a.article_id <> ''
+   AND regexp_extract(lower(f.page), '/story/([^/?#]*)', 1) = lower(a.article_id)
+  WHERE f.clicks IS NOT NULL AND f.impressions > 0 AND f.position >= 1
+), places AS (SELECT p, sum(impressions) AS i, sum(clicks) AS c FROM used GROUP BY 1
+), spans AS (
+  SELECT a.p AS a, b.p AS b, sum(x.c) / sum(x.i) AS rate
+  FROM places a JOIN places b ON a.p <= b.p JOIN places x ON x.p BETWEEN a.p AND b.p GROUP BY 1, 2
+), rates AS (
+  SELECT p, max(low) AS rate FROM (
+    SELECT x.p, s.b, min(s.rate) AS low FROM places x JOIN spans s ON s.a <= x.p AND s.b >= x.p GROUP BY 1, 2)
+  GROUP BY 1)
+SELECT article_id, headline, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       sum(impressions * rate) AS expected_clicks,
+       CASE WHEN sum(impressions * rate) > 0 THEN sum(clicks) / sum(impressions * rate) END AS click_index
+FROM used JOIN rates USING (p) GROUP BY 1, 2"""

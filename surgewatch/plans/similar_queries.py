@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgewatch.config import Settings
 from surgewatch.functions.text import strip_unicode
-from surgewatch.operators import similar_queries
-from surgewatch.plans.common import open_tables
+from surgewatch.operators import confirm, matching, nicknames, reports, series, similar_queries
+from surgewatch.operators.ranking import rank_in_order
+from surgewatch.plans.common import open_tables, settings_or_default
+from surgewatch.plans.coverage import eligible_of, trends_of
+from surgewatch.plans.loads import gap_warehouse, report_run, run_day_rows
 from surgewatch.plans.sql_fragments import WS_CLASS, strip_sql
 from surgewatch.session import materialize
 
@@ -28,6 +32,40 @@ def misspelt_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_queries.misspelt(materialize(totals, "query-totals"))
 
 
+def coverage_run_with_nicknames(spark: SparkSession, tables_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Today's gap rows after a daily run that also matches articles naming a trend differently."""
+    s = settings_or_default(settings)
+    t = open_tables(spark, tables_dir)
+    trends, articles = trends_of(t, s), eligible_of(t, s)
+    named = materialize(nicknames.trend_names(trends, queries_with_same_meaning(spark, tables_dir), s), "trend-names")
+    candidates = materialize(nicknames.named_candidates(named, articles, s), "candidates")
+    confirmed = confirm.confirm_with_fallback(confirm.recorded_verdicts(candidates, t.model_answers()), s)
+    matchable = trends.join(named.select(*matching.TREND_KEY).distinct(), matching.TREND_KEY, "left_semi")
+    warehouse = gap_warehouse(spark, t, "nicknames")
+    warehouse.write_run_snapshot(matching.gap_rows(matchable, confirmed, articles), s.today, s.as_of_utc)
+    stored = run_day_rows(warehouse, s)
+    report_run(reports.gap_status_summary(stored), reports.run_metrics(trends, stored, s))
+    return stored.join(candidates.drop("score"), matching.PAIR_KEY, "left").select(*stored.columns, "matched_name")
+
+
+def uncovered_stories(spark: SparkSession, tables_dir: str, settings: Settings | None = None) -> DataFrame:
+    """One lead per story nobody covered, whatever its phrasings, newest first."""
+    s = settings_or_default(settings)
+    t = open_tables(spark, tables_dir)
+    facts = t.search_facts()
+    spikes = materialize(series.spike_days(series.daily_series(facts, s), s, axis=series.fact_date_axis(facts, s)), "spike-days")
+    trends = materialize(matching.matchable_trends(series.trend_episodes(spikes, s), s), "trends")
+    matches = matching.jaccard_only_matches(matching.similarity_candidates(trends, eligible_of(t, s), s), s)
+    same = queries_with_same_meaning(spark, tables_dir).select("query_a", "query_b")
+    pairs = same.union(nicknames.similar_wording(trends.select("query", "tokens").distinct()))
+    daily = (trends.select(*matching.TREND_KEY, "last_spike_date").join(spikes.select("query", "date", "impressions"), "query")
+             .where("date BETWEEN trend_onset_date AND last_spike_date")
+             .groupBy(*matching.TREND_KEY).agg(F.sum("impressions").alias("impressions")))
+    stories = nicknames.uncovered_stories(trends, pairs, matches, daily)
+    order = [F.col("first_onset").desc(), F.col("peak_impressions").desc(), F.col("lead_query"), F.col("lead_onset")]
+    return rank_in_order(stories, order, "story_rank", ties="row_number")
+
+
 # Plain-SQL statements: every pair of queries compared.
 QUERIES_WITH_SAME_MEANING_SQL = """WITH p AS (
   SELECT DISTINCT lower(query) AS query, page FROM search_facts WHERE impressions > 0
