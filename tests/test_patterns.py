@@ -3,6 +3,7 @@ its searches and articles are made up here."""
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -34,8 +35,18 @@ def test_misspellings_are_counted_with_the_right_spelling(spark):
 def test_swapped_characters_may_be_edited_again():
     assert similar_queries.edit_distance("ca", "abc") == 2
     assert similar_queries.edit_distance("storm", "strom") == 1 and similar_queries.edit_distance("", "abc") == 3
-    pairs = [("abcdefgh", "badcefgh"), ("harborca", "harborabc"), ("lighthouse keeper x", "ilghthouse keeper"), ("a" * 30, "a" * 28)]
-    assert all(similar_queries.spelling_keys(a) & similar_queries.spelling_keys(b) for a, b in pairs)
+
+
+def test_texts_within_two_edits_share_a_key():
+    rng = random.Random(6)
+    for _ in range(3_000):
+        text = "".join(rng.choice("abc ") for _ in range(rng.randint(9, 32)))
+        other = text
+        for _ in range(2):
+            i, new = rng.randrange(len(other) - 1), rng.choice("abc ")
+            other = rng.choice([other[:i] + other[i + 1:], other[:i] + new + other[i:], other[:i] + new + other[i + 1:],
+                                other[:i] + other[i + 1] + other[i] + other[i + 2:]])
+        assert similar_queries.spelling_keys(text) & similar_queries.spelling_keys(other), (text, other)
 
 
 def test_weekly_rhythm_is_followed_value_by_value(spark):
