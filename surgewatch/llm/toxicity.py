@@ -77,24 +77,38 @@ class ExampleIndex:
         weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.factor[terms]
         return terms, weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray,
-                without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Example numbers and cosines of the k nearest examples with a word in common."""
+    def by_common_words(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common words add to the cosine of each text (row) with each example."""
+        rows = np.zeros((len(vectors), len(self.common)), np.float32)
+        for row, (terms, weights) in zip(rows, vectors):
+            often = terms < len(self.common)
+            row[terms[often]] = weights[often]
+        return rows @ self.common
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1,
+                shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Example numbers and cosines of the k nearest examples with a word in common.
+
+        ``shared`` is the text's row of ``by_common_words``, if it has been worked out before.
+        """
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         if not len(terms):
             return best, cosines
-        is_rare = terms >= len(self.common)
-        rare = terms[is_rare]
-        bounds = weights @ self.peak[terms]
+        if shared is None:
+            shared = self.by_common_words([(terms, weights)])[0]
+        rare = terms >= len(self.common)
+        terms, weights = terms[rare], weights[rare]
+        bounds = weights @ self.peak[terms] + shared.reshape(-1, self.block).max(1)
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= (cosines[-1] - 1e-6 if len(best) == self.k else 0):
                 break
-            begin, sizes = self.start[rare, b], self.start[rare, b + 1] - self.start[rare, b]
+            begin, sizes = self.start[terms, b], self.start[terms, b + 1] - self.start[terms, b]
             ahead = np.cumsum(sizes) - sizes
             at = np.arange(int(sizes.sum())) + np.repeat(begin - ahead, sizes)
-            found = weights[~is_rare].astype(np.float32) @ self.common[terms[~is_rare], b * self.block:(b + 1) * self.block]
-            found = found + np.bincount(self.examples[at] - b * self.block,
-                                        np.repeat(weights[is_rare], sizes) * self.weights[at], self.block)
+            found = shared[b * self.block:(b + 1) * self.block] + np.bincount(
+                self.examples[at] - b * self.block, np.repeat(weights, sizes) * self.weights[at], self.block)
+            if len(best) == self.k:
+                found[found < cosines[-1] - 1e-6] = 0
             hit = np.flatnonzero(found)
             best = np.concatenate([best, hit + b * self.block])
             cosines = np.concatenate([cosines, found[hit]])
@@ -110,12 +124,19 @@ class ExampleIndex:
         toxic = (closeness * self.labels[best]).sum() + self.prior
         return float(np.log(toxic / max(closeness.sum() + 1 - toxic, 1e-9)))
 
+    def scores(self, texts: list[str]) -> list[tuple[float, list[dict]]]:
+        """Probability of each text, with the examples that speak for it."""
+        vectors, out = [self.vector(t) for t in texts], []
+        for (terms, weights), shared in zip(vectors, self.by_common_words(vectors)):
+            best, cosines = self.nearest(terms, weights, shared=shared)
+            chance = _sigmoid(np.array(self.slope * self.vote(best, cosines) + self.offset))
+            out.append((float(chance), [
+                {"doc_id": int(self.ids[i]), "cosine": float(c), "toxic": int(self.labels[i])}
+                for i, c in zip(best, cosines)]))
+        return out
+
     def score(self, text: str) -> tuple[float, list[dict]]:
-        best, cosines = self.nearest(*self.vector(text))
-        chance = _sigmoid(np.array(self.slope * self.vote(best, cosines) + self.offset))
-        return float(chance), [
-            {"doc_id": int(self.ids[i]), "cosine": float(c), "toxic": int(self.labels[i])}
-            for i, c in zip(best, cosines)]
+        return self.scores([text])[0]
 
 
 def build_index(ids: list[int], texts: list[str], labels: np.ndarray, weights: np.ndarray,
@@ -156,8 +177,11 @@ def build_index(ids: list[int], texts: list[str], labels: np.ndarray, weights: n
         index.common[terms[often], index.examples[often]] = index.weights[often]
         np.maximum.at(index.peak, (terms, index.examples // block), index.weights)
     if len(texts):
-        votes = np.array([index.vote(*index.nearest(*v, without=i))
-                          for i, v in enumerate(vectors)])
+        votes = np.zeros(len(texts))
+        for begin in range(0, len(texts), 500):
+            some = vectors[begin:begin + 500]
+            for i, (vector, shared) in enumerate(zip(some, index.by_common_words(some)), begin):
+                votes[i] = index.vote(*index.nearest(*vector, without=i, shared=shared))
         index.slope, index.offset = _logistic(votes, labels, weights)
     return index
 
@@ -187,7 +211,7 @@ def score(df: DataFrame, index: ExampleIndex, text: str = "text",
 
     @F.arrow_udf("score double, examples array<struct<doc_id: bigint, cosine: double, toxic: int>>")
     def scores(texts: pa.Array) -> pa.Array:
-        found = (shared.value.score(t or "") for t in texts.to_pylist())
+        found = shared.value.scores([t or "" for t in texts.to_pylist()])
         return pa.array([{"score": s, "examples": e} for s, e in found], kind)
 
     return df.withColumn(out, scores(F.col(text)))
