@@ -114,7 +114,7 @@ LASTING_DEMAND_CHANGES_SQL = with_ctes(SERIES).rstrip() + """, busy AS (
          median(g.impressions) FILTER (WHERE g.n >= c.n) AS new_level
   FROM busy g, dates c WHERE c.n >= 14 AND c.n <= (SELECT count(*) FROM dates) - 14 GROUP BY 1, 2
 ), costs AS (
-  SELECT c.*, (SELECT 0) AS z, sum(abs(g.impressions - CASE WHEN g.date < c.change_date THEN old_level ELSE new_level END)) AS cost
+  SELECT c.*, sum(abs(g.impressions - CASE WHEN g.date < c.change_date THEN old_level ELSE new_level END)) AS cost
   FROM cuts c JOIN busy g USING (query) GROUP BY ALL)
 SELECT query, change_date, old_level, new_level,
        CASE WHEN new_level >= 3 * old_level THEN 'up' WHEN old_level >= 3 * new_level THEN 'down' ELSE 'none' END AS direction
