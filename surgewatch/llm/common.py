@@ -36,7 +36,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
     """(doc_id, text, label) of at most ``per_class`` training documents of each class.
 
     Held-out ids are left out.  The sample is the first ids by hash, so it is the same on every
-    run; it is small enough to broadcast.  The second result counts all training labels of each
+    run.  Of documents with the same id only the text with the smallest hash is taken, so the sample
+    stays within its bound however often an id repeats.  The second result counts all training labels of each
     class, from which a model takes its class weights.
     """
     usable = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
@@ -47,5 +48,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
         part = (usable.where(F.col("label") == value)
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
         chosen = part if chosen is None else chosen.union(part)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+              .select("doc_id", "text", "label"))
     return sample, counts

@@ -80,13 +80,12 @@ def build_index(documents: DataFrame, terms: dict[bytes, int], doc_id: str = "do
     return materialize(rows.mapInArrow(build, SEGMENT_COLUMNS), "positions")
 
 
-def find_phrases(keys: np.ndarray, sizes: np.ndarray, phrases: np.ndarray,
-                 widths: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """(phrase, position) of every occurrence of ``phrases`` in one segment.
+def _rarest_places(keys: np.ndarray, sizes: np.ndarray, phrases: np.ndarray,
+                   widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each phrase's rarest word stands: (phrase, position), one row per posting.
 
-    ``keys`` are the sorted postings, term << 32 | position; ``sizes`` the postings per term.  A
-    phrase is a row of term numbers, padded by 0 beyond its width.  With ``slack`` each word may
-    stand up to that many words away from its place (a proximity match).
+    Before them come the numbers of the phrases whose words all occur, to which ``phrase`` refers,
+    and the columns of these phrases from the rarest word on.
     """
     counts = np.where(np.arange(phrases.shape[1]) < widths[:, None], sizes[phrases], 1 << 40)
     possible = np.flatnonzero((counts > 0).all(axis=1))
@@ -98,20 +97,67 @@ def find_phrases(keys: np.ndarray, sizes: np.ndarray, phrases: np.ndarray,
     many = counts[rows, rarest]
     owner = np.repeat(rows, many)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
-    at = (keys[np.repeat(first, many) + nth] & 0xFFFFFFFF) - rarest[owner]
+    return possible, by_rarity, owner, keys[np.repeat(first, many) + nth] & 0xFFFFFFFF
+
+
+def find_phrases(keys: np.ndarray, sizes: np.ndarray, phrases: np.ndarray,
+                 widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(phrase, position) of every exact occurrence of ``phrases`` in one segment.
+
+    ``keys`` are the sorted postings, term << 32 | position; ``sizes`` the postings per term.  A
+    phrase is a row of term numbers, padded by 0 beyond its width.
+    """
+    possible, by_rarity, owner, at = _rarest_places(keys, sizes, phrases, widths)
+    phrases, widths = phrases[possible], widths[possible]
+    at = at - by_rarity[owner, 0]
     for turn in range(1, phrases.shape[1]):
         column = by_rarity[owner, turn]
-        used = column < widths[possible[owner]]
-        place = (phrases[owner, column].astype(np.int64) << 32) + np.maximum(at + column - slack, 0)
+        place = (phrases[owner, column].astype(np.int64) << 32) + np.maximum(at + column, 0)
         hit = np.searchsorted(keys, place)
-        near = keys[np.minimum(hit, len(keys) - 1)]
-        fits = ~used | ((hit < len(keys)) & (near >= place) & (near <= place + 2 * slack) & (at >= 0))
+        found = keys[np.minimum(hit, len(keys) - 1)] == place
+        fits = (column >= widths[owner]) | (found & (at >= 0))
         owner, at = owner[fits], at[fits]
         if not len(owner):
             break
     return possible[owner], at
 
 
+def find_near(keys: np.ndarray, sizes: np.ndarray, phrases: np.ndarray, widths: np.ndarray,
+              starts: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """(phrase, positions of its words) of every proximity match in one segment.
+
+    Some shift of the phrase puts each word within ``slack`` words of its place, in one document;
+    a word that the phrase has twice must stand there twice.  Each takes the first free place.
+    Unused columns hold -1.  ``starts`` are the documents' first positions and the segment's end.
+    """
+    possible, by_rarity, owner, at = _rarest_places(keys, sizes, phrases, widths)
+    phrases, widths = phrases[possible].astype(np.int64), widths[possible]
+    earlier = np.full(phrases.shape, -1, np.int8)
+    for column in range(1, phrases.shape[1]):
+        for before in range(column):
+            earlier[phrases[:, before] == phrases[:, column], column] = before
+    doc = np.searchsorted(starts, at, "right") - 1
+    shifts = (at - by_rarity[owner, 0])[:, None] + np.arange(-slack, slack + 1)
+    tries = np.stack([np.repeat(owner, 2 * slack + 1), np.repeat(doc, 2 * slack + 1), shifts.ravel()])
+    owner, doc, at = np.unique(tries, axis=1)
+    places = np.full((len(owner), phrases.shape[1]), -1)
+    for turn in range(phrases.shape[1]):
+        rows, column = np.arange(len(owner)), by_rarity[owner, turn]
+        twin = earlier[owner, column]
+        taken = np.where(twin >= 0, places[rows, twin], -1)
+        low = np.maximum(np.maximum(at + column - slack, starts[doc]), taken + 1)
+        high = np.minimum(at + column + slack, starts[doc + 1] - 1)
+        term, used = phrases[owner, column] << 32, column < widths[owner]
+        hit = np.searchsorted(keys, term + low)
+        near = keys[np.minimum(hit, len(keys) - 1)]
+        fits = ~used | ((near >= term + low) & (near <= term + high))
+        places[rows, column] = np.where(used, near & 0xFFFFFFFF, -1)
+        owner, doc, at, places = owner[fits], doc[fits], at[fits], places[fits]
+        if not len(owner):
+            break
+    return possible[owner], places
+
+
 def _blocks(items: DataFrame, item_id: str, text: str, size: int) -> Iterator[list[tuple]]:
     """Items with their words, as many at a time as have ``size`` words together."""
     block, total = [], 0
@@ -157,8 +203,15 @@ def search(index: DataFrame, block: list[tuple], terms: dict[bytes, int], window
             sizes[found] = counts
             keys = np.repeat(found, counts).astype(np.int64) << 32
             keys |= np.frombuffer(segment[5].as_py(), np.int32)
-            which, first = find_phrases(keys, sizes, phrases, widths, slack)
-            doc, last = np.searchsorted(starts, first, "right") - 1, first + widths[which] - 1
+            if slack:
+                which, places = find_near(keys, sizes, phrases, widths, starts, slack)
+                match, column = np.nonzero(places >= 0)
+                which, first = which[match], places[match, column]
+                last = first
+            else:
+                which, first = find_phrases(keys, sizes, phrases, widths)
+                last = first + widths[which] - 1
+            doc = np.searchsorted(starts, first, "right") - 1
             inside = last < starts[np.minimum(doc + 1, len(starts) - 1)]
             doc, item, first, last = (x[inside] for x in (doc, owners[which], first, last))
             order = np.lexsort((first, item, doc))
@@ -183,7 +236,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
     ``n_hit`` counts the words inside any occurrence of ``window`` successive words of an item, or
     of a whole shorter item; ``items`` lists the ids of the items that occur, each once, as sorted
-    strings.  With ``slack``, words may stand that many places off.  Null and empty texts have no
+    strings.  With ``slack``, each word may stand up to that many words before or after its place in the
+    passage, and only the words that match are hit.  Null and empty texts have no
     words and match nothing; nor do such items.  Items without an id mark words but aren't listed.
     Repeated rows each get their result.  ``digest`` is the text's hash, which tells apart
     documents with the same id.

@@ -22,6 +22,9 @@ from surgewatch.session import materialize
 #: A shorter repeated run, such as a licence line or a greeting, stays.
 MIN_WORDS = 25
 
+#: Passages with over one in so many of all repeated runs are joined without a shuffle.
+COMMON = 1000
+
 DOC = ["doc", "digest"]
 
 _SPACE = r"\s\u00a0\u3000"
@@ -110,6 +113,21 @@ def suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
     return found
 
 
+def _with_first(spans: DataFrame, block: list[str]) -> DataFrame:
+    """``spans`` whose ``block`` repeats, with the place where it stands ``first``.
+
+    A passage with over a thousandth of all spans doesn't send them to one task: there are fewer
+    than a thousand such passages, so their first places are broadcast.
+    """
+    first = materialize(spans.groupBy(*block).agg(F.min(F.struct(*DOC, "s")).alias("first"),
+                                                  F.count(F.lit(1)).alias("times")).where("times > 1"),
+                        "first-runs")
+    common = F.col("times") > spans.count() / COMMON
+    frequent = F.broadcast(first.where(common).drop("times"))
+    rare = spans.join(frequent, block, "left_anti").join(first.where(~common).drop("times"), block)
+    return rare.unionByName(spans.join(frequent, block))
+
+
 def copied_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 min_words: int = MIN_WORDS) -> DataFrame:
     """(doc, digest, runs): line numbers (first, last) of the runs to delete, in order."""
@@ -125,10 +143,7 @@ def copied_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                         F.col("rank").alias("tail"))
     spans = materialize(spans.join(head, [*DOC, "s", "lines"]).join(tail, [*DOC, "e", "lines"])
                         .withColumn("size", F.col("e") - F.col("s")), "line-runs")
-    block = ["size", "head", "tail"]
-    first = spans.groupBy(*block).agg(F.min(F.struct(*DOC, "s")).alias("first"),
-                                      F.count(F.lit(1)).alias("times")).where("times > 1")
-    copies = spans.join(first, block).where(F.struct(*DOC, "s") != F.col("first"))
+    copies = _with_first(spans, ["size", "head", "tail"]).where(F.struct(*DOC, "s") != F.col("first"))
     place = lines.select(*DOC, "at", "line")
     copies = (copies.select(*DOC, "s", "e").distinct()
               .join(place.withColumnsRenamed({"at": "s", "line": "from"}), [*DOC, "s"])

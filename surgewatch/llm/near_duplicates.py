@@ -25,6 +25,8 @@ from surgewatch.session import materialize
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Generator polynomial of the binary Golay code of length 23.
 GENERATOR = 0b110001110101
+#: Different fingerprints of one key that are compared pair by pair.
+PAIRED = 16
 
 
 def fingerprint(text: str, shingle: int = 3, seed: int = 42) -> int:
@@ -90,8 +92,19 @@ def with_fingerprint(df: DataFrame, text: str = "text", out: str = "print",
     return df.withColumn(out, prints(F.col(text)))
 
 
-def linked_prints(prints: DataFrame) -> DataFrame:
-    """(a, b) links that connect all fingerprints within two bits, from distinct ``print``s."""
+def _linked_neighbours(prints: DataFrame) -> DataFrame:
+    """Links between fingerprints that have a value within one bit in common."""
+    around = F.expr("transform(sequence(0, 64), i -> if(i = 64, print, print ^ shiftleft(1L, i)))")
+    return (prints.select("print", F.explode(around).alias("middle"))
+            .groupBy("middle").agg(F.collect_list("print").alias("met")).where(F.size("met") > 1)
+            .select(F.array_min("met").alias("a"), F.explode("met").alias("b")).where("a != b"))
+
+
+def linked_prints(prints: DataFrame, paired: int = PAIRED) -> DataFrame:
+    """(a, b) links that connect all fingerprints within two bits, from distinct ``print``s.
+
+    Keys with more than ``paired`` fingerprints are resolved without pairing them.
+    """
 
     @F.arrow_udf("array<bigint>")
     def keys(values: pa.Array) -> pa.Array:
@@ -99,15 +112,14 @@ def linked_prints(prints: DataFrame) -> DataFrame:
                         pa.list_(pa.int64()))
 
     keyed = prints.select("print", F.explode(keys("print")).alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("print").alias("low"), F.max("print").alias("high"))
-              .where("low != high").select("key"))
-    candidates = keyed.join(shared, "key", "left_semi").select("print").distinct()
-    around = F.expr("transform(sequence(0, 64), i -> if(i = 64, print, print ^ shiftleft(1L, i)))")
-    meeting = candidates.select("print", F.explode(around).alias("middle"))
-    return (meeting.groupBy("middle").agg(F.collect_list("print").alias("met"))
-            .where(F.size("met") > 1)
-            .select(F.array_min("met").alias("a"), F.explode("met").alias("b"))
-            .where("a != b").distinct())
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = materialize(keyed.join(sizes, "key"), "shared-keys")
+    few = shared.where(F.col("size") <= paired)
+    pairs = (few.select("key", F.col("print").alias("a"))
+             .join(few.select("key", F.col("print").alias("b")), "key")
+             .where("a < b AND bit_count(a ^ b) <= 2").select("a", "b"))
+    crowded = shared.where(F.col("size") > paired).select("print").distinct()
+    return pairs.union(_linked_neighbours(crowded)).distinct()
 
 
 def _grouped(df: DataFrame, doc_id: str, text: str, shingle: int,
@@ -124,7 +136,12 @@ def _grouped(df: DataFrame, doc_id: str, text: str, shingle: int,
 
 def membership(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                shingle: int = 3) -> DataFrame:
-    """(doc_id, print, component_id) for every row of ``df``."""
+    """(doc_id, print, component_id) for every row of ``df``.
+
+    ``component_id`` is the smallest id of the group.  Null and empty texts have the fingerprint 0 and
+    are linked like any other; repeated rows each get their result.  A row without an id takes
+    part, but a group of such rows alone has no ``component_id``.  Texts of any length are read whole.
+    """
     narrow, labelled = _grouped(df, doc_id, text, shingle)
     lowest = labelled.groupBy("component").agg(F.min("lowest").alias("component_id"))
     groups = materialize(labelled.join(lowest, "component").select("print", "component_id"),
