@@ -111,7 +111,7 @@ def linked_prints(prints: DataFrame, paired: int = PAIRED) -> DataFrame:
         return pa.array(fuzzy_keys(values.to_numpy(zero_copy_only=False).astype(np.int64)),
                         pa.list_(pa.int64()))
 
-    keyed = prints.select("print", F.explode(keys("print")).alias("key"))
+    keyed = materialize(prints.select("print", F.explode(keys("print")).alias("key")), "keys")
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(keyed.join(sizes, "key"), "shared-keys")
     few = shared.where(F.col("size") <= paired)

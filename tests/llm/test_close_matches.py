@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from surgewatch.llm import decontamination, near_duplicates
+from surgewatch.llm import decontamination, line_duplicates, near_duplicates
 from surgewatch.llm.common import labelled_sample
 
 
@@ -72,3 +72,16 @@ def test_a_labelled_id_that_repeats_gives_one_example(spark):
     sample, counts = labelled_sample(docs, labels, "toxic", 10)
     ids = [r.doc_id for r in sample.collect()]
     assert len(ids) == len(set(ids)) == sum(counts.values())
+
+
+def test_common_passages_are_joined_like_rare_ones(spark, monkeypatch):
+    rng = random.Random(9)
+    passages = ["\n".join(" ".join(rng.choices("abcdefghij", k=9)) for _ in range(4)) for _ in range(5)]
+    texts = ["\n".join(rng.choices(passages, [9, 3, 1, 1, 1], k=3)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    results = []
+    for common in (1, 30, 1_000_000):
+        monkeypatch.setattr(line_duplicates, "COMMON", common)
+        results.append(sorted(map(tuple, line_duplicates.remove_copied_lines(docs).collect())))
+    assert results[0] == results[1] == results[2]
+    assert sum(text == "" for _, text, _ in results[0]) > 20
