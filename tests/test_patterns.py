@@ -49,6 +49,18 @@ def test_texts_within_two_edits_share_a_key():
         assert similar_queries.spelling_keys(text) & similar_queries.spelling_keys(other), (text, other)
 
 
+def test_long_texts_share_keys_only_if_they_are_close():
+    ask = similar_queries.spelling_keys
+    assert not ask("what time does the pageant in halwell") & ask("what time does the shelter in halwell")
+    rng = random.Random(7)
+    towns = ["".join(rng.choice("abcdef") for _ in range(rng.randint(4, 9))) for _ in range(2_000)]
+    for n in (8, 19, 20, 21, 22, 50):
+        one, other = (f"what time does the {' '.join(rng.choices(towns, k=n))} tonight" for _ in range(2))
+        for i in range(1, len(one) - 9, 7):
+            assert ask(one) & ask(one[:i] + one[i + 1] + one[i] + one[i + 2:i + 8] + one[i + 9:])
+        assert n < 20 or not ask(one) & ask(other)
+
+
 def test_weekly_rhythm_is_followed_value_by_value(spark):
     values = [400 if n % 7 == 2 else 5 + n for n in range(40)]
     dates = [day(n + 1) for n in range(40)]
