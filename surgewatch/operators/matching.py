@@ -6,13 +6,15 @@ a positive score must share a token.  The token key is extended by a 7-day bucke
 article's publish day; a trend's window of 7 days before to 14 days after onset touches at most
 four buckets, so a trend row is copied at most four times while a frequent token is split by
 week.  The exact window bounds are a residual filter, together with a size filter: a score of
-at least t needs t * |b| <= |a| and t * |a| <= |b|.  Shared tokens are counted per pair
-(a partial hash aggregate), the score is k / (a + b - k), and only pairs above the threshold are
-joined back to the wide article columns.
+at least t needs t * |b| <= |a| and t * |a| <= |b|.  Both sides bring their whole token set, so a
+pair is scored where it meets and kept under its first shared token only.  Pairs are never shuffled
+to be scored: their number grows with trends times articles, that of the terms only with the input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,36 +94,38 @@ def _bucket(day: Column) -> Column:
 
 def similarity_candidates(matchable: DataFrame, articles: DataFrame,
                           settings: Settings = DEFAULT_SETTINGS,
-                          threshold: float | None = None) -> DataFrame:
+                          threshold: float | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Pairs in the publish window with Jaccard score >= threshold (default 0.05).
 
-    Output: trend key, article_id, display_date, shared_tokens, score (unrounded).
+    Output: trend key, article_id, display_date, shared_tokens, score (unrounded), and the columns named
+    in ``carry``: columns of the articles, or ``query_tokens`` and ``article_tokens``.
     """
     threshold = settings.candidate_threshold if threshold is None else threshold
     if threshold <= 0:
         raise ValueError("the token join needs a positive score threshold")
     trend_terms = matchable.select(
-        *TREND_KEY, F.col("n_tokens").alias("a"),
+        *TREND_KEY, F.col("tokens").alias("query_tokens"),
         F.explode("tokens").alias("token"),
         F.explode(F.sequence(
             _bucket(F.date_sub("trend_onset_date", settings.days_before_onset)),
             _bucket(F.date_add("trend_onset_date", settings.days_after_onset)))).alias("bucket"))
+    carried = [c for c in carry if c not in ("query_tokens", "article_tokens")]
     article_terms = (with_article_tokens(articles, settings)
-                     .select("article_id", "display_date", F.col("n_tokens").alias("b"),
+                     .select("article_id", "display_date", *carried, F.col("tokens").alias("article_tokens"),
                              F.explode("tokens").alias("token"),
                              _bucket(F.to_date("display_date")).alias("bucket")))
     # Jaccard never exceeds min(a, b) / max(a, b): pairs whose set sizes differ too much are
-    # dropped inside the join, before the shared-token aggregation shuffle (exact).
+    # dropped before their tokens are compared (exact).
     # The bound is divided like the score itself, so a score equal to the threshold passes both.
-    sizes_fit = F.least("a", "b") / F.greatest("a", "b") >= threshold
-    shared = (trend_terms.join(article_terms, ["token", "bucket"])
-              .where(_in_window(settings) & sizes_fit)
-              .groupBy(*PAIR_KEY, "display_date", "a", "b")
-              .agg(F.count(F.lit(1)).cast("int").alias("shared_tokens")))
-    return (shared
-            .withColumn("score", jaccard_from_counts(F.col("shared_tokens"), F.col("a"), F.col("b")))
+    a, b = F.size("query_tokens"), F.size("article_tokens")
+    near = _in_window(settings) & (F.least(a, b) / F.greatest(a, b) >= threshold)
+    shared = F.array_intersect("query_tokens", "article_tokens")
+    return (trend_terms.join(article_terms, ["token", "bucket"])
+            .where(near & (F.when(near, shared[0]) == F.col("token")))
+            .withColumn("shared_tokens", F.size(shared))
+            .withColumn("score", jaccard_from_counts(F.col("shared_tokens"), a, b))
             .where(F.col("score") >= threshold)
-            .select(*PAIR_KEY, "display_date", "shared_tokens", "score"))
+            .select(*PAIR_KEY, "display_date", "shared_tokens", "score", *carry))
 
 
 def jaccard_only_matches(candidates: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

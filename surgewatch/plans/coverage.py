@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +102,11 @@ def gap_status(spark: SparkSession, tables_dir: str, settings: Settings | None =
                     gap_status_expr(F.col("gap_hours_raw")).alias("gap_status")))
 
 
-def candidates_of(t: TableSet, s: Settings, trends: DataFrame | None = None) -> DataFrame:
+def candidates_of(t: TableSet, s: Settings, trends: DataFrame | None = None,
+                  carry: Sequence[str] = ()) -> DataFrame:
     trends = trends_of(t, s) if trends is None else trends
     return matching.similarity_candidates(matching.matchable_trends(trends, s),
-                                          eligible_of(t, s), s)
+                                          eligible_of(t, s), s, carry=carry)
 
 
 def similarity_candidates(spark: SparkSession, tables_dir: str,
