@@ -24,15 +24,12 @@ def trend_query_article_overlap(spark: SparkSession, tables_dir: str,
     article tokens not in the query."""
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
-    cands = candidates_of(t, s).select("query", "trend_onset_date", "article_id")
-    q = matching.query_tokens(cands.select("query").distinct(), s).select(
-        "query", F.col("tokens").alias("q"))
-    a = art.article_tokens(eligible_of(t, s), s).select("article_id", F.col("tokens").alias("a"))
-    return (cands.join(q, "query").join(a, "article_id")
+    q, a = "query_tokens", "article_tokens"
+    return (candidates_of(t, s, carry=[q, a])
             .select("query", "trend_onset_date", "article_id",
-                    F.array_sort(F.array_intersect("q", "a")).alias("shared"),
-                    F.array_sort(F.array_except("q", "a")).alias("query_only"),
-                    F.size(F.array_except("a", "q")).cast("int").alias("article_only_count")))
+                    F.array_sort(F.array_intersect(q, a)).alias("shared"),
+                    F.array_sort(F.array_except(q, a)).alias("query_only"),
+                    F.size(F.array_except(a, q)).cast("int").alias("article_only_count")))
 
 
 def trend_topic_groups(spark: SparkSession, tables_dir: str,
