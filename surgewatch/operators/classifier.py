@@ -9,6 +9,8 @@ aggregation), so the model can rank candidate pairs without calling the relevanc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -33,12 +35,16 @@ def pair_features(pairs: DataFrame, query_tokens: DataFrame, articles: DataFrame
     q = query_tokens.select("query", F.col("tokens").alias("q_tokens"))
     a = articles.select("article_id", "display_date", "primary_section",
                         F.col("tokens").alias("a_tokens"))
-    joined = pairs.join(q, "query").join(a, "article_id")
+    return features_of(pairs.join(q, "query").join(a, "article_id"), pairs.columns)
+
+
+def features_of(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` and features of pairs that carry both token sets, the publish time and the section."""
     shared = F.size(F.array_intersect("q_tokens", "a_tokens"))
     union = F.size(F.array_union("q_tokens", "a_tokens"))
     g = gap_hours(F.col("display_date"), F.col("trend_onset_date"))
     return joined.select(
-        *[c for c in pairs.columns],
+        *columns,
         F.when(union > 0, shared / union).otherwise(0.0).alias("score"),
         shared.cast("double").alias("shared_tokens"),
         F.size("q_tokens").cast("double").alias("n_query_tokens"),

@@ -74,8 +74,9 @@ def relevance_classifier(spark: SparkSession, tables_dir: str,
     test = examples.where(bucket < int(holdout_fraction * 100))
     model = classifier.fit_relevance(train)
     auc = classifier.held_out_auc(model, test)
-    cands = candidates_of(t, s).select("query", "trend_onset_date", "article_id")
-    features = classifier.pair_features(cands, tokens_of(cands), all_articles)
+    cands = candidates_of(t, s, carry=["primary_section", "query_tokens", "article_tokens"])
+    features = classifier.features_of(
+        cands.withColumnsRenamed({"query_tokens": "q_tokens", "article_tokens": "a_tokens"}), classifier.PAIR_KEY)
     return classifier.score_pairs(model, features).withColumn("held_out_auc", F.lit(auc))
 
 
