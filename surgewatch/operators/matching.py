@@ -155,24 +155,24 @@ def matched_gap_rows(confirmed: DataFrame, trends: DataFrame, articles: DataFram
     """Shape confirmed pairs (trend key, article_id, score) into the 13 gap columns.
 
     gap_hours is rounded to 1 place and match_score to 3, both as Python rounds; the status
-    comes from the unrounded gap.  The confirmed pairs are few, so they meet the wide article
-    columns in an inner join whose small side the adaptive planner broadcasts.
+    comes from the unrounded gap.  The pairs meet the wide article columns last, so that these are
+    not shuffled once per pair.
     """
     trend_cols = trends.select(*TREND_KEY, "spike_ratio", "peak_impressions")
     rows = (confirmed.select(*PAIR_KEY, "score")
-            .join(_article_fields(articles), "article_id")
-            .join(trend_cols, TREND_KEY))
+            .join(trend_cols, TREND_KEY)
+            .join(_article_fields(articles), "article_id"))
     return rows.select(*_gap_columns(F.lit(True)))
 
 
 def gap_rows(matchable: DataFrame, confirmed: DataFrame, articles: DataFrame) -> DataFrame:
     """Matched and no-coverage rows in one pass: a left join from the matchable trends to their
-    confirmed pairs (already joined to the article fields).  A trend without a pair keeps one
-    row with NULL article fields, score 0.0 and status no_coverage."""
-    matched = (confirmed.select(*PAIR_KEY, "score")
-               .join(_article_fields(articles), "article_id"))
+    confirmed pairs, and from there to the wide article fields, which so are not shuffled once per
+    pair.  A trend without a pair keeps one row with NULL article fields, score 0.0 and status
+    no_coverage."""
     rows = (matchable.select(*TREND_KEY, "spike_ratio", "peak_impressions")
-            .join(matched, TREND_KEY, "left"))
+            .join(confirmed.select(*PAIR_KEY, "score"), TREND_KEY, "left")
+            .join(_article_fields(articles), "article_id", "left"))
     return rows.select(*_gap_columns(F.col("article_id").isNotNull()))
 
 
