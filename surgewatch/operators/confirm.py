@@ -67,9 +67,14 @@ def recorded_verdicts(candidates: DataFrame, answers: DataFrame) -> DataFrame:
 
 def candidate_prompts(candidates: DataFrame, articles: DataFrame,
                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Candidates with the question put to the model about them."""
-    return (candidates.select(*PAIR_KEY, "score")
-            .join(articles.select("article_id", "headline", "primary_section"), "article_id")
+    """Candidates with the question put to the model about them.
+
+    Candidates that carry the headline and section of their article are not joined to it again.
+    """
+    fields = ["headline", "primary_section"]
+    if not set(fields) <= set(candidates.columns):
+        candidates = candidates.join(articles.select("article_id", *fields), "article_id")
+    return (candidates
             .withColumn("prompt", relevance_prompt(F.col("query"), F.col("headline"),
                                                    F.col("primary_section"),
                                                    settings.publication, settings.location))

@@ -24,7 +24,8 @@ def relevance_prompt(spark: SparkSession, tables_dir: str,
     """The question put to the model for each candidate pair."""
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
-    return (confirm.candidate_prompts(candidates_of(t, s), eligible_of(t, s), s)
+    candidates = candidates_of(t, s, carry=["headline", "primary_section"])
+    return (confirm.candidate_prompts(candidates, eligible_of(t, s), s)
             .select("query", "trend_onset_date", "article_id", "prompt"))
 
 
