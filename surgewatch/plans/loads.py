@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from surgewatch.config import Settings
 from surgewatch.operators import confirm, matching, reports, series
-from surgewatch.functions.times import parse_instant
+from surgewatch.operators.replay import replayed_runs
 from surgewatch.plans.common import open_tables, settings_or_default
 from surgewatch.plans.coverage import eligible_of
 from surgewatch.plans.exports import seed_rows_of
@@ -151,17 +151,11 @@ def replay(warehouse: Warehouse, tables: TableSet, first_run: dt.date, last_run:
     """Rewrite the gap snapshots of past run days, for instance after changed settings.
 
     Each day from ``first_run`` to ``last_run`` is run at 06:00 UTC on what was known by then: facts
-    loaded and articles published up to that hour.  Every day is committed on its own; other days
-    of the gap table stay as they are.
+    loaded and articles published up to that hour.  All days are worked out together and replaced once
+    their rows are complete; other days of the gap table stay as they are.
     """
-    published = parse_instant(F.col("display_date"))
-    for n in range((last_run - first_run).days + 1):
-        now = settings.midnight(first_run + dt.timedelta(days=n)) + dt.timedelta(hours=6)
-        then = settings.with_(as_of=now)
-        known = TableSet(tables.spark, tables.root, tables.articles().where(published <= F.lit(now)))
-        loaded = F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(now))
-        _, rows = run_rows(known, then, tables.search_facts().where(loaded))
-        warehouse.write_run_snapshot(rows, then.today, now)
+    rows = replayed_runs(tables.search_facts(), tables.articles(), first_run, last_run, settings)
+    warehouse.write_run_snapshots(rows, first_run, last_run)
 
 
 def seed_from_files(warehouse: Warehouse, spark: SparkSession, queries_csv: str, chart_csv: str,

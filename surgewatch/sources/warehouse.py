@@ -175,3 +175,14 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.gaps} PARTITION (run_date = DATE'{run_date}') "
                        f"SELECT {cols} FROM {view}")
         self.spark.catalog.dropTempView(view)
+
+    def write_run_snapshots(self, rows: DataFrame, first_run: dt.date, last_run: dt.date) -> None:
+        """Replace the run dates from ``first_run`` to ``last_run`` with ``rows`` (gap columns,
+        ``calculated_at`` and ``run_date``); a date without rows is left empty."""
+        with staged(rows.select(*GAP_STORAGE), "run-rows") as complete:
+            filled = {r.run_date for r in complete.select("run_date").distinct().collect()}
+            with self._overwriting("dynamic"):
+                _by_partition(complete, "run_date").write.insertInto(self.gaps, overwrite=True)
+        days = (first_run + dt.timedelta(days=n) for n in range((last_run - first_run).days + 1))
+        if empty := [f"PARTITION (run_date = DATE'{d}')" for d in days if d not in filled]:
+            self.spark.sql(f"ALTER TABLE {self.gaps} DROP IF EXISTS {', '.join(empty)}")
