@@ -52,17 +52,38 @@ def failed_trends(answers: DataFrame) -> DataFrame:
         .withColumn("trend_failed", F.lit(True))
 
 
-def recorded_verdicts(candidates: DataFrame, answers: DataFrame) -> DataFrame:
-    """Verdicts of a model whose replies are recorded in ``answers``.
+#: What ``mark_asked`` notes about both sides of the candidates.
+ASKED = ["trend_asked", "trend_failed", "article_asked"]
+
+
+def mark_asked(trends: DataFrame, articles: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Note with trends and articles whether ``answers`` holds any reply about them.
+
+    Candidates that carry these notes (``ASKED``) are joined to the replies only if there may be one:
+    their number grows with trends times articles, that of the replies need not.
+    """
+    asked = answers.groupBy(*TREND_KEY).agg(F.bool_or("failed").alias("trend_failed"), F.lit(True).alias("trend_asked"))
+    named = answers.select("article_id").distinct().withColumn("article_asked", F.lit(True))
+    return (trends.join(asked, TREND_KEY, "left").fillna(False, ["trend_failed", "trend_asked"]),
+            articles.join(named, "article_id", "left").fillna(False, ["article_asked"]))
+
+
+def recorded_verdicts(candidates: DataFrame, answers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Verdicts of a model whose replies are recorded in ``answers``, with the columns in ``carry``.
 
     No reply means "no"; the verdict is NULL for the candidates of a failed trend.
     """
     failed = F.coalesce(F.col("trend_failed"), F.lit(False))
-    return (candidates.select(*PAIR_KEY, "score")
-            .join(latest_replies(answers), PAIR_KEY, "left")
-            .join(failed_trends(answers), TREND_KEY, "left")
-            .select(*PAIR_KEY, "score", failed.alias("trend_failed"),
-                    F.when(~failed, parse_verdict(F.col("answer"))).alias("verdict")))
+    columns = [*PAIR_KEY, "score", failed.alias("trend_failed"),
+               F.when(~failed, parse_verdict(F.col("answer"))).alias("verdict"), *carry]
+    if not set(ASKED) <= set(candidates.columns):
+        return (candidates.select(*PAIR_KEY, "score", *carry)
+                .join(latest_replies(answers), PAIR_KEY, "left")
+                .join(failed_trends(answers), TREND_KEY, "left")
+                .select(*columns))
+    open_question = F.col("trend_asked") & F.col("article_asked") & ~F.col("trend_failed")
+    return (candidates.where(open_question).join(latest_replies(answers), PAIR_KEY, "left").select(*columns)
+            .union(candidates.where(~open_question).withColumn("answer", F.lit(None).cast("string")).select(*columns)))
 
 
 def candidate_prompts(candidates: DataFrame, articles: DataFrame,
@@ -141,12 +162,13 @@ def callable_verdicts(prompts: DataFrame, complete: Callable[[Sequence[str]], Se
     return materialize(verdicts, "model-verdicts") if materialise else verdicts
 
 
-def confirm_with_fallback(verdicts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def confirm_with_fallback(verdicts: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                          carry: Sequence[str] = ()) -> DataFrame:
     """Confirmed pairs: the verdict where the trend's call worked, else score >= fallback."""
     keep = ((~F.col("trend_failed") & F.coalesce(F.col("verdict"), F.lit(False)))
             | (F.col("trend_failed") & (F.col("score") >= settings.fallback_threshold)))
     return (verdicts.where(keep)
-            .select(*PAIR_KEY, "score", F.col("trend_failed").alias("via_fallback")))
+            .select(*PAIR_KEY, "score", F.col("trend_failed").alias("via_fallback"), *carry))
 
 
 def threshold_agreement(candidates: DataFrame, answers: DataFrame,

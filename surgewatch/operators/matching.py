@@ -92,37 +92,49 @@ def _bucket(day: Column) -> Column:
     return F.floor(F.unix_date(day) / BUCKET_DAYS)
 
 
+def pairs_sharing_words(trends: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                        carry: Sequence[str] = (), fits: Column | None = None) -> DataFrame:
+    """Pairs in the publish window with a keyword token in common, each once, with ``shared`` tokens.
+
+    ``trends`` have ``query_tokens`` and keep all their columns; articles bring ``article_tokens`` and those
+    named in ``carry``.  ``fits`` drops pairs before their tokens are compared.
+    """
+    trend_terms = trends.select(
+        "*", F.explode("query_tokens").alias("token"),
+        F.explode(F.sequence(
+            _bucket(F.date_sub("trend_onset_date", settings.days_before_onset)),
+            _bucket(F.date_add("trend_onset_date", settings.days_after_onset)))).alias("bucket"))
+    article_terms = (with_article_tokens(articles, settings)
+                     .select("article_id", "display_date", *carry, F.col("tokens").alias("article_tokens"),
+                             F.explode("tokens").alias("token"),
+                             _bucket(F.to_date("display_date")).alias("bucket")))
+    near = _in_window(settings) if fits is None else _in_window(settings) & fits
+    shared = F.array_intersect("query_tokens", "article_tokens")
+    return (trend_terms.join(article_terms, ["token", "bucket"])
+            .where(near & (F.when(near, shared[0]) == F.col("token")))
+            .withColumn("shared", shared))
+
+
 def similarity_candidates(matchable: DataFrame, articles: DataFrame,
                           settings: Settings = DEFAULT_SETTINGS,
                           threshold: float | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Pairs in the publish window with Jaccard score >= threshold (default 0.05).
 
     Output: trend key, article_id, display_date, shared_tokens, score (unrounded), and the columns named
-    in ``carry``: columns of the articles, or ``query_tokens`` and ``article_tokens``.
+    in ``carry``: columns of the trends or the articles, or ``query_tokens`` and ``article_tokens``.
     """
     threshold = settings.candidate_threshold if threshold is None else threshold
     if threshold <= 0:
         raise ValueError("the token join needs a positive score threshold")
-    trend_terms = matchable.select(
-        *TREND_KEY, F.col("tokens").alias("query_tokens"),
-        F.explode("tokens").alias("token"),
-        F.explode(F.sequence(
-            _bucket(F.date_sub("trend_onset_date", settings.days_before_onset)),
-            _bucket(F.date_add("trend_onset_date", settings.days_after_onset)))).alias("bucket"))
-    carried = [c for c in carry if c not in ("query_tokens", "article_tokens")]
-    article_terms = (with_article_tokens(articles, settings)
-                     .select("article_id", "display_date", *carried, F.col("tokens").alias("article_tokens"),
-                             F.explode("tokens").alias("token"),
-                             _bucket(F.to_date("display_date")).alias("bucket")))
+    of_trends = [c for c in carry if c in matchable.columns]
+    of_articles = [c for c in carry if c not in (*of_trends, "query_tokens", "article_tokens")]
     # Jaccard never exceeds min(a, b) / max(a, b): pairs whose set sizes differ too much are
     # dropped before their tokens are compared (exact).
     # The bound is divided like the score itself, so a score equal to the threshold passes both.
     a, b = F.size("query_tokens"), F.size("article_tokens")
-    near = _in_window(settings) & (F.least(a, b) / F.greatest(a, b) >= threshold)
-    shared = F.array_intersect("query_tokens", "article_tokens")
-    return (trend_terms.join(article_terms, ["token", "bucket"])
-            .where(near & (F.when(near, shared[0]) == F.col("token")))
-            .withColumn("shared_tokens", F.size(shared))
+    return (pairs_sharing_words(matchable.select(*TREND_KEY, *of_trends, F.col("tokens").alias("query_tokens")),
+                                articles, settings, of_articles, F.least(a, b) / F.greatest(a, b) >= threshold)
+            .withColumn("shared_tokens", F.size("shared"))
             .withColumn("score", jaccard_from_counts(F.col("shared_tokens"), a, b))
             .where(F.col("score") >= threshold)
             .select(*PAIR_KEY, "display_date", "shared_tokens", "score", *carry))
@@ -195,14 +207,14 @@ def gap_table_union(matched: DataFrame, uncovered: DataFrame) -> DataFrame:
 
 
 def match_coverage(trends: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS,
-                   confirm=None) -> DataFrame:
+                   confirm=None, carry: Sequence[str] = ()) -> DataFrame:
     """Trends x eligible articles -> the gap rows of one run (``gap_rows``).
 
-    ``confirm`` maps the candidate pairs to the confirmed ones; by default the stricter
-    Jaccard threshold decides (no model).
+    ``confirm`` maps the candidate pairs, with the columns in ``carry``, to the confirmed ones; by
+    default the stricter Jaccard threshold decides (no model).
     """
     matchable = matchable_trends(trends, settings)
-    candidates = similarity_candidates(matchable, articles, settings)
+    candidates = similarity_candidates(matchable, articles, settings, carry=carry)
     confirmed = (jaccard_only_matches(candidates, settings) if confirm is None
                  else confirm(candidates))
     return gap_rows(matchable, confirmed, articles)

@@ -115,19 +115,20 @@ def run_rows(tables: TableSet, settings: Settings, facts: DataFrame | None = Non
                                    settings.today, settings.search_lookback_days)
     trends = materialize(series.detect_trends(history, settings))
     articles = eligible_of(tables, settings)
-    decide = None
+    matched, decide, carry = trends, None, []
     if complete is not None:
         def decide(candidates):
             prompts = confirm.candidate_prompts(candidates, articles, settings)
             return confirm.confirm_with_fallback(
                 confirm.callable_verdicts(prompts, complete), settings)
     elif with_model:
-        answers = tables.model_answers()
+        answers, carry = tables.model_answers(), confirm.ASKED
+        matched, articles = confirm.mark_asked(trends, articles, answers)
 
         def decide(candidates):
             return confirm.confirm_with_fallback(
                 confirm.recorded_verdicts(candidates, answers), settings)
-    return trends, matching.match_coverage(trends, articles, settings, confirm=decide)
+    return trends, matching.match_coverage(matched, articles, settings, confirm=decide, carry=carry)
 
 
 def daily_coverage_run(warehouse: Warehouse, tables: TableSet, settings: Settings,

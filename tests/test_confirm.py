@@ -101,3 +101,13 @@ def test_missing_replies_count_as_no(spark):
         "query string, trend_onset_date date, article_id string, score double, prompt string")
     verdicts = confirm.callable_verdicts(prompts, lambda asked: ["yes"])
     assert sorted(r.verdict for r in verdicts.collect()) == [False, False, True]
+
+
+def test_candidates_nobody_asked_about_are_not_joined_to_the_replies(spark, candidates, answers):
+    replied = answers.where("failed OR (answer IS NOT NULL AND query != 'library hours')")
+    trends, articles = confirm.mark_asked(candidates.select("query", "trend_onset_date").distinct(),
+                                          candidates.select("article_id").distinct(), replied)
+    marked = candidates.join(trends, ["query", "trend_onset_date"]).join(articles, "article_id")
+    assert marked.where("trend_asked AND article_asked AND NOT trend_failed").count() == 3
+    got, plain = confirm.recorded_verdicts(marked, replied), confirm.recorded_verdicts(candidates, replied)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect())) and got.count() == len(CASES)
