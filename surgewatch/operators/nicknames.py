@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgewatch.config import DEFAULT_SETTINGS, Settings
+from surgewatch.functions.text import jaccard
 from surgewatch.operators.components import connected_components
-from surgewatch.operators.matching import TREND_KEY, query_tokens, similarity_candidates
+from surgewatch.operators.matching import TREND_KEY, pairs_sharing_words, query_tokens
 from surgewatch.operators.similar_queries import same_pages
 
 
@@ -22,15 +25,24 @@ def trend_names(trends: DataFrame, pairs: DataFrame, settings: Settings = DEFAUL
             .where("n_tokens > 0"))
 
 
-def named_candidates(named: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Candidates with the best score that any name of the trend has, and that name."""
-    keyed = named.select(F.struct("query", "name").alias("query"), "trend_onset_date", "tokens", "n_tokens")
-    best = F.min(F.struct((-F.col("score")).alias("rest"), (F.col("query.name") != F.col("query.query")).alias("other"),
-                          F.col("query.name").alias("name")))
-    return (similarity_candidates(keyed, articles, settings)
-            .groupBy(F.col("query.query").alias("query"), "trend_onset_date", "article_id").agg(best.alias("best"))
-            .select(*TREND_KEY, "article_id", (-F.col("best.rest")).alias("score"),
-                    F.col("best.name").alias("matched_name")))
+def named_candidates(named: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                     carry: Sequence[str] = ()) -> DataFrame:
+    """Candidates with the best score that any name of the trend has, and that name.
+
+    Each trend brings all its names to the join, so its best name is chosen where a pair is found.  Of names
+    with the same tokens only the one that wins a tie is kept.  ``carry`` names columns of the trends or articles.
+    """
+    of_trends = [c for c in carry if c in named.columns]
+    name = F.struct((F.col("name") != F.col("query")).alias("other"), "name")
+    trends = (named.groupBy(*TREND_KEY, *of_trends, "tokens").agg(F.min(name).alias("name"))
+              .groupBy(*TREND_KEY, *of_trends).agg(F.collect_list(F.struct("name", "tokens")).alias("names"))
+              .withColumn("query_tokens", F.array_sort(F.array_distinct(F.flatten("names.tokens")))))
+    best = F.array_min(F.transform("names", lambda n: F.struct(
+        (-jaccard(n["tokens"], F.col("article_tokens"))).alias("rest"), n["name"].alias("name"))))
+    return (pairs_sharing_words(trends, articles, settings, [c for c in carry if c not in of_trends])
+            .withColumn("best", best).withColumn("score", -F.col("best.rest"))
+            .where(F.col("score") >= settings.candidate_threshold)
+            .select(*TREND_KEY, "article_id", "score", F.col("best.name.name").alias("matched_name"), *carry))
 
 
 def similar_wording(queries: DataFrame, least: float = 0.5) -> DataFrame:

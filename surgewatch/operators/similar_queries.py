@@ -24,9 +24,12 @@ def query_pages(facts: DataFrame) -> DataFrame:
             .select(F.lower("query").alias("query"), "page").distinct())
 
 
-def same_pages(pages: DataFrame, least_similarity: float = 0.5, least_shared: int = 2) -> DataFrame:
+def same_pages(pages: DataFrame, least_similarity: float = 0.5, least_shared: int = 2,
+               of: DataFrame | None = None) -> DataFrame:
     """Pairs of queries that share enough of their pages (Jaccard similarity), each pair once.
 
+    With ``of`` only pairs with at least one of its queries are looked for.
+
     Every query lists its pages from the rarest to the most common.  Two queries that share at least
     m pages have one of them among all but the last m - 1 of either list, so only those parts are
     joined: a page that all queries lead to stands at the end of the lists and brings no pairs together
@@ -38,12 +41,15 @@ def same_pages(pages: DataFrame, least_similarity: float = 0.5, least_shared: in
         "query", "n", "page", "row_number() OVER (PARTITION BY query ORDER BY n_queries, page) AS place")
     must_share = F.greatest(F.lit(least_shared), F.ceil(F.col("n") * least_similarity))
     heads = ranked.where(F.col("place") <= F.col("n") - must_share + 1).select("query", "n", "page")
-    a, b = heads.alias("a"), heads.alias("b")
+    a, b = (heads if of is None else heads.join(of, "query", "left_semi")).alias("a"), heads.alias("b")
+    sides = [F.struct(f"{side}.query", f"{side}.n") for side in "ab"]
     sizes_fit = F.least("a.n", "b.n") / F.greatest("a.n", "b.n") >= least_similarity
     candidates = (a.join(b, F.col("a.page") == F.col("b.page"))
-                  .where((F.col("a.query") < F.col("b.query")) & sizes_fit)
+                  .where((F.col("a.query") < F.col("b.query") if of is None else F.col("a.query") != F.col("b.query"))
+                         & sizes_fit)
+                  .select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b")).distinct()
                   .select(F.col("a.query").alias("query_a"), F.col("b.query").alias("query_b"),
-                          F.col("a.n").alias("n_pages_a"), F.col("b.n").alias("n_pages_b")).distinct())
+                          F.col("a.n").alias("n_pages_a"), F.col("b.n").alias("n_pages_b")))
     shared = (candidates.join(pages.select(F.col("query").alias("query_a"), "page"), "query_a")
               .join(pages.select(F.col("query").alias("query_b"), "page"), ["query_b", "page"])
               .groupBy("query_a", "query_b", "n_pages_a", "n_pages_b")

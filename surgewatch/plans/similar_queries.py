@@ -36,16 +36,21 @@ def coverage_run_with_nicknames(spark: SparkSession, tables_dir: str, settings:
     """Today's gap rows after a daily run that also matches articles naming a trend differently."""
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
-    trends, articles = trends_of(t, s), eligible_of(t, s)
-    named = materialize(nicknames.trend_names(trends, queries_with_same_meaning(spark, tables_dir), s), "trend-names")
-    candidates = materialize(nicknames.named_candidates(named, articles, s), "candidates")
-    confirmed = confirm.confirm_with_fallback(confirm.recorded_verdicts(candidates, t.model_answers()), s)
+    trends, answers = trends_of(t, s), t.model_answers()
+    pages = materialize(similar_queries.query_pages(t.search_facts()), "query-pages")
+    same = similar_queries.same_pages(pages, of=trends.select("query").distinct())
+    asked, articles = confirm.mark_asked(trends, eligible_of(t, s), answers)
+    named = materialize(nicknames.trend_names(asked, same, s), "trend-names")
+    candidates = nicknames.named_candidates(named, articles, s, carry=confirm.ASKED)
+    confirmed = materialize(confirm.confirm_with_fallback(
+        confirm.recorded_verdicts(candidates, answers, carry=["matched_name"]), s, carry=["matched_name"]), "confirmed")
     matchable = trends.join(named.select(*matching.TREND_KEY).distinct(), matching.TREND_KEY, "left_semi")
     warehouse = gap_warehouse(spark, t, "nicknames")
     warehouse.write_run_snapshot(matching.gap_rows(matchable, confirmed, articles), s.today, s.as_of_utc)
     stored = run_day_rows(warehouse, s)
     report_run(reports.gap_status_summary(stored), reports.run_metrics(trends, stored, s))
-    return stored.join(candidates.drop("score"), matching.PAIR_KEY, "left").select(*stored.columns, "matched_name")
+    names = confirmed.select(*matching.PAIR_KEY, "matched_name")
+    return stored.join(names, matching.PAIR_KEY, "left").select(*stored.columns, "matched_name")
 
 
 def uncovered_stories(spark: SparkSession, tables_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from surgewatch.operators import demand, similar_queries, waiting, word_groups
+from surgewatch.operators import demand, nicknames, similar_queries, waiting, word_groups
 from surgewatch.plans import coverage, detection, loads, patterns
 from surgewatch.plans import similar_queries as plans
 from surgewatch.sources.tables import ARTICLE_SCHEMA, GAP_SCHEMA, SEARCH_FACT_SCHEMA
@@ -135,6 +136,31 @@ def test_articles_under_a_nickname_are_found(spark, tables):
         *[(*m, None) for m in missed], ("wolves", "win", 0.5, "within_24h", "timberwolves")]
 
 
+def test_best_name_of_a_trend_is_chosen_where_a_pair_is_found(spark):
+    """On ties the trend's own query wins, else the smallest name; each pair comes once."""
+    names = [("wolves", "wolves"), ("wolves", "timber wolves"), ("wolves", "wolves timber"), ("storm", "storm"), ("storm", "gale storm 7")]
+    named = nicknames.trend_names(
+        spark.createDataFrame([("wolves", day(6)), ("storm", day(6))], "query string, trend_onset_date date"),
+        spark.createDataFrame([n for n in names if n[0] != n[1]], "query_a string, query_b string"))
+    articles = spark.createDataFrame(
+        [("a", "Timber wolves win", NOW, True), ("b", "Wolves win", NOW, False), ("c", "Storm gale", NOW, False)],
+        "article_id string, headline string, display_date timestamp, seen boolean").withColumns(
+        {"url_slug": F.lit(None).cast("string"), "display_date": F.lit(day(7)).cast("timestamp")})
+    got = nicknames.named_candidates(named, articles, carry=["seen"])
+    assert rows(got) == sorted([("wolves", day(6), "a", 2 / 3, "timber wolves", True), ("wolves", day(6), "b", 0.5, "wolves", False),
+                                ("storm", day(6), "c", 1.0, "gale storm 7", False)], key=repr)
+    assert "aggregate" not in got._jdf.queryExecution().optimizedPlan().toString().lower().split("join")[0]
+
+
+def test_partners_of_some_queries_are_found_alone(spark):
+    pages = spark.createDataFrame([(q, p) for q, ps in {"a": "xy", "b": "xyz", "c": "xyz", "d": "zw"}.items() for p in ps],
+                                  "query string, page string")
+    every = rows(similar_queries.same_pages(pages))
+    of_b = similar_queries.same_pages(pages, of=spark.createDataFrame([("b",)], "query string"))
+    assert [r[:2] for r in every] == [("a", "b"), ("a", "c"), ("b", "c")]
+    assert rows(of_b) == [r for r in every if "b" in r[:2]]
+
+
 def test_phrasings_of_one_story_give_one_lead(spark, tables):
     assert rows(plans.uncovered_stories(spark, tables)) == [
         ("watch storm live", day(6), day(6), day(7), ["storm watch", "watch storm live"], 100, 330, 2),
