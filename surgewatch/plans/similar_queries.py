@@ -61,7 +61,8 @@ def uncovered_stories(spark: SparkSession, tables_dir: str, settings: Settings |
     spikes = materialize(series.spike_days(series.daily_series(facts, s), s, axis=series.fact_date_axis(facts, s)), "spike-days")
     trends = materialize(matching.matchable_trends(series.trend_episodes(spikes, s), s), "trends")
     matches = matching.jaccard_only_matches(matching.similarity_candidates(trends, eligible_of(t, s), s), s)
-    same = queries_with_same_meaning(spark, tables_dir).select("query_a", "query_b")
+    pages = similar_queries.query_pages(facts).join(trends.select("query").distinct(), "query", "left_semi")
+    same = similar_queries.same_pages(materialize(pages, "query-pages")).select("query_a", "query_b")
     pairs = same.union(nicknames.similar_wording(trends.select("query", "tokens").distinct()))
     daily = (trends.select(*matching.TREND_KEY, "last_spike_date").join(spikes.select("query", "date", "impressions"), "query")
              .where("date BETWEEN trend_onset_date AND last_spike_date")
