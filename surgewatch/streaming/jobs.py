@@ -184,7 +184,8 @@ def article_coverage(spark: SparkSession, landing: str, root: str, trends: DataF
         fresh = art.eligible_articles(art.article_scan(latest, settings), settings)
         candidates = matching.similarity_candidates(matchable, fresh, settings)
         confirmed = matching.jaccard_only_matches(candidates, settings)
-        new_rows = matching.matched_gap_rows(confirmed, matchable, fresh)
+        # Written once, as both the days to rewrite and their rows are taken from them.
+        new_rows = materialize(matching.matched_gap_rows(confirmed, matchable, fresh), "stream-matches")
         # A corrected article loses its old matches first, then gets those of its new text.
         arrived = batch.select("article_id").distinct()
         outdated = gaps.read().join(arrived, "article_id", "left_semi")
