@@ -9,6 +9,7 @@ week.  The exact window bounds are a residual filter, together with a size filte
 at least t needs t * |b| <= |a| and t * |a| <= |b|.  Both sides bring their whole token set, so a
 pair is scored where it meets and kept under its first shared token only.  Pairs are never shuffled
 to be scored: their number grows with trends times articles, that of the terms only with the input.
+Where only the coverage of a trend matters, ``with_coverage`` finds it without making pairs.
 """
 
 from __future__ import annotations
@@ -92,27 +93,44 @@ def _bucket(day: Column) -> Column:
     return F.floor(F.unix_date(day) / BUCKET_DAYS)
 
 
+def _window_buckets(settings: Settings) -> Column:
+    """One row per bucket that a trend's publish window touches."""
+    return F.explode(F.sequence(_bucket(F.date_sub("trend_onset_date", settings.days_before_onset)),
+                                _bucket(F.date_add("trend_onset_date", settings.days_after_onset))))
+
+
+def _article_terms(articles: DataFrame, settings: Settings, *carry: str) -> DataFrame:
+    """One row per article and keyword token, with all tokens of the article."""
+    return (with_article_tokens(articles, settings)
+            .select(*carry, "display_date", F.col("tokens").alias("article_tokens"),
+                    F.explode("tokens").alias("token"), _bucket(F.to_date("display_date")).alias("bucket")))
+
+
+def _best_score(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Upper bound of the score of two sets that share at most ``shared`` tokens.
+
+    It is divided like the score itself, so a score equal to a threshold passes with its bound.
+    """
+    most = F.least(shared, size_a, size_b)
+    return most / (size_a + size_b - most)
+
+
 def pairs_sharing_words(trends: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                         carry: Sequence[str] = (), fits: Column | None = None) -> DataFrame:
     """Pairs in the publish window with a keyword token in common, each once, with ``shared`` tokens.
 
     ``trends`` have ``query_tokens`` and keep all their columns; articles bring ``article_tokens`` and those
-    named in ``carry``.  ``fits`` drops pairs before their tokens are compared.
+    named in ``carry``.  ``fits`` drops pairs before their tokens are compared; it may use ``place``, the
+    position of the first shared token among ``query_tokens``.
     """
-    trend_terms = trends.select(
-        "*", F.explode("query_tokens").alias("token"),
-        F.explode(F.sequence(
-            _bucket(F.date_sub("trend_onset_date", settings.days_before_onset)),
-            _bucket(F.date_add("trend_onset_date", settings.days_after_onset)))).alias("bucket"))
-    article_terms = (with_article_tokens(articles, settings)
-                     .select("article_id", "display_date", *carry, F.col("tokens").alias("article_tokens"),
-                             F.explode("tokens").alias("token"),
-                             _bucket(F.to_date("display_date")).alias("bucket")))
+    trend_terms = (trends.select("*", F.posexplode("query_tokens").alias("place", "token"))
+                   .withColumn("bucket", _window_buckets(settings)))
+    article_terms = _article_terms(articles, settings, "article_id", *carry)
     near = _in_window(settings) if fits is None else _in_window(settings) & fits
     shared = F.array_intersect("query_tokens", "article_tokens")
     return (trend_terms.join(article_terms, ["token", "bucket"])
             .where(near & (F.when(near, shared[0]) == F.col("token")))
-            .withColumn("shared", shared))
+            .drop("place").withColumn("shared", shared))
 
 
 def similarity_candidates(matchable: DataFrame, articles: DataFrame,
@@ -128,18 +146,46 @@ def similarity_candidates(matchable: DataFrame, articles: DataFrame,
         raise ValueError("the token join needs a positive score threshold")
     of_trends = [c for c in carry if c in matchable.columns]
     of_articles = [c for c in carry if c not in (*of_trends, "query_tokens", "article_tokens")]
-    # Jaccard never exceeds min(a, b) / max(a, b): pairs whose set sizes differ too much are
-    # dropped before their tokens are compared (exact).
-    # The bound is divided like the score itself, so a score equal to the threshold passes both.
+    # Tokens before the first shared one are not shared: pairs that can't reach the threshold any more
+    # are dropped before their tokens are compared (exact).
     a, b = F.size("query_tokens"), F.size("article_tokens")
     return (pairs_sharing_words(matchable.select(*TREND_KEY, *of_trends, F.col("tokens").alias("query_tokens")),
-                                articles, settings, of_articles, F.least(a, b) / F.greatest(a, b) >= threshold)
+                                articles, settings, of_articles, _best_score(a - F.col("place"), a, b) >= threshold)
             .withColumn("shared_tokens", F.size("shared"))
             .withColumn("score", jaccard_from_counts(F.col("shared_tokens"), a, b))
             .where(F.col("score") >= threshold)
             .select(*PAIR_KEY, "display_date", "shared_tokens", "score", *carry))
 
 
+def with_coverage(matchable: DataFrame, articles: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Matchable trends with ``covered``: whether any article matches them without a model.
+
+    Each word of a trend looks for one such article and stops there, so no pairs are made.  Trends of the same
+    words and onset are looked up once, by the words that the fewest articles use: a word is skipped
+    where it and the more frequent ones left could not reach the threshold together.
+    """
+    threshold = max(settings.candidate_threshold, settings.fallback_threshold)
+    if threshold <= 0:
+        raise ValueError("the token join needs a positive score threshold")
+    article_terms = _article_terms(articles, settings).withColumnsRenamed({"token": "article_token", "bucket": "article_bucket"})
+    used = article_terms.groupBy(F.col("article_token").alias("token")).agg(F.count(F.lit(1)).alias("n_articles"))
+    sought = ["trend_onset_date", "tokens"]
+    trend_terms = (matchable.select(*sought).distinct()
+                   .select("*", F.explode("tokens").alias("token")).join(used, "token")
+                   .groupBy(*sought).agg(F.array_sort(F.collect_list(F.struct("n_articles", "token"))).alias("words"))
+                   .select(*sought, F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
+                   .select(*sought, (F.col("n_words") - F.col("place")).alias("words_left"), F.col("word.token").alias("token"),
+                           _window_buckets(settings).alias("bucket")))
+    a, b = F.size("tokens"), F.size("article_tokens")
+    shared = F.size(F.array_intersect("tokens", "article_tokens"))
+    found = trend_terms.join(
+        article_terms,
+        (F.col("token") == F.col("article_token")) & (F.col("bucket") == F.col("article_bucket")) & _in_window(settings)
+        & (_best_score(F.col("words_left"), a, b) >= threshold) & (jaccard_from_counts(shared, a, b) >= threshold),
+        "left_semi").select(*sought).distinct().withColumn("covered", F.lit(True))
+    return matchable.join(found, sought, "left").fillna(False, ["covered"])
+
+
 def jaccard_only_matches(candidates: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Without a model, candidates whose unrounded score reaches the fallback threshold."""
     return candidates.where(F.col("score") >= settings.fallback_threshold)
@@ -214,7 +260,10 @@ def match_coverage(trends: DataFrame, articles: DataFrame, settings: Settings =
     default the stricter Jaccard threshold decides (no model).
     """
     matchable = matchable_trends(trends, settings)
-    candidates = similarity_candidates(matchable, articles, settings, carry=carry)
+    threshold = settings.candidate_threshold
+    if confirm is None:
+        threshold = max(threshold, settings.fallback_threshold)
+    candidates = similarity_candidates(matchable, articles, settings, threshold, carry)
     confirmed = (jaccard_only_matches(candidates, settings) if confirm is None
                  else confirm(candidates))
     return gap_rows(matchable, confirmed, articles)

@@ -78,7 +78,7 @@ def detection_settings_comparison(spark: SparkSession, tables_dir: str, settings
     """Trends and story gaps that the daily job would report under other spike settings.
 
     Ratios are worked out once, under the loosest settings; a trend that several settings find is
-    matched once.
+    looked up among the articles once, and its matches are not listed.
     """
     s = settings_or_default(settings)
     t = open_tables(spark, tables_dir)
@@ -93,10 +93,7 @@ def detection_settings_comparison(spark: SparkSession, tables_dir: str, settings
               .withColumn("query", F.struct("chosen.*", "query")).drop("chosen"))
     runs = materialize(series.trend_episodes(marked, loosest).select("query.*", "trend_onset_date", "run_days"), "runs")
     trends = matching.matchable_trends(runs.select(*matching.TREND_KEY).distinct(), s)
-    matches = matching.jaccard_only_matches(matching.similarity_candidates(trends, eligible_of(t, s), s), s)
-    state = (trends.select(*matching.TREND_KEY)
-             .join(matches.select(*matching.TREND_KEY).distinct().withColumn("covered", F.lit(True)),
-                   matching.TREND_KEY, "left").select(*matching.TREND_KEY, F.coalesce("covered", F.lit(False)).alias("covered")))
+    state = matching.with_coverage(trends, eligible_of(t, s), s).select(*matching.TREND_KEY, "covered")
     days = F.explode(F.array(*[F.lit(n) for n in RUN_DAYS])).alias("min_days")
     setting = ["min_ratio", "min_impressions", "min_days"]
     counts = (runs.select("*", days).where("run_days >= min_days").join(state, matching.TREND_KEY, "left")

@@ -70,7 +70,8 @@ def test_tokenless_trend_disappears_and_uncovered_gets_one_row(spark):
                    ("wolves", "b", "proactive", 0.5, -30.0)]
 
 
-def test_token_join_equals_brute_force(spark):
+def random_words(spark):
+    """Trends and articles made up for the test from a few words."""
     import random
     rng = random.Random(7)
     vocab = ["alpha", "beta", "gamma", "delta", "omega", "river", "storm", "vote", "park", "fire"]
@@ -82,9 +83,25 @@ def test_token_join_equals_brute_force(spark):
         (f"a{i}", " ".join(rng.sample(vocab, rng.randint(1, 6))), rng.choice([None, "storm-park", ""]),
          MIDNIGHT + dt.timedelta(minutes=rng.randint(-60 * 24 * 40, 60 * 24 * 40)))
         for i in range(300)])
-    m = matching.matchable_trends(trends)
+    return matching.matchable_trends(trends), arts
+
+
+def test_token_join_equals_brute_force(spark):
+    m, arts = random_words(spark)
     fast = {(r.query, r.trend_onset_date, r.article_id): r.score
             for r in matching.similarity_candidates(m, arts).collect()}
     brute = {(r.query, r.trend_onset_date, r.article_id): r.score
              for r in matching.window_pair_scores(m, arts).where(F.col("score") >= 0.05).collect()}
     assert fast == brute and len(fast) > 50
+
+
+def test_coverage_is_found_without_listing_pairs(spark):
+    m, arts = random_words(spark)
+    strict = Settings().with_(fallback_threshold=0.5)
+    got = matching.with_coverage(m, arts.where("hash(article_id) % 5 = 0"), strict)
+    scores = matching.window_pair_scores(m, arts.where("hash(article_id) % 5 = 0")).where(F.col("score") >= 0.5)
+    matched = {(r.query, r.trend_onset_date) for r in scores.collect()}
+    covered = {(r.query, r.trend_onset_date): r.covered for r in got.collect()}
+    assert covered == {(r.query, r.trend_onset_date): (r.query, r.trend_onset_date) in matched for r in m.collect()}
+    assert set(covered.values()) == {True, False}
+    assert "LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
